@@ -28,7 +28,8 @@ def value_ranks(
     extra: Sequence[Column] = (),
     partitions: int | None = None,
 ) -> DataFrame:
-    """Per group and distinct non-null ``value``: ``rows`` and ``below``, the group's rows with a smaller value.
+    """Per group and distinct non-null ``value``: its ``rows``, ``below`` (the group's rows
+    with a smaller value) and ``group_rows`` (the group's non-null rows).
 
     ``extra`` are further aggregates per (group, value), such as a sum of flags.
     """
@@ -38,14 +39,21 @@ def value_ranks(
         .agg(F.count("*").alias("rows"), *extra)
     )
     n = partitions or _partitions(df)
-    ranged = counts.repartitionByRange(n, *[F.col(g) for g in groups], F.col(value)).withColumn(
-        "_slice", F.spark_partition_id()
+    # Range bounds come from a sample, so a recomputed range exchange may cut slices
+    # differently. Checkpointing (reliably, to the shared checkpoint folder) fixes the
+    # slice of every (group, value) once for both branches below and for task retries.
+    ranged = (
+        counts.repartitionByRange(n, *[F.col(g) for g in groups], F.col(value))
+        .withColumn("_slice", F.spark_partition_id())
+        .checkpoint()
     )
     slice_rows = ranged.groupBy(*groups, "_slice").agg(F.sum("rows").alias("_slice_rows"))
     before_slice = Window.partitionBy(*groups).orderBy("_slice")
-    offsets = slice_rows.withColumn(
-        "_offset", F.sum("_slice_rows").over(before_slice) - F.col("_slice_rows")
-    ).drop("_slice_rows")
+    offsets = (
+        slice_rows.withColumn("_offset", F.sum("_slice_rows").over(before_slice) - F.col("_slice_rows"))
+        .withColumn("group_rows", F.sum("_slice_rows").over(Window.partitionBy(*groups)).cast("long"))
+        .drop("_slice_rows")
+    )
     inside = Window.partitionBy(*groups, "_slice").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.coalesce(F.sum("rows").over(inside), F.lit(0)))
     return (
@@ -70,9 +78,10 @@ def exact_quantiles(
     checked lookup), so the per-group target ranks are broadcast to the range join.
     """
     ranked = value_ranks(df, groups, value)
-    sizes = ranked.groupBy(*groups).agg(F.sum("rows").alias("_n"))
+    sizes = ranked.select(*[F.col(g).alias(f"_t_{g}") for g in groups], F.col("group_rows").alias("_n")).distinct()
+    tg = [f"_t_{g}" for g in groups]
     targets = sizes.select(
-        *groups,
+        *tg,
         F.explode(
             F.array(
                 *[
@@ -84,9 +93,9 @@ def exact_quantiles(
                 ]
             )
         ).alias("_t"),
-    ).select(*groups, "_t._name", "_t._pos")
+    ).select(*tg, "_t._name", "_t._pos")
     targets = targets.select(
-        *groups,
+        *tg,
         "_name",
         (F.col("_pos") - F.floor("_pos")).alias("_frac"),
         F.explode(
@@ -95,20 +104,21 @@ def exact_quantiles(
                 F.struct(F.lit("hi").alias("_end"), (F.ceil("_pos") + 1).cast("long").alias("_k")),
             )
         ).alias("_e"),
-    ).select(*groups, "_name", "_frac", "_e._end", "_e._k")
+    ).select(*tg, "_name", "_frac", "_e._end", "_e._k")
     if small_groups:
         targets = F.broadcast(targets)
-    hit = ranked.join(
-        targets,
-        [ranked[g].eqNullSafe(targets[g]) for g in groups]
-        + [targets["_k"] > ranked["below"], targets["_k"] <= ranked["below"] + ranked["rows"]],
-    ).select(*[ranked[g] for g in groups], "_name", "_frac", "_end", F.col(value).cast("double").alias("_v"))
+    on = [F.col(g).eqNullSafe(F.col(t)) for g, t in zip(groups, tg)]
+    on += [F.col("_k") > F.col("below"), F.col("_k") <= F.col("below") + F.col("rows")]
+    hit = ranked.join(targets, on).select(*groups, "_name", "_frac", "_end", F.col(value).cast("double").alias("_v"))
     per_prob = hit.groupBy(*groups, "_name").agg(
         F.max(F.when(F.col("_end") == "lo", F.col("_v"))).alias("_lo"),
         F.max(F.when(F.col("_end") == "hi", F.col("_v"))).alias("_hi"),
         F.max("_frac").alias("_frac"),
     )
-    interpolated = per_prob.withColumn("_q", F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_frac"))
+    # Weighted form lo * (1 - f) + hi * f, the usual definition of linear interpolation.
+    interpolated = per_prob.withColumn(
+        "_q", F.col("_lo") * (F.lit(1.0) - F.col("_frac")) + F.col("_hi") * F.col("_frac")
+    )
     return interpolated.groupBy(*groups).agg(
         *[F.max(F.when(F.col("_name") == name, F.col("_q"))).alias(name) for name in probs]
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnscope.operators.cleaning import clean
-from churnscope.plans import analyses
+from churnscope.plans import analyses, profiles
 from churnscope.sources.tables import Tables, load_raw
 
 
@@ -125,3 +125,80 @@ def balance_age_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def balance_age_segments_corrected(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.balance_age_segments_corrected(cleaned(spark, folder))
+
+
+def churn_rate_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.churn_rate_by_region(cleaned(spark, folder))
+
+
+def churn_rate_by_age_bracket(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.churn_rate_by_age_bracket(cleaned(spark, folder))
+
+
+def churn_rate_by_tenure(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.churn_rate_by_tenure(cleaned(spark, folder))
+
+
+def churn_rate_by_product_count(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.churn_rate_by_product_count(cleaned(spark, folder))
+
+
+def churn_rate_by_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.churn_rate_by_activity(cleaned(spark, folder))
+
+
+def gender_region_churn(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.gender_region_churn(cleaned(spark, folder))
+
+
+def churn_segment_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.churn_segment_matrix(cleaned(spark, folder))
+
+
+def join_cohort_churn(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.join_cohort_churn(cleaned(spark, folder))
+
+
+def credit_score_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.credit_score_histogram(cleaned(spark, folder))
+
+
+def churn_kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.churn_kpi_summary(cleaned(spark, folder))
+
+
+def monthly_join_running_total(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.monthly_join_running_total(cleaned(spark, folder))
+
+
+def joins_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.joins_year_over_year(cleaned(spark, folder))
+
+
+def top_balances_per_region(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.top_balances_per_region(cleaned(spark, folder))
+
+
+def balance_outliers_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.balance_outliers_by_region(cleaned(spark, folder))
+
+
+def high_value_churners(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.high_value_churners(cleaned(spark, folder))
+
+
+def corr_salary_balance_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.corr_salary_balance_by_region(cleaned(spark, folder))
+
+
+def balance_decile_churn(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.balance_decile_churn(cleaned(spark, folder))
+
+
+def balance_quartiles_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.balance_quartiles_by_region(cleaned(spark, folder))
+
+
+def customer_360_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The decoded wide table, computed lazily and not written."""
+    return profiles.customer_360(cleaned(spark, folder))

@@ -12,6 +12,7 @@ total for every group (a tiny table), plus a running sum inside each
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,30 +71,28 @@ def exact_quantiles(
     probs: dict[str, float],
     small_groups: bool = True,
 ) -> DataFrame:
-    """Linearly interpolated quantiles per group over non-null ``value``.
+    """Linearly interpolated quantiles per group over non-null ``value``, as doubles.
 
-    For n sorted values v1..vn the p-quantile sits at position 1 + (n - 1)p,
-    interpolated between its neighbours. ``probs`` maps output column to p.
+    For n sorted values v1..vn the p-quantile sits at position 1 + (n - 1)p and is
+    interpolated between its neighbours. Positions and the interpolation use exact
+    decimal arithmetic (for a decimal ``value``), so the result is the double
+    nearest to the exact quantile. ``probs`` maps output column to p.
     ``small_groups`` states that the number of groups is bounded (for example by a
     checked lookup), so the per-group target ranks are broadcast to the range join.
     """
     ranked = value_ranks(df, groups, value)
-    sizes = ranked.select(*[F.col(g).alias(f"_t_{g}") for g in groups], F.col("group_rows").alias("_n")).distinct()
     tg = [f"_t_{g}" for g in groups]
-    targets = sizes.select(
-        *tg,
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(name).alias("_name"),
-                        ((F.col("_n") - 1) * F.lit(p)).alias("_pos"),
-                    )
-                    for name, p in probs.items()
-                ]
+    sizes = ranked.select(*[F.col(g).alias(t) for g, t in zip(groups, tg)], F.col("group_rows").alias("_n")).distinct()
+    positions = F.array(
+        *[
+            F.struct(
+                F.lit(name).alias("_name"),
+                ((F.col("_n") - 1).cast("decimal(20,0)") * F.lit(Decimal(repr(p)))).alias("_pos"),
             )
-        ).alias("_t"),
-    ).select(*tg, "_t._name", "_t._pos")
+            for name, p in probs.items()
+        ]
+    )
+    targets = sizes.select(*tg, F.explode(positions).alias("_t")).select(*tg, "_t._name", "_t._pos")
     targets = targets.select(
         *tg,
         "_name",
@@ -109,15 +108,14 @@ def exact_quantiles(
         targets = F.broadcast(targets)
     on = [F.col(g).eqNullSafe(F.col(t)) for g, t in zip(groups, tg)]
     on += [F.col("_k") > F.col("below"), F.col("_k") <= F.col("below") + F.col("rows")]
-    hit = ranked.join(targets, on).select(*groups, "_name", "_frac", "_end", F.col(value).cast("double").alias("_v"))
+    hit = ranked.join(targets, on).select(*groups, "_name", "_frac", "_end", F.col(value).alias("_v"))
     per_prob = hit.groupBy(*groups, "_name").agg(
         F.max(F.when(F.col("_end") == "lo", F.col("_v"))).alias("_lo"),
         F.max(F.when(F.col("_end") == "hi", F.col("_v"))).alias("_hi"),
         F.max("_frac").alias("_frac"),
     )
-    # Weighted form lo * (1 - f) + hi * f, the usual definition of linear interpolation.
     interpolated = per_prob.withColumn(
-        "_q", F.col("_lo") * (F.lit(1.0) - F.col("_frac")) + F.col("_hi") * F.col("_frac")
+        "_q", (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_frac")).cast("double")
     )
     return interpolated.groupBy(*groups).agg(
         *[F.max(F.when(F.col("_name") == name, F.col("_q"))).alias(name) for name in probs]

@@ -178,9 +178,25 @@ FROM ranked GROUP BY decile
 """)
 
 BALANCE_QUARTILES_BY_REGION_SQL = with_cleaned(_REGION_ROWS + """
+, s AS (
+    SELECT geography_location, balance,
+           row_number() OVER (PARTITION BY geography_location ORDER BY balance) AS k,
+           count(*) OVER (PARTITION BY geography_location) AS n
+    FROM r WHERE balance IS NOT NULL
+), t AS (
+    SELECT g.geography_location, v.name, CAST(g.n - 1 AS DECIMAL(20, 0)) * v.p AS pos
+    FROM (SELECT DISTINCT geography_location, n FROM s) g,
+         (VALUES ('p25', 0.25), ('median', 0.5), ('p75', 0.75)) v(name, p)
+), q AS (
+    SELECT t.geography_location, t.name,
+           CAST(lo.balance + (hi.balance - lo.balance) * (t.pos - floor(t.pos)) AS DOUBLE) AS value
+    FROM t
+    JOIN s lo ON lo.geography_location = t.geography_location AND lo.k = floor(t.pos) + 1
+    JOIN s hi ON hi.geography_location = t.geography_location AND hi.k = ceil(t.pos) + 1
+)
 SELECT geography_location,
-       quantile_cont(CAST(balance AS DOUBLE), 0.25) AS p25,
-       quantile_cont(CAST(balance AS DOUBLE), 0.5) AS median,
-       quantile_cont(CAST(balance AS DOUBLE), 0.75) AS p75
-FROM r WHERE balance IS NOT NULL GROUP BY geography_location
+       max(CASE WHEN name = 'p25' THEN value END) AS p25,
+       max(CASE WHEN name = 'median' THEN value END) AS median,
+       max(CASE WHEN name = 'p75' THEN value END) AS p75
+FROM q GROUP BY geography_location
 """)

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnscope.operators.cleaning import clean
-from churnscope.plans import analyses, profiles
+from churnscope.operators import audits
+from churnscope.operators.cleaning import clean, clean_customerinfo
+from churnscope.plans import analyses, estimates, jobs, models, profiles
 from churnscope.sources.tables import Tables, load_raw
 
 
@@ -202,3 +203,92 @@ def balance_quartiles_by_region(spark: SparkSession, folder: str) -> DataFrame:
 def customer_360_view(spark: SparkSession, folder: str) -> DataFrame:
     """The decoded wide table, computed lazily and not written."""
     return profiles.customer_360(cleaned(spark, folder))
+
+
+def audit_exited_active(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.exited_active(load_raw(spark, folder).churn)
+
+
+def audit_nulls_churn(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.rows_with_nulls(load_raw(spark, folder).churn)
+
+
+def audit_nulls_customerinfo(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.rows_with_nulls(load_raw(spark, folder).customerinfo)
+
+
+def audit_surname_chars(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.surname_chars(load_raw(spark, folder).customerinfo)
+
+
+def audit_join_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.join_dates(load_raw(spark, folder).customerinfo)
+
+
+def audit_repeated_churn_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.repeated_rows(load_raw(spark, folder).churn)
+
+
+def audit_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    raw = load_raw(spark, folder)
+    return audits.duplicate_keys(raw.customerinfo, "customerinfo").unionByName(
+        audits.duplicate_keys(raw.churn, "churn")
+    )
+
+
+def audit_orphan_customers(spark: SparkSession, folder: str) -> DataFrame:
+    raw = load_raw(spark, folder)
+    return audits.orphan_customers(raw.customerinfo, raw.churn)
+
+
+def audit_lookup_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    raw = load_raw(spark, folder)
+    t = clean(raw)
+    checks = [
+        audits.undecodable_codes(raw.customerinfo, "geography_id", t.geographies, "geography_id", "customerinfo.geography_id"),
+        audits.undecodable_codes(raw.customerinfo, "gender_id", t.gender, "gender_id", "customerinfo.gender_id"),
+        audits.undecodable_codes(raw.churn, "exited", t.exitcustomer, "exit_id", "churn.exited"),
+        audits.undecodable_codes(raw.churn, "has_cr_card", t.creditcard, "credit_id", "churn.has_cr_card"),
+        audits.undecodable_codes(raw.churn, "is_active_member", t.activecustomer, "active_id", "churn.is_active_member"),
+    ]
+    out = checks[0]
+    for c in checks[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def clean_customerinfo_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned customer rows, computed lazily and not written."""
+    return clean_customerinfo(load_raw(spark, folder).customerinfo)
+
+
+def approx_distinct_customers_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_distinct_customers_by_region(cleaned(spark, folder))
+
+
+def approx_balance_quantiles_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_balance_quantiles_by_region(cleaned(spark, folder))
+
+
+def approx_median_salary_by_region_gender(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_median_salary_by_region_gender(cleaned(spark, folder))
+
+
+def sample_accounts_by_exit(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.sample_accounts_by_exit(cleaned(spark, folder))
+
+
+def churn_propensity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit or reload the churn model stored for ``folder``, record its held-out AUC, score customers."""
+    out = jobs.run_folder(spark, "churn_propensity_scores", folder)
+    result = models.churn_propensity(cleaned(spark, folder), f"{out}/model")
+    models.store_metrics(spark, result, f"{out}/metrics")
+    return result.scores
+
+
+def churn_driver_importance(spark: SparkSession, folder: str) -> DataFrame:
+    return models.churn_driver_importance(cleaned(spark, folder))
+
+
+def kmeans_customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return models.kmeans_customer_segments(cleaned(spark, folder))

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from churnscope.operators import audits
 from churnscope.operators.cleaning import clean, clean_customerinfo
 from churnscope.plans import analyses, estimates, jobs, models, profiles
+from churnscope.schemas import CHURN, CLEAN_CUSTOMERINFO, RAW_CUSTOMERINFO
 from churnscope.sources.tables import Tables, load_raw
+from churnscope.streaming import jobs as streams
 
 
 def cleaned(spark: SparkSession, folder: str) -> Tables:
@@ -292,3 +294,59 @@ def churn_driver_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 def kmeans_customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     return models.kmeans_customer_segments(cleaned(spark, folder))
+
+
+def _stream_folders(spark: SparkSession, job: str, folder: str) -> tuple[str, str]:
+    out = jobs.run_folder(spark, job, folder)
+    return f"{out}/sink", f"{out}/checkpoint"
+
+
+def stream_clean_customerinfo(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream customerinfo through the cleaning into an appended table; return that table."""
+    sink, checkpoint = _stream_folders(spark, "stream_clean_customerinfo", folder)
+    source = streams.raw_stream(spark, folder, "customerinfo", RAW_CUSTOMERINFO)
+    streams.run_to_end(streams.clean_customerinfo_stream(source, sink, checkpoint))
+    return spark.read.schema(CLEAN_CUSTOMERINFO).parquet(f"{sink}/customerinfo")
+
+
+def stream_churn_rate_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream account rows against the static customer and region tables; return the current rates."""
+    sink, checkpoint = _stream_folders(spark, "stream_churn_rate_by_region", folder)
+    t = cleaned(spark, folder)
+    source = streams.raw_stream(spark, folder, "churn", CHURN)
+    streams.run_to_end(
+        streams.churn_rate_by_region_stream(source, t.customerinfo, t.lookup("geographies"), sink, checkpoint)
+    )
+    return streams.latest_per_key(spark, sink, ["geography_id", "geography_location"])
+
+
+def stream_monthly_joins(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream customer records into per-month join counts; return the current counts."""
+    sink, checkpoint = _stream_folders(spark, "stream_monthly_joins", folder)
+    source = streams.raw_stream(spark, folder, "customerinfo", RAW_CUSTOMERINFO)
+    streams.run_to_end(streams.monthly_joins_stream(source, sink, checkpoint))
+    return streams.latest_per_key(spark, sink, ["join_year", "join_month"])
+
+
+def stream_dedup_customerinfo(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream customer records, passing each distinct record once; return what was passed."""
+    sink, checkpoint = _stream_folders(spark, "stream_dedup_customerinfo", folder)
+    source = streams.raw_stream(spark, folder, "customerinfo", RAW_CUSTOMERINFO)
+    streams.run_to_end(streams.dedup_customerinfo_stream(source, sink, checkpoint))
+    return spark.read.schema(RAW_CUSTOMERINFO).parquet(sink)
+
+
+def stream_exit_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream account rows and raise one alert per exited high-balance customer; return the alerts."""
+    sink, checkpoint = _stream_folders(spark, "stream_exit_alerts", folder)
+    source = streams.raw_stream(spark, folder, "churn", CHURN)
+    streams.run_to_end(streams.exit_alerts_stream(source, sink, checkpoint))
+    return spark.read.parquet(sink)
+
+
+def stream_quarantine_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream account rows into a repaired clean table and a quarantine; return the quarantine."""
+    sink, checkpoint = _stream_folders(spark, "stream_quarantine_churn", folder)
+    source = streams.raw_stream(spark, folder, "churn", CHURN)
+    streams.run_to_end(streams.quarantine_churn_stream(source, sink, checkpoint))
+    return spark.read.parquet(f"{sink}/quarantine")

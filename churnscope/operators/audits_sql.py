@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-_DATE_TEXT = r"regexp_replace(bank_doj, '^\s+|\s+$', '', 'g')"
+_DATE_TEXT = r"trim(bank_doj, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))"
 _PARSED = (
     f"CASE WHEN regexp_full_match({_DATE_TEXT}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
     f"THEN try_strptime({_DATE_TEXT}, '%d/%m/%Y') END"

@@ -68,7 +68,7 @@ def clean_activecustomer(raw: DataFrame) -> DataFrame:
 def clean(raw: Tables) -> Tables:
     """All cleaning steps; the four other lookups pass through unchanged."""
     return raw.with_frames(
-        customerinfo=clean_customerinfo(raw.customerinfo),
-        churn=clean_churn(raw.churn),
-        activecustomer=clean_activecustomer(raw.activecustomer),
+        customerinfo=lambda: clean_customerinfo(raw.customerinfo),
+        churn=lambda: clean_churn(raw.churn),
+        activecustomer=lambda: clean_activecustomer(raw.activecustomer),
     )

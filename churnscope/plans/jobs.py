@@ -9,6 +9,7 @@ a lazy DataFrame over what it published (or a small report about it).
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +29,23 @@ def run_folder(spark: SparkSession, job: str, source: str) -> str:
     return f"{output_root(spark).rstrip('/')}/churnscope/{job}/{key}"
 
 
+# Independent writes are submitted as concurrent Spark jobs, so small tables and
+# results do not leave most of the cluster idle while they run one after another.
+CONCURRENT_WRITES = 4
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def _write_all(writes: dict[str, DataFrame], folder_of) -> None:
+    """Write each DataFrame as Parquet to ``folder_of(name)``, several jobs at a time."""
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        futures = [pool.submit(lambda n=n, df=df: df.write.parquet(folder_of(n))) for n, df in writes.items()]
+        for f in futures:
+            f.result()
+
+
 def write_cleaned_customerinfo(spark: SparkSession, raw_folder: str, out: str) -> DataFrame:
     """Clean customerinfo into ``out``: the cleaned table plus a quarantine of unreadable dates."""
     raw = read_declared(spark, table_path(raw_folder, "customerinfo"), RAW_CUSTOMERINFO, "customerinfo")
@@ -58,16 +72,14 @@ def write_cleaned_activecustomer(spark: SparkSession, raw_folder: str, out: str)
     return read_declared(spark, table_path(out, "activecustomer"), CLEAN_SCHEMAS["activecustomer"], "activecustomer")
 
 
-def _write_audits(raw: Tables, folder: str) -> None:
-    side = {
+def _audit_outputs(raw: Tables) -> dict[str, DataFrame]:
+    return {
         "exited_active": audits.exited_active(raw.churn),
         "nulls_churn": audits.rows_with_nulls(raw.churn),
         "nulls_customerinfo": audits.rows_with_nulls(raw.customerinfo),
         "surname_chars": audits.surname_chars(raw.customerinfo),
         "join_dates": audits.join_dates(raw.customerinfo),
     }
-    for name, df in side.items():
-        df.write.parquet(f"{folder}/{name}.parquet")
 
 
 def clean_bank_tables(spark: SparkSession, raw_folder: str, out: str) -> DataFrame:
@@ -81,10 +93,10 @@ def clean_bank_tables(spark: SparkSession, raw_folder: str, out: str) -> DataFra
     cleaned = clean(raw)
 
     def write(folder: str) -> None:
-        for name, df in cleaned.frames().items():
-            df.write.parquet(table_path(folder, name))
-        audits.unparsed_join_dates(raw.customerinfo).write.parquet(f"{folder}/quarantine/customerinfo.parquet")
-        _write_audits(raw, f"{folder}/audits")
+        outputs = {table_path(folder, name): df for name, df in cleaned.frames().items()}
+        outputs[f"{folder}/quarantine/customerinfo.parquet"] = audits.unparsed_join_dates(raw.customerinfo)
+        outputs.update({f"{folder}/audits/{name}.parquet": df for name, df in _audit_outputs(raw).items()})
+        _write_all(outputs, lambda path: path)
 
     publish_once(spark, out, write)
     written = load_cleaned(spark, out)
@@ -116,12 +128,20 @@ def churn_report(spark: SparkSession, raw_folder: str, out: str) -> DataFrame:
     """
     clean_bank_tables(spark, raw_folder, f"{out}/cleaned")
     tables = load_cleaned(spark, f"{out}/cleaned")
+    # Plan every analysis first (their lookup checks run here, one by one), then
+    # write the missing results as concurrent jobs.
+    pending = {
+        name: analysis(tables)
+        for name, analysis in analyses.REPORT.items()
+        if not exists(spark, f"{out}/results/{name}")
+    }
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        futures = [pool.submit(write_parquet_once, df, f"{out}/results/{name}") for name, df in pending.items()]
+        for f in futures:
+            f.result()
     manifest = []
-    for name, analysis in analyses.REPORT.items():
-        target = f"{out}/results/{name}"
-        if not exists(spark, target):
-            write_parquet_once(analysis(tables), target)
-        result = spark.read.parquet(target)
+    for name in analyses.REPORT:
+        result = spark.read.parquet(f"{out}/results/{name}")
         manifest.append(result.agg(F.count("*").cast("long").alias("result_rows")).select(
             F.lit(name).alias("analysis"), "result_rows"
         ))

@@ -139,7 +139,7 @@ def churn_driver_importance(t: Tables, seed: int = 11) -> DataFrame:
         stages=[
             Imputer(inputCols=features, outputCols=filled, strategy="median"),
             VectorAssembler(inputCols=filled, outputCol="features"),
-            RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=30, maxDepth=6, seed=seed),
+            RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=20, maxDepth=5, seed=seed),
         ]
     )
     forest = pipeline.fit(rows).stages[-1]
@@ -159,15 +159,17 @@ def kmeans_customer_segments(t: Tables, k: int = 5, seed: int = 3) -> DataFrame:
     """
     rows = model_rows(t).withColumn("num_of_products", F.col("num_of_products").cast("double"))
     filled = [f"{c}_filled" for c in SEGMENT_FEATURES]
-    pipeline = Pipeline(
+    prepare = Pipeline(
         stages=[
             Imputer(inputCols=SEGMENT_FEATURES, outputCols=filled, strategy="median"),
             VectorAssembler(inputCols=filled, outputCol="_raw"),
             StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
-            KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=30),
         ]
     )
-    assigned = pipeline.fit(rows).transform(rows)
+    # Spark ML caches the feature vectors itself for the passes of the fit.
+    prepared = prepare.fit(rows).transform(rows)
+    kmeans = KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=20).fit(prepared)
+    assigned = kmeans.transform(prepared)
     per_customer = assigned.groupBy("segment", "customer_id").agg(
         F.max(F.coalesce(F.col("exited") == 1, F.lit(False)).cast("int")).alias("_exited"),
         F.count("*").alias("_rows"),

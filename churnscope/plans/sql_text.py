@@ -12,8 +12,8 @@ CLEANED_CTES = r"""WITH ci AS (
     SELECT customer_id,
            replace(surname, '?', '') AS surname,
            age, gender_id, estimated_salary, geography_id,
-           CASE WHEN regexp_full_match(regexp_replace(bank_doj, '^\s+|\s+$', '', 'g'), '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
-                THEN CAST(try_strptime(regexp_replace(bank_doj, '^\s+|\s+$', '', 'g'), '%d/%m/%Y') AS DATE)
+           CASE WHEN regexp_full_match(trim(bank_doj, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)), '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                THEN CAST(try_strptime(trim(bank_doj, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)), '%d/%m/%Y') AS DATE)
            END AS bank_doj
     FROM customerinfo
 ), ch AS (

@@ -8,8 +8,6 @@ column with nulls and carry on.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,56 +41,96 @@ def check_schema(stored: T.StructType, declared: T.StructType, name: str) -> Non
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
 
 
+# Stored schemas and broadcast checks already made in this process, keyed by what
+# they depend on (path with size and modification time, or plan and input files).
+_SCHEMA_SEEN: dict[tuple, T.StructType] = {}
+_SMALL_SEEN: dict[tuple, bool] = {}
+
+
+def _file_key(spark: SparkSession, path: str) -> tuple:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(p)
+    return (path, int(status.getLen()), int(status.getModificationTime()), bool(status.isDirectory()))
+
+
+def stored_schema(spark: SparkSession, path: str) -> T.StructType:
+    """The schema stored in the Parquet footers at ``path`` (read once per file version)."""
+    key = _file_key(spark, path)
+    if key not in _SCHEMA_SEEN:
+        _SCHEMA_SEEN[key] = spark.read.parquet(path).schema
+    return _SCHEMA_SEEN[key]
+
+
 def read_declared(spark: SparkSession, path: str, schema: T.StructType, name: str) -> DataFrame:
     """Read ``path`` with ``schema``, failing on a missing or mistyped column."""
-    check_schema(spark.read.parquet(path).schema, schema, name)
+    check_schema(stored_schema(spark, path), schema, name)
     return spark.read.schema(schema).parquet(path)
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1``.
 
+    The answer is remembered for the same plan over the same input files.
+    """
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    if key not in _SMALL_SEEN:
+        _SMALL_SEEN[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _SMALL_SEEN[key]
 
-@dataclass
-class Tables:
-    """The seven bank tables, raw or cleaned, as lazy DataFrames."""
 
-    customerinfo: DataFrame
-    churn: DataFrame
-    geographies: DataFrame
-    gender: DataFrame
-    exitcustomer: DataFrame
-    creditcard: DataFrame
-    activecustomer: DataFrame
-    _small: dict = field(default_factory=dict, repr=False, compare=False)
+class Tables:
+    """The seven bank tables, raw or cleaned, as lazy DataFrames.
+
+    Each table is given as a DataFrame or as a function making one; a table is
+    only read (and its schema checked) when a query first uses it.
+    """
+
+    def __init__(self, **sources):
+        unknown = set(sources) - set(RAW_SCHEMAS)
+        missing = set(RAW_SCHEMAS) - set(sources)
+        if unknown or missing:
+            raise ValueError(f"tables: unknown {sorted(unknown)}, missing {sorted(missing)}")
+        self._sources = sources
+        self._frames: dict[str, DataFrame] = {}
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in RAW_SCHEMAS:
+            raise AttributeError(name)
+        if name not in self._frames:
+            source = self._sources[name]
+            self._frames[name] = source if isinstance(source, DataFrame) else source()
+        return self._frames[name]
 
     def frames(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in RAW_SCHEMAS}
 
-    def with_frames(self, **frames: DataFrame) -> Tables:
-        return replace(self, _small={}, **frames)
+    def with_frames(self, **frames) -> Tables:
+        """A new holder with some tables replaced (DataFrames or functions making them)."""
+        return Tables(**{**{n: (lambda n=n: getattr(self, n)) for n in RAW_SCHEMAS}, **frames})
 
     def lookup(self, name: str) -> DataFrame:
         """A lookup table, hinted for broadcast once its size has been checked."""
         df = getattr(self, name)
-        if name not in self._small:
-            self._small[name] = fits_broadcast(df)
-        return F.broadcast(df) if self._small[name] else df
+        return F.broadcast(df) if fits_broadcast(df) else df
+
+
+def _loaders(spark: SparkSession, folder: str, schemas: dict[str, T.StructType]) -> dict:
+    return {
+        name: (lambda name=name, schema=schema: read_declared(spark, table_path(folder, name), schema, name))
+        for name, schema in schemas.items()
+    }
 
 
 def load_raw(spark: SparkSession, folder: str) -> Tables:
-    """The seven raw tables of ``folder``, each read with its declared schema."""
-    return Tables(
-        **{name: read_declared(spark, table_path(folder, name), schema, name) for name, schema in RAW_SCHEMAS.items()}
-    )
+    """The seven raw tables of ``folder``, each read with its declared schema when first used."""
+    return Tables(**_loaders(spark, folder, RAW_SCHEMAS))
 
 
 def load_cleaned(spark: SparkSession, folder: str) -> Tables:
-    """Seven tables written by the cleaning job, read with the cleaned schemas."""
-    return Tables(
-        **{name: read_declared(spark, table_path(folder, name), schema, name) for name, schema in CLEAN_SCHEMAS.items()}
-    )
+    """Seven tables written by the cleaning job, read with the cleaned schemas when first used."""
+    return Tables(**_loaders(spark, folder, CLEAN_SCHEMAS))
 
 
 def describe(df: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnscope.functions.bands import AGE_BRACKETS, CREDIT_BANDS
+from churnscope.functions.bands import AGE_BRACKETS, BALANCE_RANGES_CORRECTED, CREDIT_BANDS
 from churnscope.functions.numeric import exact_double, pearson, percent, round_ratio
 from churnscope.operators.lookups import decode
 from churnscope.operators.rates import customer_exit_rates
@@ -277,3 +277,17 @@ def balance_quartiles_by_region(t: Tables) -> DataFrame:
     """Exact quartiles of balance per region, interpolated linearly between neighbours."""
     rows = _region_balances(t).select("geography_location", "balance")
     return exact_quantiles(rows, ["geography_location"], "balance", {"p25": 0.25, "median": 0.5, "p75": 0.75})
+
+
+def churn_rate_by_balance_range(t: Tables) -> DataFrame:
+    """Distinct customers, exited customers and exit rate per gap-free balance range, in band order."""
+    ranged = t.churn.withColumn("balance_range", BALANCE_RANGES_CORRECTED.label(F.col("balance")))
+    rates = customer_exit_rates(ranged.select("customer_id", "balance_range", "exited"), ["balance_range"])
+    return rates.orderBy(BALANCE_RANGES_CORRECTED.order_of(F.col("balance_range")))
+
+
+def churn_rate_by_salary_band(t: Tables, width: int = 25_000) -> DataFrame:
+    """Distinct customers, exited customers and exit rate per ``width``-wide estimated-salary band."""
+    joined = _joined(t, ["estimated_salary"], ["exited"])
+    banded = joined.withColumn("salary_band_start", (F.floor(F.col("estimated_salary") / width) * width).cast("long"))
+    return customer_exit_rates(banded, ["salary_band_start"]).orderBy(F.col("salary_band_start").asc_nulls_first())

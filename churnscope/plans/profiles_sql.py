@@ -200,3 +200,19 @@ SELECT geography_location,
        max(CASE WHEN name = 'p75' THEN value END) AS p75
 FROM q GROUP BY geography_location
 """)
+
+CHURN_RATE_BY_BALANCE_RANGE_SQL = _exit_rates_sql(
+    [(
+        "CASE WHEN balance BETWEEN 0 AND 50000 THEN 'Very Low' "
+        "WHEN balance > 50000 AND balance <= 100000 THEN 'Low' "
+        "WHEN balance > 100000 AND balance <= 150000 THEN 'Medium' "
+        "WHEN balance > 150000 AND balance <= 200000 THEN 'High' "
+        "WHEN balance > 200000 THEN 'Very High' ELSE 'Unknown' END",
+        "balance_range",
+    )],
+    "SELECT * FROM ch",
+)
+
+CHURN_RATE_BY_SALARY_BAND_SQL = _exit_rates_sql(
+    [("CAST(floor(estimated_salary / 25000) * 25000 AS BIGINT)", "salary_band_start")], _CI_CH
+)

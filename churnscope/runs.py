@@ -350,3 +350,11 @@ def stream_quarantine_churn(spark: SparkSession, folder: str) -> DataFrame:
     source = streams.raw_stream(spark, folder, "churn", CHURN)
     streams.run_to_end(streams.quarantine_churn_stream(source, sink, checkpoint))
     return spark.read.parquet(f"{sink}/quarantine")
+
+
+def churn_rate_by_balance_range(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.churn_rate_by_balance_range(cleaned(spark, folder))
+
+
+def churn_rate_by_salary_band(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.churn_rate_by_salary_band(cleaned(spark, folder))

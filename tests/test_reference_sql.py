@@ -24,7 +24,8 @@ PAIRS = {
         "churn_rate_by_activity", "gender_region_churn", "churn_segment_matrix", "join_cohort_churn",
         "credit_score_histogram", "churn_kpi_summary", "monthly_join_running_total", "joins_year_over_year",
         "top_balances_per_region", "balance_outliers_by_region", "high_value_churners",
-        "corr_salary_balance_by_region", "balance_decile_churn", "balance_quartiles_by_region"]},
+        "corr_salary_balance_by_region", "balance_decile_churn", "balance_quartiles_by_region",
+        "churn_rate_by_balance_range", "churn_rate_by_salary_band"]},
     **{n: (getattr(runs, n), getattr(audits_sql, f"{n.upper()}_SQL")) for n in [
         "audit_exited_active", "audit_nulls_churn", "audit_nulls_customerinfo", "audit_surname_chars",
         "audit_join_dates", "audit_repeated_churn_rows", "audit_duplicate_keys", "audit_orphan_customers",

@@ -28,16 +28,19 @@ def value_ranks(
     value: str,
     extra: Sequence[Column] = (),
     partitions: int | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group and distinct non-null ``value``: its ``rows``, ``below`` (the group's rows
     with a smaller value) and ``group_rows`` (the group's non-null rows).
 
     ``extra`` are further aggregates per (group, value), such as a sum of flags.
+    ``weight`` names a column giving how many rows each input row stands for.
     """
+    rows = F.sum(F.col(weight)).cast("long") if weight else F.count("*")
     counts = (
         df.where(F.col(value).isNotNull())
         .groupBy(*groups, value)
-        .agg(F.count("*").alias("rows"), *extra)
+        .agg(rows.alias("rows"), *extra)
     )
     n = partitions or _partitions(df)
     # Range bounds come from a sample, so a recomputed range exchange may cut slices
@@ -70,6 +73,7 @@ def exact_quantiles(
     value: str,
     probs: dict[str, float],
     small_groups: bool = True,
+    weight: str | None = None,
 ) -> DataFrame:
     """Linearly interpolated quantiles per group over non-null ``value``, as doubles.
 
@@ -80,7 +84,7 @@ def exact_quantiles(
     ``small_groups`` states that the number of groups is bounded (for example by a
     checked lookup), so the per-group target ranks are broadcast to the range join.
     """
-    ranked = value_ranks(df, groups, value)
+    ranked = value_ranks(df, groups, value, weight=weight)
     tg = [f"_t_{g}" for g in groups]
     sizes = ranked.select(*[F.col(g).alias(t) for g, t in zip(groups, tg)], F.col("group_rows").alias("_n")).distinct()
     positions = F.array(

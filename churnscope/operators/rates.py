@@ -37,3 +37,24 @@ def customer_exit_rates(df: DataFrame, keys: Sequence[str], places: int = 2) ->
         .agg(F.count("*").alias("customers"), F.sum("_exited").cast("long").alias("exited_customers"))
         .withColumn("exit_rate", percent(F.col("exited_customers"), F.col("customers"), places))
     )
+
+
+def joined_exit_rates(
+    customers: DataFrame, customer_keys: Sequence[str], accounts: DataFrame, account_keys: Sequence[str] = (), places: int = 2
+) -> DataFrame:
+    """Exit rates per segment over the customer-to-account join, without building the pairs.
+
+    ``customer_keys`` are columns of ``customers`` and ``account_keys`` columns of
+    ``accounts``. Each side is reduced to its distinct (customer, keys) rows (the
+    account side keeping whether any of them is exited) before the join, so a
+    customer delivered many times costs one row per side.
+    """
+    left = customers.select("customer_id", *customer_keys).distinct()
+    right = per_customer_flags(accounts, account_keys, {"_exited": F.col("exited") == 1})
+    keys = [*customer_keys, *account_keys]
+    return (
+        left.join(right, "customer_id")
+        .groupBy(*keys)
+        .agg(F.count("*").alias("customers"), F.sum("_exited").cast("long").alias("exited_customers"))
+        .withColumn("exit_rate", percent(F.col("exited_customers"), F.col("customers"), places))
+    )

@@ -21,7 +21,6 @@ from churnscope.functions.bands import (
 )
 from churnscope.functions.numeric import (
     exact_double,
-    pearson,
     percent,
     round_ratio,
     rounded_mean,
@@ -29,25 +28,21 @@ from churnscope.functions.numeric import (
 )
 from churnscope.functions.text import ends_with_ignoring_case
 from churnscope.operators.lookups import decode, lookup_scalar
+from churnscope.operators.pairs import collapse, pair_correlation, pair_moments, times
 from churnscope.sources.tables import Tables
 
 
-def _customers_with_accounts(t: Tables, ci_cols: list[str], ch_cols: list[str]) -> DataFrame:
-    """customerinfo joined to churn on customer_id, carrying only the named columns."""
-    ci = t.customerinfo.select("customer_id", *ci_cols)
-    ch = t.churn.select("customer_id", *ch_cols)
-    return ci.join(ch, "customer_id")
-
-
 def balance_by_region(t: Tables) -> DataFrame:
     """Balance total, mean, maximum and minimum per region, keeping customers without accounts."""
-    ci = decode(t.customerinfo.select("customer_id", "geography_id"), t.lookup("geographies"), "geography_id", "geography_id")
-    joined = ci.join(t.churn.select("customer_id", "balance"), "customer_id", "left")
+    ci = decode(collapse(t.customerinfo, ["geography_id"]), t.lookup("geographies"), "geography_id", "geography_id")
+    ch = collapse(t.churn, [], _sum=F.sum("balance"), _count=F.count("balance"), _max=F.max("balance"), _min=F.min("balance"))
+    joined = ci.join(ch.drop("_rows"), "customer_id", "left")
+    total = F.sum(times(F.col("_rows"), F.col("_sum")))
     return joined.groupBy("geography_id", "geography_location").agg(
-        exact_double(F.sum("balance")).alias("total_balance"),
-        rounded_mean(F.col("balance"), 2, scale=2).alias("average_balance"),
-        exact_double(F.max("balance")).alias("max_balance"),
-        exact_double(F.min("balance")).alias("min_balance"),
+        exact_double(total).alias("total_balance"),
+        round_ratio(total, F.sum(times(F.col("_rows"), F.col("_count"))), 2, num_scale=2).alias("average_balance"),
+        exact_double(F.max("_max")).alias("max_balance"),
+        exact_double(F.min("_min")).alias("min_balance"),
     )
 
 
@@ -73,13 +68,12 @@ def avg_products_cardholders(t: Tables) -> DataFrame:
 def churn_rate_by_gender(t: Tables) -> DataFrame:
     """Exits per joined row, as a percentage, per gender, for the latest joining year."""
     latest_year = t.customerinfo.agg(F.max(F.year("bank_doj"))).scalar()
-    cohort = t.customerinfo.where(F.year("bank_doj") == latest_year).select("customer_id", "gender_id")
-    joined = decode(cohort, t.lookup("gender"), "gender_id", "gender_id").join(
-        t.churn.select("customer_id", "exited"), "customer_id"
-    )
-    return joined.groupBy("gender_category").agg(
-        round_ratio(F.sum("exited") * F.lit(100), F.count("*"), 4).alias("churn_rate")
-    )
+    cohort = collapse(t.customerinfo.where(F.year("bank_doj") == latest_year), ["gender_id"])
+    ch = collapse(t.churn, [], _exits=F.sum("exited")).withColumnRenamed("_rows", "_accounts")
+    joined = decode(cohort, t.lookup("gender"), "gender_id", "gender_id").join(ch, "customer_id")
+    exits = F.sum(times(F.col("_rows"), F.col("_exits")))
+    pairs = F.sum(times(F.col("_rows"), F.col("_accounts")))
+    return joined.groupBy("gender_category").agg(round_ratio(exits * F.lit(100), pairs, 4).alias("churn_rate"))
 
 
 def credit_score_by_exit(t: Tables) -> DataFrame:
@@ -95,10 +89,13 @@ def _activity_order(flag):
 
 def salary_by_gender_activity(t: Tables) -> DataFrame:
     """Per gender, mean salary of active and of inactive members joined into one text."""
-    joined = _customers_with_accounts(t, ["gender_id", "estimated_salary"], ["is_active_member"])
-    joined = decode(joined, t.lookup("gender"), "gender_id", "gender_id")
+    ci = collapse(t.customerinfo, ["gender_id"], _sal=F.sum("estimated_salary"), _sal_n=F.count("estimated_salary"))
+    ci = decode(ci.drop("_rows"), t.lookup("gender"), "gender_id", "gender_id")
+    joined = ci.join(collapse(t.churn, ["is_active_member"]), "customer_id")
     means = joined.groupBy("gender_category", "is_active_member").agg(
-        rounded_units(F.sum("estimated_salary"), F.count("estimated_salary"), 0, num_scale=2).alias("_mean")
+        rounded_units(
+            F.sum(times(F.col("_rows"), F.col("_sal"))), F.sum(times(F.col("_rows"), F.col("_sal_n"))), 0, num_scale=2
+        ).alias("_mean")
     )
     parts = F.array_sort(
         F.collect_list(
@@ -135,12 +132,12 @@ def exit_rate_by_credit_segment(t: Tables) -> DataFrame:
 
 def active_long_tenure_by_region(t: Tables, tenure_over: int = 5) -> DataFrame:
     """Sum of the active flag over rows with tenure above ``tenure_over``, per region, most first."""
-    ci = t.customerinfo.select("customer_id", "geography_id")
-    ch = t.churn.where(F.col("tenure") > tenure_over).select("customer_id", "is_active_member")
-    joined = decode(ci.join(ch, "customer_id"), t.lookup("geographies"), "geography_id", "geography_id")
+    ci = decode(collapse(t.customerinfo, ["geography_id"]), t.lookup("geographies"), "geography_id", "geography_id")
+    ch = collapse(t.churn.where(F.col("tenure") > tenure_over), [], _active=F.sum("is_active_member"))
+    joined = ci.join(ch.drop("_rows"), "customer_id")
     return (
         joined.groupBy("geography_location")
-        .agg(F.sum("is_active_member").cast("long").alias("total_active_customer"))
+        .agg(F.sum(times(F.col("_rows"), F.col("_active"))).cast("long").alias("total_active_customer"))
         .orderBy(F.col("total_active_customer").desc())
     )
 
@@ -238,12 +235,17 @@ def income_rank_by_region_gender(t: Tables) -> DataFrame:
 
 def tenure_by_age_bracket(t: Tables) -> DataFrame:
     """Distinct exited customers and their mean tenure per age bracket."""
-    joined = _customers_with_accounts(t, ["age"], ["tenure", "exited"]).where(F.col("exited") == 1)
+    ci = collapse(t.customerinfo, [AGE_BRACKETS.label(F.col("age")).alias("age_bracket")])
+    ch = collapse(t.churn.where(F.col("exited") == 1), [], _tenure=F.sum("tenure"), _tenure_n=F.count("tenure"))
+    joined = ci.join(ch.drop("_rows"), "customer_id")
+    # One row per (bracket, customer) after the collapse, so counting rows counts customers.
     return (
-        joined.groupBy(AGE_BRACKETS.label(F.col("age")).alias("age_bracket"))
+        joined.groupBy("age_bracket")
         .agg(
-            F.count_distinct("customer_id").alias("total_churn_customer"),
-            rounded_mean(F.col("tenure"), 4).alias("avg_tenure"),
+            F.count("*").alias("total_churn_customer"),
+            round_ratio(F.sum(times(F.col("_rows"), F.col("_tenure"))), F.sum(times(F.col("_rows"), F.col("_tenure_n"))), 4).alias(
+                "avg_tenure"
+            ),
         )
         .orderBy("age_bracket")
     )
@@ -251,10 +253,10 @@ def tenure_by_age_bracket(t: Tables) -> DataFrame:
 
 def _correlation(t: Tables, x: str, y: str, name: str, exited: int | None = None) -> DataFrame:
     """Pearson correlation of customer column ``x`` and account column ``y`` (4 places)."""
-    joined = _customers_with_accounts(t, [x], [y, "exited"])
-    if exited is not None:
-        joined = joined.where(F.col("exited") == exited)
-    return joined.agg(F.round(pearson(F.col(x), F.col(y)), 4).alias(name))
+    ch = t.churn if exited is None else t.churn.where(F.col("exited") == exited)
+    moments = pair_moments(t.customerinfo, x, ch, y, [])
+    # A global aggregate over an empty join still yields its one row (of nulls).
+    return moments.select(pair_correlation(moments).alias(name))
 
 
 def corr_salary_balance_all(t: Tables) -> DataFrame:
@@ -297,10 +299,13 @@ def credit_segment_churn_rank(t: Tables) -> DataFrame:
 
 def age_buckets_below_avg_cards(t: Tables) -> DataFrame:
     """Age brackets whose cardholder row count is below the mean count over brackets."""
-    joined = _customers_with_accounts(t, ["age"], ["has_cr_card"]).where(F.col("has_cr_card") == 1)
-    counts = joined.groupBy(AGE_BRACKETS.label(F.col("age")).alias("age_bucket")).agg(
-        F.sum("has_cr_card").cast("long").alias("credit_card_count"),
-        F.count_distinct("customer_id").alias("total_customers"),
+    ci = collapse(t.customerinfo, [AGE_BRACKETS.label(F.col("age")).alias("age_bucket")])
+    cards = collapse(t.churn.where(F.col("has_cr_card") == 1), []).withColumnRenamed("_rows", "_cards")
+    joined = ci.join(cards, "customer_id")
+    # has_cr_card is 1 on every kept row, so its sum over pairs is the pair count.
+    counts = joined.groupBy("age_bucket").agg(
+        F.sum(F.col("_rows") * F.col("_cards")).cast("long").alias("credit_card_count"),
+        F.count("*").alias("total_customers"),
     )
     # One row per bracket (at most four) reaches these windows.
     everything = Window.partitionBy()
@@ -318,11 +323,15 @@ def age_buckets_below_avg_cards(t: Tables) -> DataFrame:
 
 def location_churn_rank(t: Tables) -> DataFrame:
     """Regions dense-ranked by distinct exited customers, then by their rounded mean balance."""
-    joined = _customers_with_accounts(t, ["geography_id"], ["balance", "exited"]).where(F.col("exited") == 1)
-    joined = decode(joined, t.lookup("geographies"), "geography_id", "geography_id")
+    ci = decode(collapse(t.customerinfo, ["geography_id"]), t.lookup("geographies"), "geography_id", "geography_id")
+    ci = ci.groupBy("customer_id", "geography_location").agg(F.sum("_rows").alias("_rows"))
+    ch = collapse(t.churn.where(F.col("exited") == 1), [], _bal=F.sum("balance"), _bal_n=F.count("balance"))
+    joined = ci.join(ch.drop("_rows"), "customer_id")
     counts = joined.groupBy("geography_location").agg(
-        F.count_distinct("customer_id").alias("churned_customers"),
-        rounded_mean(F.col("balance"), 2, scale=2).alias("avg_balance"),
+        F.count("*").alias("churned_customers"),
+        round_ratio(
+            F.sum(times(F.col("_rows"), F.col("_bal"))), F.sum(times(F.col("_rows"), F.col("_bal_n"))), 2, num_scale=2
+        ).alias("avg_balance"),
     )
     # One row per region (a bounded lookup) reaches this window.
     w = Window.orderBy(F.col("churned_customers").desc(), F.col("avg_balance").desc_nulls_last())
@@ -351,20 +360,23 @@ def balance_age_segments(t: Tables, corrected: bool = False) -> DataFrame:
     ``corrected=True`` the bands are gap-free, the buckets test age, and the rows
     come in band order.
     """
-    joined = _customers_with_accounts(t, ["age"], ["balance"])
     age, balance = F.col("age"), F.col("balance")
+    # Each side is reduced to its distinct (customer, band facts) before the join.
     if corrected:
-        keyed = joined.select(
-            "customer_id",
-            BALANCE_RANGES_CORRECTED.label(balance).alias("balance_range"),
-            AGE_BUCKETS_CORRECTED.label(age).alias("age_bucket"),
-        )
+        ci = t.customerinfo.select("customer_id", AGE_BUCKETS_CORRECTED.label(age).alias("age_bucket")).distinct()
+        ch = t.churn.select("customer_id", BALANCE_RANGES_CORRECTED.label(balance).alias("balance_range")).distinct()
+        keyed = ci.join(ch, "customer_id")
     else:
-        keyed = joined.select(
+        ci = t.customerinfo.select("customer_id", age.between(18, 40).alias("_adult")).distinct()
+        ch = t.churn.select(
             "customer_id",
             BALANCE_RANGES.label(balance).alias("balance_range"),
-            LIFE_STAGES.label(age, balance).alias("age_bucket"),
-        )
+            balance.between(41, 60).alias("_mid_balance"),
+        ).distinct()
+        # The life-stage rules (see LIFE_STAGES), evaluated on the two pre-computed tests.
+        adult, middle, old = LIFE_STAGES.labels
+        stage = F.when(F.col("_adult"), F.lit(adult)).when(F.col("_mid_balance"), F.lit(middle)).otherwise(F.lit(old))
+        keyed = ci.join(ch, "customer_id").select("customer_id", "balance_range", stage.alias("age_bucket"))
     counts = keyed.groupBy("balance_range", "age_bucket").agg(
         F.count_distinct("customer_id").alias("number_of_customers")
     )

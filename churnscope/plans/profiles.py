@@ -14,16 +14,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions.bands import AGE_BRACKETS, BALANCE_RANGES_CORRECTED, CREDIT_BANDS
-from churnscope.functions.numeric import exact_double, pearson, percent, round_ratio
+from churnscope.functions.numeric import exact_double, percent, round_ratio
 from churnscope.operators.lookups import decode
-from churnscope.operators.rates import customer_exit_rates
+from churnscope.operators.pairs import collapse, pair_correlation, pair_moments, times
+from churnscope.operators.rates import customer_exit_rates, joined_exit_rates
 from churnscope.operators.ranking import exact_quantiles, top_k_per_group, value_ranks
 from churnscope.sources.tables import Tables
 
 
-def _joined(t: Tables, ci_cols: list[str], ch_cols: list[str]) -> DataFrame:
-    ci = t.customerinfo.select("customer_id", *ci_cols)
-    return ci.join(t.churn.select("customer_id", *ch_cols), "customer_id")
+def _customers(t: Tables, *cols) -> DataFrame:
+    return t.customerinfo.select("customer_id", *cols)
 
 
 def _with_region(t: Tables, df: DataFrame) -> DataFrame:
@@ -36,14 +36,14 @@ def _with_gender(t: Tables, df: DataFrame) -> DataFrame:
 
 def churn_rate_by_region(t: Tables) -> DataFrame:
     """Distinct customers, distinct exited customers and exit rate per region."""
-    joined = _with_region(t, _joined(t, ["geography_id"], ["exited"]))
-    return customer_exit_rates(joined, ["geography_id", "geography_location"])
+    customers = _with_region(t, _customers(t, "geography_id").distinct())
+    return joined_exit_rates(customers, ["geography_id", "geography_location"], t.churn)
 
 
 def churn_rate_by_age_bracket(t: Tables) -> DataFrame:
     """Distinct customers, distinct exited customers and exit rate per age bracket."""
-    joined = _joined(t, ["age"], ["exited"]).withColumn("age_bracket", AGE_BRACKETS.label(F.col("age")))
-    return customer_exit_rates(joined, ["age_bracket"])
+    customers = _customers(t, AGE_BRACKETS.label(F.col("age")).alias("age_bracket"))
+    return joined_exit_rates(customers, ["age_bracket"], t.churn)
 
 
 def churn_rate_by_tenure(t: Tables) -> DataFrame:
@@ -63,24 +63,24 @@ def churn_rate_by_activity(t: Tables) -> DataFrame:
 
 def gender_region_churn(t: Tables) -> DataFrame:
     """Exit rate per region and gender."""
-    joined = _with_gender(t, _with_region(t, _joined(t, ["geography_id", "gender_id"], ["exited"])))
-    return customer_exit_rates(joined, ["geography_location", "gender_category"])
+    customers = _with_gender(t, _with_region(t, _customers(t, "geography_id", "gender_id").distinct()))
+    return joined_exit_rates(customers, ["geography_location", "gender_category"], t.churn)
 
 
 def churn_segment_matrix(t: Tables) -> DataFrame:
     """Exit rate for every region, gender, age bracket and credit band combination present."""
-    joined = _with_gender(t, _with_region(t, _joined(t, ["geography_id", "gender_id", "age"], ["credit_score", "exited"])))
-    keyed = joined.withColumn("age_bracket", AGE_BRACKETS.label(F.col("age"))).withColumn(
-        "credit_band", CREDIT_BANDS.label(F.col("credit_score"))
+    customers = _customers(t, "geography_id", "gender_id", AGE_BRACKETS.label(F.col("age")).alias("age_bracket")).distinct()
+    customers = _with_gender(t, _with_region(t, customers))
+    accounts = t.churn.withColumn("credit_band", CREDIT_BANDS.label(F.col("credit_score")))
+    return joined_exit_rates(
+        customers, ["geography_location", "gender_category", "age_bracket"], accounts, ["credit_band"]
     )
-    return customer_exit_rates(keyed, ["geography_location", "gender_category", "age_bracket", "credit_band"])
 
 
 def join_cohort_churn(t: Tables) -> DataFrame:
     """Exit rate of each joining cohort (year and month of joining; null dates form one cohort)."""
-    joined = _joined(t, ["bank_doj"], ["exited"])
-    keyed = joined.withColumn("join_year", F.year("bank_doj")).withColumn("join_month", F.month("bank_doj"))
-    return customer_exit_rates(keyed, ["join_year", "join_month"])
+    customers = _customers(t, F.year("bank_doj").alias("join_year"), F.month("bank_doj").alias("join_month"))
+    return joined_exit_rates(customers, ["join_year", "join_month"], t.churn)
 
 
 def credit_score_histogram(t: Tables, width: int = 50) -> DataFrame:
@@ -99,14 +99,22 @@ def credit_score_histogram(t: Tables, width: int = 50) -> DataFrame:
 
 def churn_kpi_summary(t: Tables) -> DataFrame:
     """Headline figures: customers, exits, exit rate, balance total and means, active customers."""
-    joined = _joined(t, ["estimated_salary"], ["balance", "exited", "is_active_member"])
-    per_customer = joined.groupBy("customer_id").agg(
-        F.max(F.coalesce(F.col("exited") == 1, F.lit(False)).cast("int")).alias("_exited"),
-        F.max(F.coalesce(F.col("is_active_member") == 1, F.lit(False)).cast("int")).alias("_active"),
-        F.sum("balance").alias("_bal_sum"),
-        F.count("balance").alias("_bal_n"),
-        F.sum("estimated_salary").alias("_sal_sum"),
-        F.count("estimated_salary").alias("_sal_n"),
+    def flag(cond):
+        return F.max(F.coalesce(cond, F.lit(False)).cast("int"))
+
+    ci = collapse(t.customerinfo, [], _sal=F.sum("estimated_salary"), _sal_n=F.count("estimated_salary"))
+    ch = collapse(
+        t.churn, [], _bal=F.sum("balance"), _bal_n=F.count("balance"),
+        _exited=flag(F.col("exited") == 1), _active=flag(F.col("is_active_member") == 1),
+    ).withColumnRenamed("_rows", "_accounts")
+    # One row per customer on each side; pair sums are weighted by the other side's rows.
+    per_customer = ci.join(ch, "customer_id").select(
+        "_exited",
+        "_active",
+        times(F.col("_rows"), F.col("_bal")).alias("_bal_sum"),
+        times(F.col("_rows"), F.col("_bal_n")).alias("_bal_n"),
+        times(F.col("_accounts"), F.col("_sal")).alias("_sal_sum"),
+        times(F.col("_accounts"), F.col("_sal_n")).alias("_sal_n"),
     )
     totals = per_customer.agg(
         F.count("*").alias("customers"),
@@ -195,29 +203,37 @@ def joins_year_over_year(t: Tables) -> DataFrame:
 
 
 def _region_balances(t: Tables) -> DataFrame:
-    return _with_region(t, _joined(t, ["geography_id"], ["balance", "exited"]))
+    """Distinct (customer, region, balance, exited) of the joined rows, with ``_w`` pairs behind each."""
+    customers = _with_region(t, collapse(t.customerinfo, ["geography_id"]))
+    customers = customers.groupBy("customer_id", "geography_location").agg(F.sum("_rows").alias("_rows"))
+    accounts = collapse(t.churn, ["balance", "exited"]).withColumnRenamed("_rows", "_copies")
+    joined = customers.join(accounts, "customer_id")
+    return joined.select(
+        "customer_id", "geography_location", "balance", "exited", (F.col("_rows") * F.col("_copies")).alias("_w")
+    )
 
 
 def top_balances_per_region(t: Tables, k: int = 10) -> DataFrame:
     """The ``k`` customers with the highest balance in each region; ties go to the smaller number."""
-    best = (
-        _region_balances(t)
-        .where(F.col("balance").isNotNull())
-        .groupBy("geography_location", "customer_id")
-        .agg(F.max("balance").alias("balance"))
+    customers = _with_region(t, _customers(t, "geography_id").distinct()).select("customer_id", "geography_location")
+    highest = t.churn.where(F.col("balance").isNotNull()).groupBy("customer_id").agg(F.max("balance").alias("balance"))
+    best = customers.join(highest, "customer_id").groupBy("geography_location", "customer_id").agg(
+        F.max("balance").alias("balance")
     )
     top = top_k_per_group(best, ["geography_location"], [F.col("balance").desc(), F.col("customer_id").asc()], k, "balance_rank")
     return top.select("geography_location", F.col("balance_rank").cast("int").alias("balance_rank"), "customer_id", "balance")
 
 
 def _region_stats(rows: DataFrame) -> DataFrame:
-    """Per region: row count, exact balance sum, and double mean and population deviation."""
-    stats = rows.where(F.col("balance").isNotNull()).groupBy("geography_location").agg(
-        F.count("*").alias("_n"),
-        F.sum("balance").alias("_sum"),
-        F.avg(F.col("balance").cast("double")).alias("_mean"),
-        F.stddev_pop(F.col("balance").cast("double")).alias("_sd"),
+    """Per region over weighted non-null balances: pair count, exact sum, mean and population deviation."""
+    w, b = F.col("_w"), F.col("balance")
+    stats = rows.where(b.isNotNull()).groupBy("geography_location").agg(
+        F.sum(w).alias("_n"), F.sum(times(w, b)).alias("_sum"), F.sum(times(w, b * b)).alias("_sq")
     )
+    n, total, squares = F.col("_n").cast("double"), F.col("_sum").cast("double"), F.col("_sq").cast("double")
+    mean = total / n
+    variance = F.greatest(squares / n - mean * mean, F.lit(0.0))
+    stats = stats.withColumn("_mean", mean).withColumn("_sd", F.sqrt(variance))
     # One row per region of a size-checked lookup.
     return F.broadcast(stats)
 
@@ -225,20 +241,20 @@ def _region_stats(rows: DataFrame) -> DataFrame:
 def balance_outliers_by_region(t: Tables, threshold: float = 3.0) -> DataFrame:
     """Account rows more than ``threshold`` population standard deviations from their region's mean."""
     rows = _region_balances(t)
-    stats = _region_stats(rows)
-    scored = rows.where(F.col("balance").isNotNull()).join(stats, "geography_location")
-    z = (F.col("balance").cast("double") - F.col("_mean")) / F.col("_sd")
-    outliers = scored.where((F.col("_sd") > 0) & (F.abs(F.col("balance").cast("double") - F.col("_mean")) > F.lit(threshold) * F.col("_sd")))
-    return outliers.select("customer_id", "geography_location", "balance", F.round(z, 4).alias("z_score")).distinct()
+    scored = rows.where(F.col("balance").isNotNull()).join(_region_stats(rows), "geography_location")
+    gap = F.col("balance").cast("double") - F.col("_mean")
+    outliers = scored.where((F.col("_sd") > 0) & (F.abs(gap) > F.lit(threshold) * F.col("_sd")))
+    return outliers.select(
+        "customer_id", "geography_location", "balance", F.round(gap / F.col("_sd"), 4).alias("z_score")
+    ).distinct()
 
 
 def high_value_churners(t: Tables) -> DataFrame:
     """Exited customers whose balance is above their region's mean balance over all its rows."""
     rows = _region_balances(t)
-    stats = _region_stats(rows)
-    scored = rows.where((F.col("exited") == 1) & F.col("balance").isNotNull()).join(stats, "geography_location")
+    scored = rows.where((F.col("exited") == 1) & F.col("balance").isNotNull()).join(_region_stats(rows), "geography_location")
     # balance > sum / n, compared exactly as balance * n > sum.
-    above = scored.where(F.col("balance") * F.col("_n") > F.col("_sum"))
+    above = scored.where(times(F.col("_n"), F.col("balance")) > F.col("_sum"))
     return above.select(
         "customer_id",
         "geography_location",
@@ -249,11 +265,20 @@ def high_value_churners(t: Tables) -> DataFrame:
 
 def corr_salary_balance_by_region(t: Tables) -> DataFrame:
     """Salary and balance correlation within each region, with the number of complete pairs."""
-    rows = _with_region(t, _joined(t, ["geography_id", "estimated_salary"], ["balance"]))
-    both = F.col("estimated_salary").isNotNull() & F.col("balance").isNotNull()
-    return rows.groupBy("geography_location").agg(
-        F.count(F.when(both, F.lit(1))).alias("pairs"),
-        F.round(pearson(F.col("estimated_salary"), F.col("balance")), 4).alias("correlation"),
+    customers = _with_region(t, _customers(t, "geography_id", "estimated_salary")).select(
+        "customer_id", "geography_location", "estimated_salary"
+    )
+    moments = pair_moments(customers, "estimated_salary", t.churn, "balance", ["geography_location"])
+    # Regions whose joined rows hold no complete pair still appear, with 0 pairs.
+    present = (
+        customers.select("customer_id", "geography_location").distinct()
+        .join(t.churn.select("customer_id").distinct(), "customer_id")
+        .select("geography_location").distinct()
+    )
+    return present.join(moments, "geography_location", "left").select(
+        "geography_location",
+        F.coalesce(F.col("pairs"), F.lit(0)).cast("long").alias("pairs"),
+        pair_correlation(moments).alias("correlation"),
     )
 
 
@@ -275,8 +300,8 @@ def balance_decile_churn(t: Tables) -> DataFrame:
 
 def balance_quartiles_by_region(t: Tables) -> DataFrame:
     """Exact quartiles of balance per region, interpolated linearly between neighbours."""
-    rows = _region_balances(t).select("geography_location", "balance")
-    return exact_quantiles(rows, ["geography_location"], "balance", {"p25": 0.25, "median": 0.5, "p75": 0.75})
+    rows = _region_balances(t).select("geography_location", "balance", "_w")
+    return exact_quantiles(rows, ["geography_location"], "balance", {"p25": 0.25, "median": 0.5, "p75": 0.75}, weight="_w")
 
 
 def churn_rate_by_balance_range(t: Tables) -> DataFrame:
@@ -288,6 +313,6 @@ def churn_rate_by_balance_range(t: Tables) -> DataFrame:
 
 def churn_rate_by_salary_band(t: Tables, width: int = 25_000) -> DataFrame:
     """Distinct customers, exited customers and exit rate per ``width``-wide estimated-salary band."""
-    joined = _joined(t, ["estimated_salary"], ["exited"])
-    banded = joined.withColumn("salary_band_start", (F.floor(F.col("estimated_salary") / width) * width).cast("long"))
-    return customer_exit_rates(banded, ["salary_band_start"]).orderBy(F.col("salary_band_start").asc_nulls_first())
+    band = (F.floor(F.col("estimated_salary") / width) * width).cast("long").alias("salary_band_start")
+    rates = joined_exit_rates(_customers(t, band), ["salary_band_start"], t.churn)
+    return rates.orderBy(F.col("salary_band_start").asc_nulls_first())

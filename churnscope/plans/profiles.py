@@ -172,10 +172,11 @@ def customer_360(t: Tables) -> DataFrame:
 
 def monthly_join_running_total(t: Tables) -> DataFrame:
     """Distinct customers joining each month, with the running total of joins to date."""
+    # Grouping first and dropping the null-date group afterwards parses each date once.
     per_month = (
-        t.customerinfo.where(F.col("bank_doj").isNotNull())
-        .groupBy(F.year("bank_doj").alias("join_year"), F.month("bank_doj").alias("join_month"))
+        t.customerinfo.groupBy(F.year("bank_doj").alias("join_year"), F.month("bank_doj").alias("join_month"))
         .agg(F.count_distinct("customer_id").alias("joins"))
+        .where(F.col("join_year").isNotNull())
     )
     # One row per month of the date span reaches this window.
     to_date = Window.orderBy("join_year", "join_month").rowsBetween(Window.unboundedPreceding, 0)
@@ -187,14 +188,16 @@ def monthly_join_running_total(t: Tables) -> DataFrame:
 def joins_year_over_year(t: Tables) -> DataFrame:
     """Distinct customers joining per year, with the change against the calendar year before."""
     per_year = (
-        t.customerinfo.where(F.col("bank_doj").isNotNull())
-        .groupBy(F.year("bank_doj").alias("year"))
+        t.customerinfo.groupBy(F.year("bank_doj").alias("year"))
         .agg(F.count_distinct("customer_id").alias("total_customer"))
+        .where(F.col("year").isNotNull())
     )
-    previous = per_year.select((F.col("year") + 1).alias("year"), F.col("total_customer").alias("previous_total"))
-    both = per_year.join(previous, "year", "left")
+    # One row per year reaches this window; the previous row counts only if it is the year before.
+    by_year = Window.orderBy("year")
+    previous = F.when(F.lag("year").over(by_year) == F.col("year") - 1, F.lag("total_customer").over(by_year))
+    with_previous = per_year.withColumn("previous_total", previous)
     change = F.col("total_customer") - F.col("previous_total")
-    return both.select(
+    return with_previous.select(
         "year",
         "total_customer",
         "previous_total",

@@ -48,9 +48,13 @@ def join_dates(customerinfo: DataFrame) -> DataFrame:
 
 
 def unparsed_join_dates(customerinfo: DataFrame) -> DataFrame:
-    """Whole rows whose non-blank joining-date text does not parse: the cleaning quarantine."""
+    """Whole raw rows whose joining-date text is present but does not parse: the cleaning quarantine.
+
+    Empty or blank text is present text that does not parse, so it is quarantined;
+    only a null date is not.
+    """
     raw = F.col("bank_doj")
-    return customerinfo.where(~is_blank(raw) & parse_day_month_year(raw).isNull())
+    return customerinfo.where(raw.isNotNull() & parse_day_month_year(raw).isNull())
 
 
 def repeated_rows(df: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from churnscope.functions.numeric import percent
-from churnscope.functions.text import is_blank, parse_day_month_year
+from churnscope.operators.audits import unparsed_join_dates
 from churnscope.operators.cleaning import clean_churn, clean_customerinfo
 from churnscope.operators.lookups import decode
 from churnscope.sources.storage import publish_once
@@ -98,11 +98,9 @@ def clean_customerinfo_stream(
 ) -> list[StreamingQuery]:
     """Append cleaned customer rows to ``out/customerinfo``; unreadable dates also go to ``out/quarantine``."""
     trigger = trigger or {"availableNow": True}
-    raw_date = F.col("bank_doj")
-    quarantine = source.where(~is_blank(raw_date) & parse_day_month_year(raw_date).isNull())
     return [
         _file_sink(clean_customerinfo(source), f"{out}/customerinfo", f"{checkpoint}/customerinfo", trigger),
-        _file_sink(quarantine, f"{out}/quarantine", f"{checkpoint}/quarantine", trigger),
+        _file_sink(unparsed_join_dates(source), f"{out}/quarantine", f"{checkpoint}/quarantine", trigger),
     ]
 
 

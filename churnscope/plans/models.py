@@ -8,6 +8,7 @@ by a hash of the customer number, which is stable across runs and partitionings.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -16,6 +17,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +54,20 @@ def model_rows(t: Tables) -> DataFrame:
     return ci.join(ch, "customer_id")
 
 
+@contextmanager
+def cached_for_fit(df: DataFrame):
+    """Keep ``df`` cached while an estimator makes its passes over it, then release it.
+
+    Every pass would otherwise re-read and re-join the tables. The cache is only an
+    accelerator: a lost block is recomputed from the same lineage.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield cached
+    finally:
+        cached.unpersist()
+
+
 def in_training(customer_id, fraction: float = 0.8, seed: int = 17):
     """True for the customers of the training share, chosen by a stable hash of the number."""
     return F.pmod(F.xxhash64(customer_id, F.lit(seed)), F.lit(10_000)) < F.lit(int(fraction * 10_000))
@@ -104,7 +120,8 @@ def churn_propensity(t: Tables, model_path: str) -> PropensityResult:
         train = rows.where(F.col("_train") & F.col("exited").isNotNull()).withColumn(
             "label", (F.col("exited") == 1).cast("double")
         )
-        model = _propensity_pipeline().fit(train)
+        with cached_for_fit(train) as cached:
+            model = _propensity_pipeline().fit(cached)
         model.write().save(model_path)
     scored = model.transform(rows).withColumn("_p", vector_to_array("probability")[1])
     scores = scored.groupBy("customer_id").agg(
@@ -142,7 +159,8 @@ def churn_driver_importance(t: Tables, seed: int = 11) -> DataFrame:
             RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=20, maxDepth=5, seed=seed),
         ]
     )
-    forest = pipeline.fit(rows).stages[-1]
+    with cached_for_fit(rows) as cached:
+        forest = pipeline.fit(cached).stages[-1]
     weights = forest.featureImportances.toArray().tolist()
     ranked = sorted(zip(features, weights), key=lambda p: (-p[1], p[0]))
     return rows.sparkSession.createDataFrame(
@@ -166,10 +184,12 @@ def kmeans_customer_segments(t: Tables, k: int = 5, seed: int = 3) -> DataFrame:
             StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
         ]
     )
-    # Spark ML caches the feature vectors itself for the passes of the fit.
-    prepared = prepare.fit(rows).transform(rows)
-    kmeans = KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=20).fit(prepared)
-    assigned = kmeans.transform(prepared)
+    with cached_for_fit(rows) as cached:
+        preparer = prepare.fit(cached)
+        kmeans = KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=20).fit(
+            preparer.transform(cached)
+        )
+    assigned = kmeans.transform(preparer.transform(rows))
     per_customer = assigned.groupBy("segment", "customer_id").agg(
         F.max(F.coalesce(F.col("exited") == 1, F.lit(False)).cast("int")).alias("_exited"),
         F.count("*").alias("_rows"),

@@ -1,4 +1,4 @@
-"""DuckDB reference queries for the raw-table audits in :mod:`churnscope.operators.audits`."""
+"""Plain DuckDB SQL stating the expected results of the raw-table audits in :mod:`churnscope.operators.audits`."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""DuckDB reference queries for the churn analyses in :mod:`churnscope.plans.analyses`.
+"""Plain DuckDB SQL stating the expected results of the churn analyses in :mod:`churnscope.plans.analyses`.
 
 Each constant states, in plain SQL over the raw tables, what the Spark function of
 the same name returns; tests run both and compare the rows.

@@ -1,4 +1,4 @@
-"""DuckDB reference queries for the cleaning jobs in :mod:`churnscope.plans.jobs`."""
+"""Plain DuckDB SQL stating the expected results of the cleaning jobs in :mod:`churnscope.plans.jobs`."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""DuckDB reference queries for the profiles in :mod:`churnscope.plans.profiles`."""
+"""Plain DuckDB SQL stating the expected results of the profiles in :mod:`churnscope.plans.profiles`."""
 
 from __future__ import annotations
 

@@ -1,6 +1,6 @@
-"""Shared pieces of the DuckDB reference queries used to check the Spark jobs.
+"""Shared pieces of the DuckDB SQL that states the expected results of the Spark jobs.
 
-Each reference query runs over the raw tables registered as views under their own
+Each statement runs over the raw tables registered as views under their own
 names, so it first restates the cleaning in SQL (``ci``, ``ch`` and ``ac``), then
 computes its result with plain SQL. Rounded means and rates use the same exact
 half-up integer rule as the Spark side, so both print identical doubles.

@@ -1,4 +1,4 @@
-"""DuckDB reference queries for the final results of the streaming jobs."""
+"""Plain DuckDB SQL stating the expected results of the final results of the streaming jobs."""
 
 from __future__ import annotations
 

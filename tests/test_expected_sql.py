@@ -1,4 +1,4 @@
-"""Every query with a reference SQL statement returns the same rows as DuckDB does."""
+"""Every query with an expected-result SQL statement returns the same rows as DuckDB does."""
 
 import pytest
 
@@ -49,6 +49,6 @@ FOLDERS = ["sf0.01", "odd"]
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_expected_sql(spark, name, folder):
     run, sql = PAIRS[name]
     assert_same(run(spark, data(folder)), data(folder), sql)

@@ -2,7 +2,7 @@
 
 Each band set is a list of (label, test) pairs evaluated in order, the first test
 that holds wins, and a fallback label takes everything else, nulls included. Some
-of the source's rules overlap or leave gaps; they are kept exactly as written, and a
+of the banking rules overlap or leave gaps; they are kept exactly as specified, and a
 corrected variant is offered where the written rule cannot have been meant.
 """
 
@@ -69,7 +69,7 @@ AGE_BRACKETS = BandSet(
     fallback=("Unknown", "Unknown"),
 )
 
-# Balance ranges as written: whole-number bounds leave gaps, so 50000.50, negative
+# Balance ranges as specified: whole-number bounds leave gaps, so 50000.50, negative
 # and null balances all fall through to 'Very High'.
 BALANCE_RANGES = BandSet(
     rules=[
@@ -81,7 +81,7 @@ BALANCE_RANGES = BandSet(
     fallback=("Very High", "Very High"),
 )
 
-# Life stage as written: the second rule tests the balance, not the age.
+# Life stage as specified: the second rule tests the balance, not the age.
 LIFE_STAGES = BandSet(
     rules=[
         ("Adult", "Adult", lambda age, balance: age.between(18, 40)),

@@ -356,7 +356,7 @@ def surname_suffix_activity(t: Tables, suffix: str = "on") -> DataFrame:
 def balance_age_segments(t: Tables, corrected: bool = False) -> DataFrame:
     """Distinct customers per balance range and age bucket.
 
-    As written, the bands have gaps and the middle bucket tests the balance; with
+    By default the bands have gaps and the middle bucket tests the balance; with
     ``corrected=True`` the bands are gap-free, the buckets test age, and the rows
     come in band order.
     """
@@ -392,7 +392,7 @@ def balance_age_segments_corrected(t: Tables) -> DataFrame:
     return balance_age_segments(t, corrected=True)
 
 
-# The analyses of the churn report, in the order the source asks its questions.
+# The analyses of the churn report, in report order.
 REPORT = {
     "balance_by_region": balance_by_region,
     "top_salaries_in_quarter": top_salaries_in_quarter,

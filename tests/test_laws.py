@@ -137,3 +137,14 @@ def test_sample_is_stratified_sub_multiset(spark):
         n = t.churn.where(cond).count()
         kept = sample.where(cond).count()
         assert abs(kept - n * f) <= 4 * math.sqrt(n * f * (1 - f))
+
+
+def test_audits_are_empty_after_cleaning(spark):
+    from churnscope.operators import audits
+
+    t = runs.cleaned(spark, SF)
+    raw = load_raw(spark, SF)
+    assert audits.exited_active(raw.churn).count() > 0
+    assert audits.exited_active(t.churn).count() == 0
+    assert audits.surname_chars(raw.customerinfo).count() > 0
+    assert audits.surname_chars(t.customerinfo).count() == 0

@@ -7,6 +7,8 @@ so each entry point can be run on its own against the delivered data.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from churnscope.operators import audits
@@ -16,6 +18,8 @@ from churnscope.schemas import CHURN, CLEAN_CUSTOMERINFO, RAW_CUSTOMERINFO
 from churnscope.sources.tables import Tables, load_raw
 from churnscope.streaming import jobs as streams
 
+LOG = logging.getLogger(__name__)
+
 
 def cleaned(spark: SparkSession, folder: str) -> Tables:
     """The seven tables of ``folder``, read with their declared schemas and cleaned."""
@@ -285,6 +289,7 @@ def churn_propensity_scores(spark: SparkSession, folder: str) -> DataFrame:
     out = jobs.run_folder(spark, "churn_propensity_scores", folder)
     result = models.churn_propensity(cleaned(spark, folder), f"{out}/model")
     models.store_metrics(spark, result, f"{out}/metrics")
+    LOG.info("churn model stored at %s/model, held-out AUC %.4f", out, result.held_out_auc)
     return result.scores
 
 

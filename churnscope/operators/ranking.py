@@ -17,6 +17,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnscope.sources.storage import materialize
+
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -44,12 +46,12 @@ def value_ranks(
     )
     n = partitions or _partitions(df)
     # Range bounds come from a sample, so a recomputed range exchange may cut slices
-    # differently. Checkpointing (reliably, to the shared checkpoint folder) fixes the
+    # differently. Materializing (a reliable checkpoint in the shared folder) fixes the
     # slice of every (group, value) once for both branches below and for task retries.
-    ranged = (
-        counts.repartitionByRange(n, *[F.col(g) for g in groups], F.col(value))
-        .withColumn("_slice", F.spark_partition_id())
-        .checkpoint()
+    ranged = materialize(
+        counts.repartitionByRange(n, *[F.col(g) for g in groups], F.col(value)).withColumn(
+            "_slice", F.spark_partition_id()
+        )
     )
     slice_rows = ranged.groupBy(*groups, "_slice").agg(F.sum("rows").alias("_slice_rows"))
     before_slice = Window.partitionBy(*groups).orderBy("_slice")

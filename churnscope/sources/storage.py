@@ -80,6 +80,22 @@ def output_root(spark: SparkSession) -> str:
         return spark.conf.get("spark.sql.warehouse.dir")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage, so every later use sees the same rows.
+
+    Uses a reliable checkpoint in the session's checkpoint folder; when none is
+    set, writes a table below the output root and reads it back.
+    """
+    spark = df.sparkSession
+    try:
+        shared_dir(spark)
+    except RuntimeError:
+        path = f"{output_root(spark).rstrip('/')}/churnscope/_materialized/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+    return df.checkpoint()
+
+
 def publish_once(spark: SparkSession, target: str, write: Callable[[str], None]) -> bool:
     """Run ``write(folder)`` into a hidden attempt folder and publish it as ``target``.
 

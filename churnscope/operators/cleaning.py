@@ -29,9 +29,17 @@ def strip_text(df: DataFrame, column: str, text: str) -> DataFrame:
     return df.withColumn(column, remove_literal(F.col(column), text))
 
 
-def parse_date(df: DataFrame, column: str) -> DataFrame:
-    """Retype day/month/year text in ``column`` to a date; unreadable text becomes null."""
-    return df.withColumn(column, parse_day_month_year(F.col(column)))
+def parse_date(df: DataFrame, column: str, strict: bool = False) -> DataFrame:
+    """Retype day/month/year text in ``column`` to a date.
+
+    Unreadable text becomes null, or with ``strict=True`` fails the job, naming the text.
+    """
+    raw = F.col(column)
+    parsed = parse_day_month_year(raw)
+    if strict:
+        bad = raw.isNotNull() & parsed.isNull()
+        parsed = F.when(bad, F.raise_error(F.concat(F.lit(f"unreadable {column}: "), raw))).otherwise(parsed)
+    return df.withColumn(column, parsed)
 
 
 def rename_column(df: DataFrame, old: str, new: str) -> DataFrame:

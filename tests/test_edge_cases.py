@@ -187,3 +187,14 @@ def test_segment_rates_count_customers_once(spark):
     accounts = [account(1, tenure=2, exited=1), account(1, tenure=2, exited=0), account(2, tenure=2, exited=0)]
     rows = profiles.churn_rate_by_tenure(cleaned_tables(spark, [], accounts)).collect()
     assert [tuple(r) for r in rows] == [(2, 2, 1, 50.0)]
+
+
+def test_strict_date_parsing_fails_on_bad_text(spark):
+    from churnscope.operators.cleaning import parse_date
+
+    ok = spark.createDataFrame([("5/3/2019",), (None,)], "d string")
+    assert [r.d for r in parse_date(ok, "d", strict=True).collect()] == [datetime.date(2019, 3, 5), None]
+    bad = spark.createDataFrame([("5/3/2019",), ("31/4/2017",)], "d string")
+    with pytest.raises(Exception, match="unreadable d"):
+        parse_date(bad, "d", strict=True).collect()
+    assert [r.d for r in parse_date(bad, "d").collect()] == [datetime.date(2019, 3, 5), None]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.functions.text import is_blank, parse_day_month_year
@@ -99,3 +99,48 @@ def undecodable_codes(source: DataFrame, code: str, lookup: DataFrame, key: str,
     return codes.join(keys, "code", "left_anti").select(
         F.lit(source_column).alias("source_column"), F.col("code").cast("int").alias("code"), "rows"
     )
+
+
+def findings(df: DataFrame, checks: dict[str, Column], details: dict[str, Column] | None = None) -> DataFrame:
+    """Every audit of one table in a single pass: one output row per (row, check it fails).
+
+    ``checks`` maps a finding name to its condition (null counts as passing);
+    ``details`` are extra columns computed for every flagged row. Rows failing no
+    check produce nothing, so the scan is shared by all checks and only flagged rows
+    are written.
+    """
+    tags = F.filter(
+        F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks.items()]),
+        lambda tag: tag.isNotNull(),
+    )
+    extra = [col.alias(name) for name, col in (details or {}).items()]
+    return df.select("*", *extra, F.explode(tags).alias("finding"))
+
+
+def customerinfo_findings(customerinfo: DataFrame) -> DataFrame:
+    """Null columns, stray '?' in surnames and unreadable joining dates of raw customer rows."""
+    raw_date = F.col("bank_doj")
+    return findings(
+        customerinfo,
+        {
+            "nulls": reduce(lambda a, b: a | b, [F.col(c).isNull() for c in customerinfo.columns]),
+            "surname_chars": F.contains(F.col("surname"), F.lit("?")),
+            "join_dates": parse_day_month_year(raw_date).isNull(),
+        },
+        {
+            "position": F.when(F.contains(F.col("surname"), F.lit("?")), F.locate("?", F.col("surname"))).cast("int"),
+            "reason": F.when(parse_day_month_year(raw_date).isNull(),
+                             F.when(is_blank(raw_date), F.lit("missing")).otherwise(F.lit("invalid"))),
+        },
+    )
+
+
+def churn_findings(churn: DataFrame) -> DataFrame:
+    """Null columns and exited-but-active flags of raw account rows."""
+    return findings(
+        churn,
+        {
+            "nulls": reduce(lambda a, b: a | b, [F.col(c).isNull() for c in churn.columns]),
+            "exited_active": (F.col("exited") == 1) & (F.col("is_active_member") == 1),
+        },
+    )

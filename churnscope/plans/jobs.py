@@ -72,31 +72,26 @@ def write_cleaned_activecustomer(spark: SparkSession, raw_folder: str, out: str)
     return read_declared(spark, table_path(out, "activecustomer"), CLEAN_SCHEMAS["activecustomer"], "activecustomer")
 
 
-def _audit_outputs(raw: Tables) -> dict[str, DataFrame]:
-    return {
-        "exited_active": audits.exited_active(raw.churn),
-        "nulls_churn": audits.rows_with_nulls(raw.churn),
-        "nulls_customerinfo": audits.rows_with_nulls(raw.customerinfo),
-        "surname_chars": audits.surname_chars(raw.customerinfo),
-        "join_dates": audits.join_dates(raw.customerinfo),
-    }
-
-
 def clean_bank_tables(spark: SparkSession, raw_folder: str, out: str) -> DataFrame:
     """Clean all seven tables into ``out`` as one published set; report rows read and written.
 
-    The set (seven cleaned tables, the date quarantine and the raw-table audits) is
-    written in a hidden attempt folder and published with one rename, so readers
-    see all seven tables or none.
+    The set (seven cleaned tables, the date quarantine and one findings table per
+    audited raw table) is written in a hidden attempt folder and published with one
+    rename, so readers see all seven tables or none.
     """
     raw = load_raw(spark, raw_folder)
     cleaned = clean(raw)
 
     def write(folder: str) -> None:
         outputs = {table_path(folder, name): df for name, df in cleaned.frames().items()}
-        outputs[f"{folder}/quarantine/customerinfo.parquet"] = audits.unparsed_join_dates(raw.customerinfo)
-        outputs.update({f"{folder}/audits/{name}.parquet": df for name, df in _audit_outputs(raw).items()})
+        # All audits of a raw table share one scan and land in one findings table.
+        outputs[f"{folder}/audits/customerinfo.parquet"] = audits.customerinfo_findings(raw.customerinfo)
+        outputs[f"{folder}/audits/churn.parquet"] = audits.churn_findings(raw.churn)
         _write_all(outputs, lambda path: path)
+        # The quarantine is read back from the (small) findings table, not from the raw scan.
+        found = spark.read.parquet(f"{folder}/audits/customerinfo.parquet")
+        quarantine = found.where((F.col("finding") == "join_dates") & F.col("bank_doj").isNotNull())
+        quarantine.select(*raw.customerinfo.columns).write.parquet(f"{folder}/quarantine/customerinfo.parquet")
 
     publish_once(spark, out, write)
     written = load_cleaned(spark, out)

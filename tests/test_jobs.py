@@ -29,7 +29,7 @@ def test_clean_bank_tables_publishes_all_seven_once(spark, scratch_dir):
     report = {r.table_name: (r.rows_in, r.rows_out) for r in jobs.clean_bank_tables(spark, SF, out).collect()}
     assert report["activecustomer"] == (4, 2)
     assert all(i == o for name, (i, o) in report.items() if name != "activecustomer")
-    assert {n for n in list_names(spark, out)} >= {f"{t}.parquet" for t in report} | {"quarantine", "audits"}
+    assert set(list_names(spark, out)) >= {f"{t}.parquet" for t in report} | {"quarantine", "audits"}
     before = sorted(os.listdir(out))
     jobs.clean_bank_tables(spark, SF, out)
     assert sorted(os.listdir(out)) == before
@@ -119,3 +119,21 @@ def test_in_place_surname_strip(spark, scratch_dir):
     assert updates.strip_surname(spark, store).count() == 0
     surnames = sorted(r.surname for r in VersionedTable(spark, store).read(schema=RAW_CUSTOMERINFO).collect())
     assert surnames == ["", "Dixon", "Smith"]
+
+
+def test_findings_tables_hold_every_audit(spark, scratch_dir):
+    from churnscope.operators import audits
+
+    out = os.path.join(scratch_dir, "clean")
+    jobs.clean_bank_tables(spark, SF, out).collect()
+    raw = load_raw(spark, SF)
+    ci = spark.read.parquet(os.path.join(out, "audits", "customerinfo.parquet"))
+    ch = spark.read.parquet(os.path.join(out, "audits", "churn.parquet"))
+    assert ci.where(F.col("finding") == "nulls").count() == audits.rows_with_nulls(raw.customerinfo).count()
+    assert ci.where(F.col("finding") == "surname_chars").count() == audits.surname_chars(raw.customerinfo).count()
+    assert ci.where(F.col("finding") == "join_dates").count() == audits.join_dates(raw.customerinfo).count()
+    assert ch.where(F.col("finding") == "exited_active").count() == audits.exited_active(raw.churn).count()
+    assert ch.where(F.col("finding") == "nulls").count() == audits.rows_with_nulls(raw.churn).count()
+    quarantine = spark.read.parquet(os.path.join(out, "quarantine", "customerinfo.parquet"))
+    assert quarantine.columns == raw.customerinfo.columns
+    assert quarantine.count() == audits.unparsed_join_dates(raw.customerinfo).count()

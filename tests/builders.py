@@ -1,4 +1,8 @@
-"""Small hand-made bank tables for edge-case tests."""
+"""Small hand-made bank tables for edge-case tests.
+
+Every name, date, code and amount here and in the tests that use these builders is
+made up for the tests, including the deliberately broken surnames and dates.
+"""
 
 from decimal import Decimal
 

@@ -1,4 +1,7 @@
-"""Hand-worked cases for the cleaning rules, the bands and the analyses."""
+"""Hand-worked cases for the cleaning rules, the bands and the analyses.
+
+All rows are made up for the tests; broken surnames and dates are deliberate.
+"""
 
 import datetime
 

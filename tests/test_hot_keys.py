@@ -3,6 +3,7 @@
 The joins count every matching pair, so one customer repeated 2,000 times in each
 table stands for 4,000,000 pairs. The analyses collapse each side per customer
 before joining, so they never build those pairs; DuckDB, which does, must agree.
+The customers and accounts are made up for the test.
 """
 
 import os

@@ -54,6 +54,7 @@ def test_mistyped_column_fails_before_writing(spark, scratch_dir):
 def test_bad_lookup_key_publishes_nothing(spark, scratch_dir):
     folder = copy_of_raw(scratch_dir)
     os.remove(os.path.join(folder, "activecustomer.parquet"))
+    # A made-up lookup with a key that is not an integer.
     spark.createDataFrame([("0", "Inactive"), ("one", "Active")], "active_id string, active_category string").write.parquet(
         os.path.join(folder, "activecustomer.parquet")
     )
@@ -108,6 +109,7 @@ def test_in_place_flag_repair(spark, scratch_dir):
 
 def test_in_place_surname_strip(spark, scratch_dir):
     store = os.path.join(scratch_dir, "customer_store")
+    # Made-up customer rows with broken surnames.
     VersionedTable(spark, store).commit(
         spark.createDataFrame(
             [(1, "Dixon?", 30, 1, None, 1, "1/1/2019"), (2, "??", 30, 1, None, 1, None), (3, "Smith", 30, 1, None, 1, None)],

@@ -42,6 +42,7 @@ def test_clean_bank_tables_publishes_all_seven_once(spark, scratch_dir):
 def test_mistyped_column_fails_before_writing(spark, scratch_dir):
     folder = copy_of_raw(scratch_dir)
     os.remove(os.path.join(folder, "churn.parquet"))
+    # A deliberately mistyped copy of the account table, made for the test.
     spark.read.parquet(os.path.join(SF, "churn.parquet")).withColumn("tenure", F.col("tenure").cast("string")).write.parquet(
         os.path.join(folder, "churn.parquet")
     )

@@ -319,9 +319,11 @@ def stream_churn_rate_by_region(spark: SparkSession, folder: str) -> DataFrame:
     sink, checkpoint = _stream_folders(spark, "stream_churn_rate_by_region", folder)
     t = cleaned(spark, folder)
     source = streams.raw_stream(spark, folder, "churn", CHURN)
-    streams.run_to_end(
-        streams.churn_rate_by_region_stream(source, t.customerinfo, t.lookup("geographies"), sink, checkpoint)
-    )
+    regions_of = streams.customer_regions(t.customerinfo, t.lookup("geographies")).persist()
+    try:
+        streams.run_to_end(streams.churn_rate_by_region_stream(source, regions_of, sink, checkpoint))
+    finally:
+        regions_of.unpersist()
     return streams.latest_per_key(spark, sink, ["geography_id", "geography_location"])
 
 

@@ -104,19 +104,29 @@ def clean_customerinfo_stream(
     ]
 
 
+def customer_regions(customers: DataFrame, regions: DataFrame) -> DataFrame:
+    """Distinct (customer, region id, region name) pairs: the static side of the region stream.
+
+    Collapsing re-sent customer rows first keeps a customer delivered many times
+    from multiplying every account row that arrives for it. Persist the result for
+    the life of the stream so each micro-batch joins against it without a rescan.
+    """
+    pairs = customers.select("customer_id", "geography_id").distinct()
+    return decode(pairs, regions, "geography_id", "geography_id")
+
+
 def churn_rate_by_region_stream(
-    accounts: DataFrame, customers: DataFrame, regions: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
+    accounts: DataFrame, regions_of_customers: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Keep per-region customers, exited customers and exit rate current as account rows arrive.
 
-    Each repaired account row is joined to the static customer and region tables,
-    then tagged once as a customer and once more if it shows an exit. Deduplicating
-    (region, customer, tag) keeps exact distinct counts across batches.
+    Each repaired account row is joined to the static (customer, region) pairs of
+    :func:`customer_regions`, then tagged once as a customer and once more if it
+    shows an exit. Deduplicating (region, customer, tag) keeps exact distinct counts
+    across batches.
     """
     trigger = trigger or {"availableNow": True}
-    rows = clean_churn(accounts).select("customer_id", "exited")
-    rows = rows.join(customers.select("customer_id", "geography_id"), "customer_id")
-    rows = decode(rows, regions, "geography_id", "geography_id")
+    rows = clean_churn(accounts).select("customer_id", "exited").join(regions_of_customers, "customer_id")
     tags = F.explode(F.array(F.lit("customer"), F.when(F.col("exited") == 1, F.lit("exited")))).alias("tag")
     tagged = rows.select("geography_id", "geography_location", "customer_id", tags).where(F.col("tag").isNotNull())
     counts = (

@@ -61,7 +61,7 @@ def test_region_rates_resume_after_a_stop(spark, scratch_dir):
 
     def run():
         q = streams.churn_rate_by_region_stream(
-            stream_of(spark, src, "churn", CHURN), t.customerinfo, t.lookup("geographies"), out, ckpt
+            stream_of(spark, src, "churn", CHURN), streams.customer_regions(t.customerinfo, t.lookup("geographies")), out, ckpt
         )
         streams.run_to_end(q)
 

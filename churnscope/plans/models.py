@@ -33,7 +33,13 @@ SEGMENT_FEATURES = ["age", "balance", "estimated_salary", "tenure", "num_of_prod
 
 
 def model_rows(t: Tables) -> DataFrame:
-    """Joined customer and account rows with numeric feature columns and the label."""
+    """Distinct joined (customer, account) feature rows with the label and a ``_weight``.
+
+    Each side is collapsed to its distinct feature rows per customer first; the
+    weight is the number of joined pairs a row stands for (copies on the customer
+    side times copies on the account side). Estimators take it as an instance
+    weight, which is the same as training on every pair, without building them.
+    """
     ci = t.customerinfo.select(
         "customer_id",
         F.col("age").cast("double").alias("age"),
@@ -51,7 +57,11 @@ def model_rows(t: Tables) -> DataFrame:
         "has_cr_card",
         "exited",
     )
-    return ci.join(ch, "customer_id")
+    ci = ci.groupBy(*ci.columns).agg(F.count("*").alias("_ci_copies"))
+    ch = ch.groupBy(*ch.columns).agg(F.count("*").alias("_ch_copies"))
+    joined = ci.join(ch, "customer_id")
+    weight = (F.col("_ci_copies") * F.col("_ch_copies")).cast("double").alias("_weight")
+    return joined.select(*[c for c in joined.columns if not c.endswith("_copies")], weight)
 
 
 @contextmanager
@@ -85,7 +95,7 @@ def _propensity_pipeline() -> Pipeline:
             VectorAssembler(inputCols=imputed, outputCol="_numeric"),
             StandardScaler(inputCol="_numeric", outputCol="_scaled", withMean=True, withStd=True),
             VectorAssembler(inputCols=["_scaled", *encoded], outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
+            LogisticRegression(featuresCol="features", labelCol="label", weightCol="_weight", maxIter=50, regParam=0.001),
         ]
     )
 
@@ -156,7 +166,9 @@ def churn_driver_importance(t: Tables, seed: int = 11) -> DataFrame:
         stages=[
             Imputer(inputCols=features, outputCols=filled, strategy="median"),
             VectorAssembler(inputCols=filled, outputCol="features"),
-            RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=20, maxDepth=5, seed=seed),
+            RandomForestClassifier(
+                featuresCol="features", labelCol="label", weightCol="_weight", numTrees=20, maxDepth=5, seed=seed
+            ),
         ]
     )
     with cached_for_fit(rows) as cached:
@@ -186,15 +198,16 @@ def kmeans_customer_segments(t: Tables, k: int = 5, seed: int = 3) -> DataFrame:
     )
     with cached_for_fit(rows) as cached:
         preparer = prepare.fit(cached)
-        kmeans = KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=20).fit(
+        kmeans = KMeans(featuresCol="features", predictionCol="segment", weightCol="_weight", k=k, seed=seed, maxIter=20).fit(
             preparer.transform(cached)
         )
     assigned = kmeans.transform(preparer.transform(rows))
+    w = F.col("_weight")
     per_customer = assigned.groupBy("segment", "customer_id").agg(
         F.max(F.coalesce(F.col("exited") == 1, F.lit(False)).cast("int")).alias("_exited"),
-        F.count("*").alias("_rows"),
-        *[F.sum(c).alias(f"_sum_{c}") for c in SEGMENT_FEATURES],
-        *[F.count(c).alias(f"_n_{c}") for c in SEGMENT_FEATURES],
+        F.sum(w).alias("_rows"),
+        *[F.sum(F.col(c) * w).alias(f"_sum_{c}") for c in SEGMENT_FEATURES],
+        *[F.sum(F.when(F.col(c).isNotNull(), w)).alias(f"_n_{c}") for c in SEGMENT_FEATURES],
     )
     profile = per_customer.groupBy("segment").agg(
         F.sum("_rows").cast("long").alias("rows"),

@@ -13,7 +13,20 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", sorted(analyses.REPORT))
+PROFILES_AND_AUDITS = [
+    "churn_rate_by_region", "churn_rate_by_age_bracket", "churn_rate_by_tenure", "churn_rate_by_product_count",
+    "churn_rate_by_activity", "gender_region_churn", "churn_segment_matrix", "join_cohort_churn",
+    "credit_score_histogram", "churn_kpi_summary", "monthly_join_running_total", "joins_year_over_year",
+    "top_balances_per_region", "balance_outliers_by_region", "high_value_churners", "corr_salary_balance_by_region",
+    "churn_rate_by_balance_range", "churn_rate_by_salary_band", "customer_360_view",
+    "approx_distinct_customers_by_region", "approx_balance_quantiles_by_region", "approx_median_salary_by_region_gender",
+    "sample_accounts_by_exit", "audit_exited_active", "audit_nulls_churn", "audit_nulls_customerinfo",
+    "audit_surname_chars", "audit_join_dates", "audit_repeated_churn_rows", "audit_duplicate_keys",
+    "audit_orphan_customers", "audit_lookup_coverage",
+]
+
+
+@pytest.mark.parametrize("name", sorted(analyses.REPORT) + PROFILES_AND_AUDITS)
 def test_no_python_and_no_cartesian_product(spark, name):
     text = plan_text(getattr(runs, name)(spark, SF))
     for node in ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]:

@@ -181,12 +181,8 @@ def churn_driver_importance(t: Tables, seed: int = 11) -> DataFrame:
     )
 
 
-def kmeans_customer_segments(t: Tables, k: int = 5, seed: int = 3) -> DataFrame:
-    """Customers grouped into ``k`` segments on standardized attributes, with each segment's profile.
-
-    Per segment: rows, distinct customers, distinct exited customers, exit rate and
-    the mean of each attribute.
-    """
+def segment_assignments(t: Tables, k: int = 5, seed: int = 3):
+    """Fit k-means on standardized attributes; return every weighted pair row with its ``segment``, and the model."""
     rows = model_rows(t).withColumn("num_of_products", F.col("num_of_products").cast("double"))
     filled = [f"{c}_filled" for c in SEGMENT_FEATURES]
     prepare = Pipeline(
@@ -201,7 +197,16 @@ def kmeans_customer_segments(t: Tables, k: int = 5, seed: int = 3) -> DataFrame:
         kmeans = KMeans(featuresCol="features", predictionCol="segment", weightCol="_weight", k=k, seed=seed, maxIter=20).fit(
             preparer.transform(cached)
         )
-    assigned = kmeans.transform(preparer.transform(rows))
+    return kmeans.transform(preparer.transform(rows)), kmeans
+
+
+def kmeans_customer_segments(t: Tables, k: int = 5, seed: int = 3) -> DataFrame:
+    """Customers grouped into ``k`` segments on standardized attributes, with each segment's profile.
+
+    Per segment: rows, distinct customers, distinct exited customers, exit rate and
+    the mean of each attribute.
+    """
+    assigned, _ = segment_assignments(t, k, seed)
     w = F.col("_weight")
     per_customer = assigned.groupBy("segment", "customer_id").agg(
         F.max(F.coalesce(F.col("exited") == 1, F.lit(False)).cast("int")).alias("_exited"),

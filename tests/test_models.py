@@ -41,3 +41,14 @@ def test_segments_cover_every_joined_row(spark):
     assert len(rows) == 4
     assert sum(r.rows for r in rows) == t.customerinfo.join(t.churn, "customer_id").count()
     assert all(0 <= r.exit_rate <= 100 for r in rows)
+
+
+def test_every_row_sits_in_its_nearest_segment(spark):
+    import numpy as np
+
+    assigned, model = models.segment_assignments(runs.cleaned(spark, data("sf0.001")), k=4)
+    centers = np.array(model.clusterCenters())
+    rows = assigned.select("features", "segment").collect()
+    for r in rows:
+        distances = ((centers - r.features.toArray()) ** 2).sum(axis=1)
+        assert int(np.argmin(distances)) == r.segment

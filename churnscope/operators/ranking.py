@@ -88,7 +88,7 @@ def exact_quantiles(
     """
     ranked = value_ranks(df, groups, value, weight=weight)
     tg = [f"_t_{g}" for g in groups]
-    sizes = ranked.select(*[F.col(g).alias(t) for g, t in zip(groups, tg)], F.col("group_rows").alias("_n")).distinct()
+    sizes = _group_sizes(ranked, groups)
     positions = F.array(
         *[
             F.struct(
@@ -110,11 +110,7 @@ def exact_quantiles(
             )
         ).alias("_e"),
     ).select(*tg, "_name", "_frac", "_e._end", "_e._k")
-    if small_groups:
-        targets = F.broadcast(targets)
-    on = [F.col(g).eqNullSafe(F.col(t)) for g, t in zip(groups, tg)]
-    on += [F.col("_k") > F.col("below"), F.col("_k") <= F.col("below") + F.col("rows")]
-    hit = ranked.join(targets, on).select(*groups, "_name", "_frac", "_end", F.col(value).alias("_v"))
+    hit = _at_ranks(ranked, targets, groups, small_groups).select(*groups, "_name", "_frac", "_end", F.col(value).alias("_v"))
     per_prob = hit.groupBy(*groups, "_name").agg(
         F.max(F.when(F.col("_end") == "lo", F.col("_v"))).alias("_lo"),
         F.max(F.when(F.col("_end") == "hi", F.col("_v"))).alias("_hi"),
@@ -128,6 +124,55 @@ def exact_quantiles(
     )
 
 
+def nearest_rank_quantiles(
+    df: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    probs: dict[str, float],
+    small_groups: bool = True,
+    weight: str | None = None,
+) -> DataFrame:
+    """Per group, for each p the smallest non-null ``value`` with at least ceil(p * n)
+    of the group's n rows at or below it (rank 1 for p = 0), in ``value``'s own type.
+
+    The result is always a value of the group, and at least (1 - p) * n rows are at
+    or above it. ``weight`` names a column giving how many rows each input row stands
+    for, so collapsed duplicates count in full without being expanded.
+    """
+    ranked = value_ranks(df, groups, value, weight=weight)
+    tg = [f"_t_{g}" for g in groups]
+    ranks = F.array(
+        *[
+            F.struct(
+                F.lit(name).alias("_name"),
+                F.greatest(F.lit(1), F.ceil(F.col("_n").cast("decimal(20,0)") * F.lit(Decimal(repr(p))))).cast("long").alias("_k"),
+            )
+            for name, p in probs.items()
+        ]
+    )
+    targets = _group_sizes(ranked, groups).select(*tg, F.explode(ranks).alias("_t")).select(*tg, "_t._name", "_t._k")
+    hit = _at_ranks(ranked, targets, groups, small_groups)
+    return hit.groupBy(*groups).agg(*[F.max(F.when(F.col("_name") == name, F.col(value))).alias(name) for name in probs])
+
+
+def _group_sizes(ranked: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """One row per group: its key under a ``_t_`` prefix and its non-null row count ``_n``."""
+    return ranked.select(*[F.col(g).alias(f"_t_{g}") for g in groups], F.col("group_rows").alias("_n")).distinct()
+
+
+def _at_ranks(ranked: DataFrame, targets: DataFrame, groups: Sequence[str], small_groups: bool) -> DataFrame:
+    """Rows of ``ranked`` holding the ``_k``-th row (1-based) of their group, one per target.
+
+    ``small_groups`` states that the number of groups is bounded (for example by a
+    checked lookup), so the targets are broadcast to the range join.
+    """
+    if small_groups:
+        targets = F.broadcast(targets)
+    on = [F.col(g).eqNullSafe(F.col(f"_t_{g}")) for g in groups]
+    on += [F.col("_k") > F.col("below"), F.col("_k") <= F.col("below") + F.col("rows")]
+    return ranked.join(targets, on)
+
+
 def top_k_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column], k: int, rank_col: str) -> DataFrame:
     """The first ``k`` rows of each group under ``order``, numbered 1..k in ``rank_col``.
 

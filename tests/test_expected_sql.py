@@ -4,7 +4,7 @@ import pytest
 
 from churnscope import runs
 from churnscope.operators import audits_sql
-from churnscope.plans import analyses_sql, jobs, jobs_sql, profiles_sql
+from churnscope.plans import analyses_sql, estimates_sql, jobs, jobs_sql, profiles_sql
 from churnscope.streaming import jobs_sql as stream_sql
 from tests.conftest import data
 from tests.oracle import assert_same
@@ -30,6 +30,9 @@ PAIRS = {
         "audit_exited_active", "audit_nulls_churn", "audit_nulls_customerinfo", "audit_surname_chars",
         "audit_join_dates", "audit_repeated_churn_rows", "audit_duplicate_keys", "audit_orphan_customers",
         "audit_lookup_coverage"]},
+    "approx_balance_quantiles_by_region": (
+        runs.approx_balance_quantiles_by_region, estimates_sql.APPROX_BALANCE_QUANTILES_BY_REGION_SQL
+    ),
     "customer_360": (runs.customer_360_view, profiles_sql.CUSTOMER_360_SQL),
     "clean_customerinfo": (jobs.clean_customerinfo_job, jobs_sql.CLEAN_CUSTOMERINFO_SQL),
     "clean_churn": (jobs.clean_churn_job, jobs_sql.CLEAN_CHURN_SQL),

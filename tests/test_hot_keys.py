@@ -15,7 +15,7 @@ import pytest
 
 from churnscope import runs
 from churnscope.operators import audits_sql
-from churnscope.plans import analyses_sql, profiles_sql
+from churnscope.plans import analyses_sql, estimates_sql, profiles_sql
 from tests.oracle import assert_same
 
 COPIES = 2000
@@ -71,6 +71,7 @@ CASES = {
     "high_value_churners": profiles_sql.HIGH_VALUE_CHURNERS_SQL,
     "corr_salary_balance_by_region": profiles_sql.CORR_SALARY_BALANCE_BY_REGION_SQL,
     "balance_quartiles_by_region": profiles_sql.BALANCE_QUARTILES_BY_REGION_SQL,
+    "approx_balance_quantiles_by_region": estimates_sql.APPROX_BALANCE_QUANTILES_BY_REGION_SQL,
     "audit_duplicate_keys": audits_sql.AUDIT_DUPLICATE_KEYS_SQL,
     "audit_repeated_churn_rows": audits_sql.AUDIT_REPEATED_CHURN_ROWS_SQL,
 }

@@ -58,14 +58,16 @@ def value_ranks(
     offsets = (
         slice_rows.withColumn("_offset", F.sum("_slice_rows").over(before_slice) - F.col("_slice_rows"))
         .withColumn("group_rows", F.sum("_slice_rows").over(Window.partitionBy(*groups)).cast("long"))
-        .drop("_slice_rows")
+        .select(*[F.col(g).alias(f"_o_{g}") for g in groups], F.col("_slice").alias("_o_slice"), "_offset", "group_rows")
     )
     inside = Window.partitionBy(*groups, "_slice").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.coalesce(F.sum("rows").over(inside), F.lit(0)))
+    # A null group is a group too, so its keys are matched null-safely.
+    on = [F.col(g).eqNullSafe(F.col(f"_o_{g}")) for g in groups] + [F.col("_slice") == F.col("_o_slice")]
     return (
-        local.join(offsets, [*groups, "_slice"])
+        local.join(offsets, on)
         .withColumn("below", (F.col("_offset") + F.col("_local")).cast("long"))
-        .drop("_slice", "_offset", "_local")
+        .drop("_slice", "_offset", "_local", "_o_slice", *[f"_o_{g}" for g in groups])
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from churnscope import runs
 from churnscope.operators.cleaning import clean_churn, clean_customerinfo
-from churnscope.operators.ranking import exact_quantiles, value_ranks
+from churnscope.operators.ranking import exact_quantiles, nearest_rank_quantiles, value_ranks
 from churnscope.plans import analyses, estimates
 from churnscope.sources.tables import load_raw
 from tests.builders import account, cleaned_tables, customer
@@ -89,6 +89,20 @@ def test_exact_quantiles_against_brute_force(spark):
         assert getattr(got["s"], name) == 4.0
 
 
+def test_weighted_nearest_rank_quantiles_against_expanded_rows(spark):
+    # (group, value, weight): ties, a heavy row, a null value, a null group and a one-row group.
+    rows = [("a", 5, 1), ("a", 1, 3), ("a", 3, 1), ("a", None, 4), ("a", 9, 2), ("a", 3, 6),
+            ("b", 7, 1000), ("b", 2, 1), ("b", 8, 1), (None, 4, 2), (None, 6, 1), ("c", 11, 1)]
+    df = spark.createDataFrame(rows, "g string, v int, w long")
+    probs = {"p0": 0.0, "p10": 0.1, "p25": 0.25, "p50": 0.5, "p90": 0.9, "p100": 1.0}
+    got = {r.g: r for r in nearest_rank_quantiles(df, ["g"], "v", probs, weight="w").collect()}
+    assert set(got) == {"a", "b", "c", None}
+    for g in got:
+        vs = sorted(v for gg, v, w in rows if gg == g and v is not None for _ in range(w))
+        for name, p in probs.items():
+            assert getattr(got[g], name) == vs[max(1, math.ceil(p * len(vs))) - 1], (g, name)
+
+
 def test_correlation_laws(spark):
     pairs = [(1, 2), (2, 1), (3, 7), (5, 4), (8, 8)]
     base = cleaned_tables(spark, [customer(i, salary=s) for i, (s, _) in enumerate(pairs)], [account(i, balance=b) for i, (_, b) in enumerate(pairs)])

@@ -67,11 +67,12 @@ def test_year_month_totals_equal_direct_window_form(spark):
 
 
 def test_value_ranks_against_brute_force(spark):
-    values = [5, 1, 1, 3, None, 3, 3, 9, 2, 2, 7, 7, 7, 7, 0]
-    groups = ["a", "a", "b", "a", "a", "b", "b", "b", "a", "a", "b", "a", "a", "b", "b"]
+    values = [5, 1, 1, 3, None, 3, 3, 9, 2, 2, 7, 7, 7, 7, 0, 4, 4, 1]
+    groups = ["a", "a", "b", "a", "a", "b", "b", "b", "a", "a", "b", "a", "a", "b", "b", None, None, None]
     df = spark.createDataFrame(list(zip(groups, values)), "g string, v int")
     got = {(r.g, r.v): (r.rows, r.below) for r in value_ranks(df, ["g"], "v", partitions=3).collect()}
-    for g in "ab":
+    assert len(got) == len({(g, v) for g, v in zip(groups, values) if v is not None})
+    for g in ["a", "b", None]:
         vs = [v for gg, v in zip(groups, values) if gg == g and v is not None]
         for v in set(vs):
             assert got[(g, v)] == (vs.count(v), sum(1 for x in vs if x < v))

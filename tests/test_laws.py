@@ -80,8 +80,9 @@ def test_value_ranks_against_brute_force(spark):
 
 def test_exact_quantiles_against_brute_force(spark):
     values = [0.0, 0.0, 10.5, 3.25, 8.0, 8.0, 100.0, 42.5, 7.75]
-    df = spark.createDataFrame([("r", v) for v in values] + [("s", 4.0)], "g string, v double")
+    df = spark.createDataFrame([("r", v) for v in values] + [("s", 4.0), (None, 2.0), (None, 6.0)], "g string, v double")
     got = {r.g: r for r in exact_quantiles(df, ["g"], "v", {"p25": 0.25, "median": 0.5, "p75": 0.75}).collect()}
+    assert (got[None].p25, got[None].median, got[None].p75) == (3.0, 4.0, 5.0)
     vs = sorted(values)
     for name, p in [("p25", 0.25), ("median", 0.5), ("p75", 0.75)]:
         pos = (len(vs) - 1) * p

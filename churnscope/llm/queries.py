@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.llm import line_dedup, rule_forest, sharding
+from churnscope.llm import language_filters, license_scan, line_dedup, rule_forest, sharding, vector_search
 from churnscope.llm.scratch import shared_folder
 
 
@@ -49,3 +49,24 @@ def documents_by_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the statistics of its text and whether the quality rules keep it."""
     judged = rule_forest.judge_by_rules(table(spark, folder, "documents"), table(spark, folder, "labels"))
     return judged.select("doc_id", *rule_forest.COUNTS[:5], "base_failed", "kept", "score")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the labelled three quarters of them; the rest are held out."""
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    filters = language_filters.fit_filters(docs.where(~F.coalesce(held_out, F.lit(False))))
+    return language_filters.predict_language(docs, filters, "doc_id", "text", held_out.alias("held_out")).select(
+        "doc_id", "held_out", "lang_pred", "score"
+    )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the largest inner product."""
+    vectors = table(spark, folder, "embeddings")
+    return vector_search.top_matches(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence names and notices in every document."""
+    return license_scan.scan_licenses(table(spark, folder, "documents"))

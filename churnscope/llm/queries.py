@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.llm import language_filters, license_scan, line_dedup, rule_forest, sharding, vector_search
+from churnscope.llm import language_filters, language_model, license_scan, line_dedup, ngram_join, packing, pieces, rule_forest, sharding, vector_search
 from churnscope.llm.scratch import shared_folder
 
 
@@ -70,3 +71,41 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licence names and notices in every document."""
     return license_scan.scan_licenses(table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """All documents, tokenised and packed into sequences of at most 2048 tokens, piece by piece.
+
+    tokenizer_file: by default word_bpe_49k.json in the folder that TOKENIZER_DIR names.
+    """
+    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(table(spark, folder, "documents"), path).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its class of near copies and its number of links: five-word n-grams, Jaccard from 0.8."""
+    return ngram_join.similar_documents(table(spark, folder, "documents"))
+
+
+def documents_by_language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's perplexity under a model of the trusted ones, and whether that is usual for its language."""
+    return language_model.judge_by_model(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def document_segmentations(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """The two best segmentations of every document into pieces, with checksums of the ids and of the text decoded from them.
+
+    model_file: by default piece_bpe_32k.model in the folder that TOKENIZER_DIR names.
+    """
+    path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = pieces.encode_texts(table(spark, folder, "documents"), path)
+    return pieces.decode_texts(encoded, path).select(
+        "doc_id",
+        "rank",
+        "score",
+        (F.octet_length("ids") / 4).cast("long").alias("n_pieces"),
+        F.crc32("ids").alias("ids_crc32"),
+        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+    )

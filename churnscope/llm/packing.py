@@ -52,7 +52,7 @@ class WordTokenizer:
             self.known.clear()
         if len(self.parts) > 2 * MOST_WORDS:
             self.parts.clear()
-        self._learn({w for words in split if words for w in words} - self.known.keys())
+        self._learn({w for words in split if words for w in words if w not in self.known})
         known = self.known.__getitem__
         return [self._whole(t) if words is None else b"".join(map(known, words)) for t, words in zip(texts, split)]
 
@@ -65,7 +65,8 @@ class WordTokenizer:
     def _learn(self, words: set[str]) -> None:
         heads = set(map(self._head, words))
         tails = {w[len(h) :] for w in words if len(h := self._head(w)) < len(w)}
-        new = list(({h.lower() if h.isalpha() else h for h in heads} | tails) - self.parts.keys())
+        small = {h.lower() if h.isalpha() else h for h in heads}
+        new = [w for w in small | tails if w not in self.parts]
         for low in range(0, len(new), 5000):
             part = new[low : low + 5000]
             found = self.tokenizer.encode(" ".join(part), add_special_tokens=False)

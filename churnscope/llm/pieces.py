@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnscope.llm.words import mixed
+
 BLANK = "▁"
 #: Blanks begin a word and lines are apart, so no piece reaches over the end of such a unit.
 UNIT = re.compile(f"{BLANK}?[^{BLANK}\n]+|{BLANK}|\n")
@@ -25,6 +27,13 @@ MOST_UNITS = 500_000
 BYTE_SCORE = -14.0
 
 
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+
+
+def units_of(text: str) -> list[str]:
+    return UNIT.findall(BLANK + text.replace(" ", BLANK)) if text else []
+
+
 class PieceModel:
     """Pieces with log-probability scores, and segmentations by them.
 
@@ -52,6 +61,19 @@ class PieceModel:
                 if BLANK not in piece[1:] and "\n" not in piece:
                     self.scores[piece] = (-math.log(2 - scores[i]) - 1 if ranked else scores[i], i)
         self.longest = max(map(len, self.scores))
+        hashes = np.zeros(len(self.scores), np.uint64)
+        for at, piece in enumerate(self.scores):
+            value = 0
+            for c in piece:
+                value = (value * int(_STEP) + ord(c)) % 2**64
+            hashes[at] = value
+        hashes, own = mixed(hashes), list(self.scores.values())
+        order = np.argsort(hashes)
+        self.hashes, self.hash_scores, self.hash_ids = hashes[order], np.array([x[0] for x in own])[order], np.array([x[1] for x in own])[order]
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop the remembered units."""
         self.at: dict[str, int] = {}
         self.best_ids: list[bytes] = []
         self.best_scores: list[float] = []
@@ -87,31 +109,86 @@ class PieceModel:
                 heapq.heappush(heap, (-(behind + score + best[start]), count, start, behind + score, (ids, path)))
         return out
 
-    def _learn(self, units: set[str]) -> None:
+    def _keep(self, unit: str, ids: bytes, score: float, gap: float) -> None:
+        self.at[unit] = len(self.gaps)
+        self.best_ids.append(ids)
+        self.best_scores.append(score)
+        self.gaps.append(gap)
+
+    def learn(self, units: set[str]) -> None:
+        """Remember each new unit's best segmentation and what the second best loses against it."""
+        by_size: dict[int, list[str]] = {}
         for unit in units:
-            found = self.segment(unit, 2)
-            self.at[unit] = len(self.gaps)
-            self.best_ids.append(np.array(found[0][1], "<u4").tobytes())
-            self.best_scores.append(found[0][0])
-            self.gaps.append(found[0][0] - found[1][0] if len(found) > 1 else math.inf)
+            if unit not in self.at:
+                by_size.setdefault(len(unit), []).append(unit)
+        for size, own in sorted(by_size.items()):
+            for low in range(0, len(own), 4096):
+                self._learn_equal(own[low : low + 4096], size)
+
+    def _learn_equal(self, units: list[str], size: int) -> None:
+        """learn() for units of one length: the lattices of all of them at once, as arrays.
+
+        With the best score from both ends of a lattice, every edge tells the best path through it;
+        the second best path is the best one through an edge that the best path does not use.
+        """
+        codes = np.frombuffer("".join(units).encode("utf-32-le"), np.uint32).reshape(-1, size).astype(np.uint64)
+        spans, hashes = [], np.zeros((len(units), size), np.uint64)
+        for n in range(1, min(size, self.longest) + 1):
+            hashes = hashes[:, : size - n + 1] * _STEP + codes[:, n - 1 :]
+            spread = mixed(hashes)
+            at = np.minimum(np.searchsorted(self.hashes, spread), len(self.hashes) - 1)
+            spans.append((np.where(self.hashes[at] == spread, self.hash_scores[at], -np.inf), at))
+        best, step = np.full((len(units), size + 1), -np.inf), np.zeros((len(units), size + 1), np.int64)
+        rest = best.copy()
+        best[:, 0] = rest[:, size] = 0
+        for end in range(1, size + 1):
+            for n in range(1, min(end, len(spans)) + 1):
+                found = best[:, end - n] + spans[n - 1][0][:, end - n]
+                step[:, end] = np.where(found > best[:, end], n, step[:, end])
+                best[:, end] = np.maximum(found, best[:, end])
+        for start in range(size - 1, -1, -1):
+            for n in range(1, min(size - start, len(spans)) + 1):
+                np.maximum(rest[:, start], rest[:, start + n] + spans[n - 1][0][:, start], out=rest[:, start])
+        chosen, place, rows = np.full((len(units), size), -1, np.int64), np.full(len(units), size), np.arange(len(units))
+        used = np.zeros((len(units), size), np.int64)
+        open_rows = rows[np.isfinite(best[:, size])]
+        while len(open_rows):
+            n = step[open_rows, place[open_rows]]
+            place[open_rows] -= n
+            used[open_rows, place[open_rows]] = n
+            open_rows = open_rows[place[open_rows] > 0]
+        second = np.full(len(units), -np.inf)
+        with np.errstate(invalid="ignore"):
+            for n, (scores, at) in enumerate(spans, 1):
+                here = used[:, : size - n + 1] == n
+                chosen[:, : size - n + 1][here] = self.hash_ids[at[here]]
+                through = np.where(here, -np.inf, best[:, : size - n + 1] + scores + rest[:, n:])
+                np.fmax(second, np.fmax.reduce(through, 1), out=second)
+        ends = np.cumsum((chosen >= 0).sum(1)).tolist()
+        raw = chosen[chosen >= 0].astype("<u4").tobytes()
+        for unit, a, b, score, other in zip(units, [0, *ends], ends, best[:, size].tolist(), second.tolist()):
+            if score > -math.inf:
+                self._keep(unit, raw[4 * a : 4 * b], score, max(score - other, 0.0))
+            else:  # it has a character that is no piece
+                found = self.segment(unit, 2)
+                gap = found[0][0] - found[1][0] if len(found) > 1 else math.inf
+                self._keep(unit, np.array(found[0][1], "<u4").tobytes(), found[0][0], gap)
 
     def encode(self, text: str, n: int) -> list[tuple[float, bytes]]:
         """The n best segmentations of a whole text: score and ids as little-endian unsigned 32-bit integers.
 
         They differ from the best in the units that lose least by it, of which n - 1 can matter.
         """
-        units = UNIT.findall(BLANK + text.replace(" ", BLANK)) if text else []
-        if len(self.at) > MOST_UNITS:
-            self.at, self.best_ids, self.best_scores, self.gaps = {}, [], [], []
-        self._learn(set(units) - self.at.keys())
+        units = units_of(text)
+        self.learn(set(units))
         at = [self.at[u] for u in units]
         parts = [self.best_ids[i] for i in at]
-        total = math.fsum(self.best_scores[i] for i in at)
+        total = sum(map(self.best_scores.__getitem__, at))
         out = [(total, b"".join(parts))]
         if n == 1:
             return out
-        weak = heapq.nsmallest(n - 1, ((self.gaps[i], k) for k, i in enumerate(at) if self.gaps[i] < math.inf))
-        ways = [(k, self.segment(units[k], n)) for _, k in weak]
+        gaps = np.fromiter(map(self.gaps.__getitem__, at), float, len(at))
+        ways = [(int(k), self.segment(units[k], n)) for k in np.argsort(gaps, kind="stable")[: n - 1] if gaps[k] < math.inf]
         loss = lambda choice: sum(w[0][0] - w[c][0] for c, (_, w) in zip(choice, ways))
         heap, seen = [(0.0, (0,) * len(ways))], set()
         while heap and len(out) < n + 1:
@@ -155,9 +232,13 @@ def encode_texts(docs: DataFrame, model_file: str, n: int = 2, id_column: str =
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = model_at(model_file)
         for batch in batches:
-            for low in range(0, batch.num_rows, 128):
-                part = batch.slice(low, 128)
-                found = [model.encode(t or "", n) for t in part.column(1).to_pylist()]
+            for low in range(0, batch.num_rows, 256):
+                part = batch.slice(low, 256)
+                texts = [t or "" for t in part.column(1).to_pylist()]
+                if len(model.at) > MOST_UNITS:
+                    model.forget()
+                model.learn({u for t in texts for u in units_of(t)})
+                found = [model.encode(t, n) for t in texts]
                 owner = pa.array(np.repeat(np.arange(len(found)), list(map(len, found))))
                 ranks = [r + 1 for x in found for r in range(len(x))]
                 columns = [part.column(0).take(owner), pa.array(ranks, pa.int32()), *(pa.array([y[k] for x in found for y in x]) for k in (0, 1))]

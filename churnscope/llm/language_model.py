@@ -20,7 +20,11 @@ from churnscope.llm.characters import GramCounter, counted, packed_grams, string
 from churnscope.llm.scratch import saved
 
 ORDER, BITS = 4, 15
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 32_000_000
+#: Blocks are written twice, so they are packed tightly.
+PACKED = ("zstd", 9)
+#: Up to so many trusted ids are sent to all machines; more are joined by a shuffle, with their texts.
+MOST_IDS = 2_000_000
 #: Of the trusted documents of a language, the share whose perplexity is acceptable.
 TRUSTED_SHARE = 0.998
 #: Documents are judged as if they had so many more characters of their language's usual surprise.
@@ -103,7 +107,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def packed() -> pa.RecordBatch:
         sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, kept[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        with pa.ipc.new_stream(sink, kept[0].schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec(PACKED[0], compression_level=PACKED[1]))) as out:
             for b in kept:
                 out.write_batch(b)
         return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["block", "docs"])
@@ -141,7 +145,7 @@ def surprise(docs: DataFrame, model: KneserNey) -> DataFrame:
     surprise over all its characters."""
     kept = docs.schema[1:]
     blocks = saved(docs.mapInArrow(_blocks, "block long, docs binary"))
-    asked = saved(blocks.mapInArrow(_block_grams, "block long, gram long"))
+    asked = blocks.mapInArrow(_block_grams, "block long, gram long")
     answers = asked.join(model.probabilities(asked.select("gram").distinct()), "gram").select("block", "gram", (-F.log2("p")).alias("bits"))
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -188,7 +192,8 @@ def judge_by_model(
     """
     good = labels.where("quality = 1").select(F.col("doc_id").alias("id")).distinct().withColumn("trusted", F.lit(True))
     own = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(lang_column).cast("string").alias("lang"))
-    model = KneserNey(gram_counts(own.where("text is not null").join(good, "id", "left_semi")))
+    few = good.limit(MOST_IDS + 1).count() <= MOST_IDS
+    model = KneserNey(gram_counts(own.where("text is not null").join(F.broadcast(good) if few else good, "id", "left_semi")))
     scored = saved(surprise(own.select("text", "id", "lang"), model)).join(good, "id", "left")
     trusted = scored.where("trusted and n_chars > 0")
     steady = (F.col("bits") + STEADY_CHARS * F.col("usual")) / (F.col("n_chars") + STEADY_CHARS)

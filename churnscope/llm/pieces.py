@@ -22,7 +22,7 @@ from churnscope.llm.words import mixed
 BLANK = "▁"
 #: Blanks begin a word and lines are apart, so no piece reaches over the end of such a unit.
 UNIT = re.compile(f"{BLANK}?[^{BLANK}\n]+|{BLANK}|\n")
-MOST_UNITS = 500_000
+MOST_UNITS = 250_000
 #: Score of a byte piece, which stands for part of a character that is no piece.
 BYTE_SCORE = -14.0
 

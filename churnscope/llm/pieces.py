@@ -241,7 +241,7 @@ def encode_texts(docs: DataFrame, model_file: str, n: int = 2, id_column: str =
                 found = [model.encode(t, n) for t in texts]
                 owner = pa.array(np.repeat(np.arange(len(found)), list(map(len, found))))
                 ranks = [r + 1 for x in found for r in range(len(x))]
-                columns = [part.column(0).take(owner), pa.array(ranks, pa.int32()), *(pa.array([y[k] for x in found for y in x]) for k in (0, 1))]
+                columns = [part.column(0).take(owner), pa.array(ranks, pa.int32()), *(pa.array([y[k] for x in found for y in x], kind) for k, kind in enumerate((pa.float64(), pa.binary())))]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "rank", "score", "ids"])
 
     kind = frame.schema["id"].dataType.simpleString()

@@ -32,18 +32,35 @@ def times(count: Column, value: Column) -> Column:
     return count.cast("decimal(20,0)") * value
 
 
+def near_mean(total: Column, n: Column) -> Column:
+    """The mean of n values, to a cent or so: a point to measure them from."""
+    return (total.cast("double") / n.cast("double")).cast("decimal(18,2)")
+
+
+def moved_sum(total: Column, n: Column, near: Column) -> Column:
+    """Sum of (x - near), from the exact sum of x."""
+    return (total - times(n, near)).cast("double")
+
+
+def moved_products(products: Column, sx: Column, sy: Column, n: Column, near_x: Column, near_y: Column) -> Column:
+    """Sum of (x - near_x) * (y - near_y), from exact sums."""
+    return (products - near_x * sy - near_y * sx + times(n, near_x * near_y)).cast("double")
+
+
 def pearson_from_sums(n, sx, sy, sxy, sxx, syy, constant_x, constant_y) -> Column:
     """Pearson correlation from exact pair sums; null for fewer than two pairs or a constant variable.
 
-    The sums are exact decimals, so the only rounding is in the final double
-    arithmetic, whose cancellation error stays far below the fourth decimal.
+    The sums are exact decimals. They are moved to values near the means while still
+    exact, so that nearly constant values lose no digits in the double arithmetic.
     """
-    nd, sxd, syd = n.cast("double"), sx.cast("double"), sy.cast("double")
-    num = nd * sxy.cast("double") - sxd * syd
-    var_x = nd * sxx.cast("double") - sxd * sxd
-    var_y = nd * syy.cast("double") - syd * syd
+    near_x, near_y = near_mean(sx, n), near_mean(sy, n)
+    nd, sxd, syd = n.cast("double"), moved_sum(sx, n, near_x), moved_sum(sy, n, near_y)
+    num = nd * moved_products(sxy, sx, sy, n, near_x, near_y) - sxd * syd
+    var_x = nd * moved_products(sxx, sx, sx, n, near_x, near_x) - sxd * sxd
+    var_y = nd * moved_products(syy, sy, sy, n, near_y, near_y) - syd * syd
     degenerate = (n < 2) | constant_x | constant_y
-    return F.when(~degenerate & (var_x * var_y > 0), F.try_divide(num, F.sqrt(var_x * var_y)))
+    r = F.try_divide(num, F.sqrt(var_x) * F.sqrt(var_y))
+    return F.when(~degenerate & (var_x > 0) & (var_y > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def pair_moments(ci: DataFrame, x: str, ch: DataFrame, y: str, keys: list[str]) -> DataFrame:

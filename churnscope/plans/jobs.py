@@ -19,13 +19,21 @@ from churnscope.operators import audits
 from churnscope.operators.cleaning import clean, clean_activecustomer, clean_churn, clean_customerinfo, rename_column
 from churnscope.plans import analyses, profiles
 from churnscope.schemas import CHURN, CLEAN_SCHEMAS, RAW_CUSTOMERINFO, RAW_SCHEMAS
-from churnscope.sources.storage import exists, output_root, publish_once, write_parquet_once
+from churnscope.sources.storage import exists, files_key, output_root, publish_once, write_parquet_once
 from churnscope.sources.tables import Tables, describe, load_cleaned, load_raw, read_declared, table_path
 
 
-def run_folder(spark: SparkSession, job: str, source: str) -> str:
-    """A stable output folder for ``job`` run on ``source``, below the session's output root."""
-    key = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
+def run_folder(spark: SparkSession, job: str, source: str, follows_files: bool = True) -> str:
+    """A stable output folder for ``job`` run on ``source``, below the session's output root.
+
+    With ``follows_files`` each state of the source's raw tables has a folder of its own,
+    so that new data gives new results. Without, as for streams, the folder stays.
+    """
+    name = source.rstrip("/")
+    if follows_files:
+        tables = [p for p in (table_path(source, t) for t in RAW_SCHEMAS) if exists(spark, p)]
+        name += files_key(spark, tables) if tables else ""
+    key = hashlib.sha1(name.encode()).hexdigest()[:16]
     return f"{output_root(spark).rstrip('/')}/churnscope/{job}/{key}"
 
 

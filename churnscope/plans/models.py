@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.functions.numeric import percent
-from churnscope.sources.storage import exists
+from churnscope.sources.storage import exists, publish_once
 from churnscope.sources.tables import Tables
 
 # Attributes a model may learn from. exited is the label, and is_active_member is
@@ -131,12 +131,13 @@ def churn_propensity(t: Tables, model_path: str) -> PropensityResult:
             "label", (F.col("exited") == 1).cast("double")
         )
         with cached_for_fit(train) as cached:
-            model = _propensity_pipeline().fit(cached)
-        model.write().save(model_path)
+            fitted = _propensity_pipeline().fit(cached)
+        publish_once(spark, model_path, lambda folder: fitted.write().save(folder))
+        model = PipelineModel.load(model_path)
     scored = model.transform(rows).withColumn("_p", vector_to_array("probability")[1])
     scores = scored.groupBy("customer_id").agg(
         F.max("_p").alias("churn_probability"),
-        F.max("_train").alias("in_training"),
+        F.max(F.col("_train") & F.col("exited").isNotNull()).alias("in_training"),
         F.max("exited").cast("int").alias("exited"),
     )
     held_out = scores.where(~F.col("in_training") & F.col("exited").isNotNull()).select(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from churnscope.functions.bands import AGE_BRACKETS, BALANCE_RANGES_CORRECTED, CREDIT_BANDS
 from churnscope.functions.numeric import exact_double, percent, round_ratio
 from churnscope.operators.lookups import decode
-from churnscope.operators.pairs import collapse, pair_correlation, pair_moments, times
+from churnscope.operators.pairs import collapse, moved_products, moved_sum, near_mean, pair_correlation, pair_moments, times
 from churnscope.operators.rates import customer_exit_rates, joined_exit_rates
 from churnscope.operators.ranking import exact_quantiles, top_k_per_group, value_ranks
 from churnscope.sources.tables import Tables
@@ -233,12 +233,10 @@ def _region_stats(rows: DataFrame) -> DataFrame:
     stats = rows.where(b.isNotNull()).groupBy("geography_location").agg(
         F.sum(w).alias("_n"), F.sum(times(w, b)).alias("_sum"), F.sum(times(w, b * b)).alias("_sq")
     )
-    n, total, squares = F.col("_n").cast("double"), F.col("_sum").cast("double"), F.col("_sq").cast("double")
-    mean = total / n
-    variance = F.greatest(squares / n - mean * mean, F.lit(0.0))
-    stats = stats.withColumn("_mean", mean).withColumn("_sd", F.sqrt(variance))
-    # One row per region of a size-checked lookup.
-    return F.broadcast(stats)
+    n, total, near = F.col("_n"), F.col("_sum"), near_mean(F.col("_sum"), F.col("_n"))
+    beyond = moved_sum(total, n, near) / n.cast("double")
+    variance = moved_products(F.col("_sq"), total, total, n, near, near) / n.cast("double") - beyond * beyond
+    return stats.withColumn("_mean", near.cast("double") + beyond).withColumn("_sd", F.sqrt(F.greatest(variance, F.lit(0.0))))
 
 
 def balance_outliers_by_region(t: Tables, threshold: float = 3.0) -> DataFrame:

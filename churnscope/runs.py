@@ -302,7 +302,7 @@ def kmeans_customer_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stream_folders(spark: SparkSession, job: str, folder: str) -> tuple[str, str]:
-    out = jobs.run_folder(spark, job, folder)
+    out = jobs.run_folder(spark, job, folder, follows_files=False)
     return f"{out}/sink", f"{out}/checkpoint"
 
 

@@ -16,7 +16,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -44,7 +46,17 @@ def _rename(spark: SparkSession, src: str, dst: str) -> bool:
     parent = d.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
-    return bool(fs.rename(s, d))
+    # FileSystem.rename would move the source into an existing folder; this one fails instead.
+    jvm = spark.sparkContext._jvm
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        files.rename(s, d, options)
+    except Py4JJavaError:
+        if fs.exists(d):
+            return False
+        raise
+    return True
 
 
 def _remove_own(spark: SparkSession, path: str) -> None:
@@ -71,13 +83,25 @@ def shared_dir(spark: SparkSession) -> str:
 def output_root(spark: SparkSession) -> str:
     """Where jobs publish tables when the caller names no folder.
 
-    The shared checkpoint folder when one is set, otherwise the session's warehouse
-    folder, which is where Spark itself keeps managed tables.
+    The folder that `spark.checkpoint.dir` names or, without it, the one that was set on
+    the context: not the folder that Spark makes in it for each session, so that a later
+    session finds what is there. Otherwise the session's warehouse folder, which is where
+    Spark itself keeps managed tables.
     """
-    try:
-        return shared_dir(spark)
-    except RuntimeError:
-        return spark.conf.get("spark.sql.warehouse.dir")
+    on_context = spark.sparkContext.getCheckpointDir()
+    return (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or (on_context and on_context.rstrip("/").rpartition("/")[0])
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
+
+
+def files_key(spark: SparkSession, paths: list[str]) -> str:
+    """A key for the files below `paths` that changes with their names, sizes and times."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    one = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    n, total = files.agg(F.count("*"), F.sum(one)).first()
+    return f"{n}-{total}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -112,7 +136,7 @@ def publish_once(spark: SparkSession, target: str, write: Callable[[str], None])
         if exists(spark, attempt):
             _remove_own(spark, attempt)
         raise
-    if _rename(spark, attempt, target) and exists(spark, target):
+    if _rename(spark, attempt, target):
         return True
     _remove_own(spark, attempt)
     return False

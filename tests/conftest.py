@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
+os.environ["PYTHONPATH"] = os.pathsep.join([sys.path[0], os.environ.get("PYTHONPATH", "")]).rstrip(os.pathsep)
+
 # Folder holding the sf0.001, sf0.01 and sf0.1 data folders (and odd/ beside them).
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 

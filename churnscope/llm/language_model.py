@@ -21,8 +21,8 @@ from churnscope.llm.scratch import saved
 
 ORDER, BITS = 4, 15
 BLOCK_CHARS = 32_000_000
-#: Blocks are written twice, so they are packed tightly.
-PACKED = ("zstd", 9)
+#: How blocks are compressed on their way through the shuffle.
+PACKED = ("zstd", 6)
 #: Up to so many trusted ids are sent to all machines; more are joined by a shuffle, with their texts.
 MOST_IDS = 2_000_000
 #: Of the trusted documents of a language, the share whose perplexity is acceptable.
@@ -101,51 +101,50 @@ class KneserNey:
         )
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pack rows, compressed, into blocks of about BLOCK_CHARS characters."""
+def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[pa.RecordBatch]]]:
+    """The rows of a partition in numbered blocks of about BLOCK_CHARS characters."""
     number, kept, size = TaskContext.get().partitionId() << 32, [], 0
-
-    def packed() -> pa.RecordBatch:
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, kept[0].schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec(PACKED[0], compression_level=PACKED[1]))) as out:
-            for b in kept:
-                out.write_batch(b)
-        return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["block", "docs"])
-
     for batch in batches:
         for low in range(0, batch.num_rows, 512):
-            part = batch.slice(low, 512)
-            kept.append(part)
-            size += part.column(0).nbytes
+            kept.append(batch.slice(low, 512))
+            size += kept[-1].column(0).nbytes
             if size >= BLOCK_CHARS:
-                yield packed()
+                yield number, kept
                 number, kept, size = number + 1, [], 0
     if kept:
-        yield packed()
+        yield number, kept
 
 
-def _texts(docs: bytes) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    for batch in pa.ipc.open_stream(docs):
-        for low, texts in string_slices(batch.column(0)):
-            yield batch.slice(low, len(texts)), texts
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for number, rows in _in_blocks(batches):
+        sink = pa.BufferOutputStream()
+        options = pa.ipc.IpcWriteOptions(compression=pa.Codec(PACKED[0], compression_level=PACKED[1]))
+        with pa.ipc.new_stream(sink, rows[0].schema, options=options) as out:
+            for b in rows:
+                out.write_batch(b)
+        yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["block", "docs"])
 
 
 def _block_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block, docs in zip(batch.column(0).to_pylist(), batch.column(1)):
-            counter = GramCounter(1 << 62)
-            for _, texts in _texts(docs.as_py()):
+    for number, rows in _in_blocks(batches):
+        counter = GramCounter()
+        for batch in rows:
+            for _, texts in string_slices(batch.column(0)):
                 counter.add(packed_grams(texts, ORDER, BITS)[0])
-            for grams, _ in counter.take():
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(grams), block)), pa.array(grams.view(np.int64))], ["block", "gram"])
+        for grams, _ in counter.take():
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(grams), number)), pa.array(grams.view(np.int64))], ["block", "gram"])
 
 
 def surprise(docs: DataFrame, model: KneserNey) -> DataFrame:
     """Each row of `docs`, whose first column is `text`, without it but with n_chars and bits: the model's
-    surprise over all its characters."""
+    surprise over all its characters.
+
+    `docs` is read twice and must give the same rows in the same order, as files do; a block that
+    has changed in between is an error.
+    """
     kept = docs.schema[1:]
-    blocks = saved(docs.mapInArrow(_blocks, "block long, docs binary"))
-    asked = blocks.mapInArrow(_block_grams, "block long, gram long")
+    blocks = docs.mapInArrow(_packed, "block long, docs binary")
+    asked = docs.mapInArrow(_block_grams, "block long, gram long")
     answers = asked.join(model.probabilities(asked.select("gram").distinct()), "gram").select("block", "gram", (-F.log2("p")).alias("bits"))
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -153,11 +152,13 @@ def surprise(docs: DataFrame, model: KneserNey) -> DataFrame:
         known, bits = np.asarray(right["gram"]).view(np.uint64)[order], np.append(np.asarray(right["bits"])[order], 0)
         found = []
         for packed in left["docs"]:
-            for rows, texts in _texts(packed.as_py()):
-                grams, before = packed_grams(texts, ORDER, BITS)
-                total = np.concatenate([[0.0], np.cumsum(bits[_places(known, grams)])])
-                columns = [*rows.columns[1:], pa.array(np.diff(before)), pa.array(total[before[1:]] - total[before[:-1]])]
-                found.append(pa.RecordBatch.from_arrays(columns, [*(f.name for f in kept), "n_chars", "bits"]))
+            for batch in pa.ipc.open_stream(packed.as_py()):
+                for low, texts in string_slices(batch.column(0)):
+                    grams, before = packed_grams(texts, ORDER, BITS)
+                    total = np.concatenate([[0.0], np.cumsum(bits[_places(known, grams)])])
+                    own = batch.slice(low, len(texts)).columns[1:]
+                    columns = [*own, pa.array(np.diff(before)), pa.array(total[before[1:]] - total[before[:-1]])]
+                    found.append(pa.RecordBatch.from_arrays(columns, [*(f.name for f in kept), "n_chars", "bits"]))
         return pa.Table.from_batches(found)
 
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
@@ -165,12 +166,16 @@ def surprise(docs: DataFrame, model: KneserNey) -> DataFrame:
 
 
 def _places(known: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    """The place in `known` of each n-gram, which is there."""
+    """The place in `known` of each n-gram; an error if one is not there."""
+    if not len(grams):
+        return np.zeros(0, np.int64)
     different, _ = counted(grams)
     table_bits = np.uint64(22)
     slot = lambda x: (x * np.uint64(0x9E3779B97F4A7C15)) >> (np.uint64(64) - table_bits)
     table = np.zeros(1 << int(table_bits), np.int32)
     at = np.searchsorted(known, different)
+    if not len(known) or (known[np.minimum(at, len(known) - 1)] != different).any():
+        raise ValueError("the documents changed between two reads; save them first")
     table[slot(different)] = at
     out = table[slot(grams)]
     missed = np.flatnonzero(known[out] != grams)

@@ -56,6 +56,12 @@ def churn_rate_by_product_count(t: Tables) -> DataFrame:
     return customer_exit_rates(t.churn.select("customer_id", "num_of_products", "exited"), ["num_of_products"])
 
 
+def churn_rate_by_card_and_products(t: Tables) -> DataFrame:
+    """Distinct customers, distinct exited customers and exit rate per card flag and product count."""
+    keys = ["has_cr_card", "num_of_products"]
+    return customer_exit_rates(t.churn.select("customer_id", *keys, "exited"), keys)
+
+
 def churn_rate_by_activity(t: Tables) -> DataFrame:
     """Distinct customers, distinct exited customers and exit rate per (repaired) activity flag."""
     return customer_exit_rates(t.churn.select("customer_id", "is_active_member", "exited"), ["is_active_member"])

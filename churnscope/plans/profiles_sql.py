@@ -38,6 +38,10 @@ CHURN_RATE_BY_TENURE_SQL = _exit_rates_sql([("CAST(tenure AS INTEGER)", "tenure"
 CHURN_RATE_BY_PRODUCT_COUNT_SQL = _exit_rates_sql(
     [("CAST(num_of_products AS INTEGER)", "num_of_products")], "SELECT * FROM ch"
 )
+CHURN_RATE_BY_CARD_AND_PRODUCTS_SQL = _exit_rates_sql(
+    [("CAST(has_cr_card AS INTEGER)", "has_cr_card"), ("CAST(num_of_products AS INTEGER)", "num_of_products")],
+    "SELECT * FROM ch",
+)
 CHURN_RATE_BY_ACTIVITY_SQL = _exit_rates_sql(
     [("CAST(is_active_member AS INTEGER)", "is_active_member")], "SELECT * FROM ch"
 )

@@ -146,6 +146,10 @@ def churn_rate_by_tenure(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.churn_rate_by_tenure(cleaned(spark, folder))
 
 
+def churn_rate_by_card_and_products(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.churn_rate_by_card_and_products(cleaned(spark, folder))
+
+
 def churn_rate_by_product_count(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.churn_rate_by_product_count(cleaned(spark, folder))
 

@@ -21,6 +21,7 @@ PAIRS = {
         "balance_age_segments", "balance_age_segments_corrected"]},
     **{n: (getattr(runs, n), getattr(profiles_sql, f"{n.upper()}_SQL")) for n in [
         "churn_rate_by_region", "churn_rate_by_age_bracket", "churn_rate_by_tenure", "churn_rate_by_product_count",
+        "churn_rate_by_card_and_products",
         "churn_rate_by_activity", "gender_region_churn", "churn_segment_matrix", "join_cohort_churn",
         "credit_score_histogram", "churn_kpi_summary", "monthly_join_running_total", "joins_year_over_year",
         "top_balances_per_region", "balance_outliers_by_region", "high_value_churners",

@@ -181,8 +181,12 @@ class PieceModel:
         """
         units = units_of(text)
         self.learn(set(units))
-        at = [self.at[u] for u in units]
-        parts = [self.best_ids[i] for i in at]
+        return self.encode_units(units, n)
+
+    def encode_units(self, units: list[str], n: int) -> list[tuple[float, bytes]]:
+        """encode() for a text's units, all of them learned."""
+        at = list(map(self.at.__getitem__, units))
+        parts = list(map(self.best_ids.__getitem__, at))
         total = sum(map(self.best_scores.__getitem__, at))
         out = [(total, b"".join(parts))]
         if n == 1:
@@ -234,11 +238,11 @@ def encode_texts(docs: DataFrame, model_file: str, n: int = 2, id_column: str =
         for batch in batches:
             for low in range(0, batch.num_rows, 256):
                 part = batch.slice(low, 256)
-                texts = [t or "" for t in part.column(1).to_pylist()]
+                texts = [units_of(t or "") for t in part.column(1).to_pylist()]
                 if len(model.at) > MOST_UNITS:
                     model.forget()
-                model.learn({u for t in texts for u in units_of(t)})
-                found = [model.encode(t, n) for t in texts]
+                model.learn(set().union(*texts))
+                found = [model.encode_units(units, n) for units in texts]
                 owner = pa.array(np.repeat(np.arange(len(found)), list(map(len, found))))
                 ranks = [r + 1 for x in found for r in range(len(x))]
                 columns = [part.column(0).take(owner), pa.array(ranks, pa.int32()), *(pa.array([y[k] for x in found for y in x], kind) for k, kind in enumerate((pa.float64(), pa.binary())))]

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.functions.text import is_blank, parse_day_month_year
+from churnscope.sources.tables import Tables
 
 
 def violations(df: DataFrame, cond) -> DataFrame:
@@ -101,6 +102,23 @@ def undecodable_codes(source: DataFrame, code: str, lookup: DataFrame, key: str,
     )
 
 
+def all_duplicate_keys(raw: Tables) -> DataFrame:
+    """Customers with two or more different rows in either customer-grain table."""
+    return duplicate_keys(raw.customerinfo, "customerinfo").unionByName(duplicate_keys(raw.churn, "churn"))
+
+
+def lookup_coverage(raw: Tables, cleaned: Tables) -> DataFrame:
+    """Codes of the raw tables that the cleaned lookups cannot decode."""
+    checks = [
+        undecodable_codes(raw.customerinfo, "geography_id", cleaned.geographies, "geography_id", "customerinfo.geography_id"),
+        undecodable_codes(raw.customerinfo, "gender_id", cleaned.gender, "gender_id", "customerinfo.gender_id"),
+        undecodable_codes(raw.churn, "exited", cleaned.exitcustomer, "exit_id", "churn.exited"),
+        undecodable_codes(raw.churn, "has_cr_card", cleaned.creditcard, "credit_id", "churn.has_cr_card"),
+        undecodable_codes(raw.churn, "is_active_member", cleaned.activecustomer, "active_id", "churn.is_active_member"),
+    ]
+    return reduce(DataFrame.unionByName, checks)
+
+
 def findings(df: DataFrame, checks: dict[str, Column], details: dict[str, Column] | None = None) -> DataFrame:
     """Every audit of one table in a single pass: one output row per (row, check it fails).
 

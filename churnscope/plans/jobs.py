@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from churnscope.operators import audits
 from churnscope.operators.cleaning import clean, clean_activecustomer, clean_churn, clean_customerinfo, rename_column
-from churnscope.plans import analyses, profiles
-from churnscope.schemas import CHURN, CLEAN_SCHEMAS, RAW_CUSTOMERINFO, RAW_SCHEMAS
-from churnscope.sources.storage import exists, files_key, output_root, publish_once, write_parquet_once
-from churnscope.sources.tables import Tables, describe, load_cleaned, load_raw, read_declared, table_path
+from churnscope.plans import analyses, movements, profiles
+from churnscope.schemas import CHURN, CLEAN_SCHEMAS, EVENT_SCHEMAS, RAW_CUSTOMERINFO, RAW_SCHEMAS
+from churnscope.sources.storage import VersionedTable, exists, files_key, output_root, publish_once, write_parquet_once
+from churnscope.sources.tables import Tables, describe, load_cleaned, load_events, load_raw, read_declared, table_path
 
 
 def run_folder(spark: SparkSession, job: str, source: str, follows_files: bool = True) -> str:
@@ -31,7 +31,7 @@ def run_folder(spark: SparkSession, job: str, source: str, follows_files: bool =
     """
     name = source.rstrip("/")
     if follows_files:
-        tables = [p for p in (table_path(source, t) for t in RAW_SCHEMAS) if exists(spark, p)]
+        tables = [p for p in (table_path(source, t) for t in [*RAW_SCHEMAS, *EVENT_SCHEMAS]) if exists(spark, p)]
         name += files_key(spark, tables) if tables else ""
     key = hashlib.sha1(name.encode()).hexdigest()[:16]
     return f"{output_root(spark).rstrip('/')}/churnscope/{job}/{key}"
@@ -67,10 +67,34 @@ def write_cleaned_customerinfo(spark: SparkSession, raw_folder: str, out: str) -
 
 
 def write_cleaned_churn(spark: SparkSession, raw_folder: str, out: str) -> DataFrame:
-    """Repair the active flag of churn into a new table at ``out``."""
-    raw = read_declared(spark, table_path(raw_folder, "churn"), CHURN, "churn")
-    write_parquet_once(clean_churn(raw), table_path(out, "churn"))
-    return read_declared(spark, table_path(out, "churn"), CHURN, "churn")
+    """Store the account table at ``out``: version 0 as delivered, version 1 with its active flags repaired.
+
+    A rerun after a stop adds only the versions that are missing.
+    """
+    store = VersionedTable(spark, out)
+    if store.current_version() is None:
+        store.commit(read_declared(spark, table_path(raw_folder, "churn"), CHURN, "churn"))
+    if store.current_version() == 0:
+        store.commit(clean_churn(store.read(0, CHURN)))
+    return store.read(1, CHURN)
+
+
+def refresh_account_table(spark: SparkSession, raw_folder: str, out: str) -> DataFrame:
+    """Store the repaired account table at ``out`` and, as its next version, the one refreshed from the snapshots.
+
+    Each version is published with one rename, so a stop leaves the table unchanged or fully refreshed.
+    """
+    repaired = write_cleaned_churn(spark, raw_folder, out)
+    store = VersionedTable(spark, out)
+    if store.current_version() == 1:
+        store.commit(movements.refresh_accounts(repaired, load_events(spark, raw_folder, "account_snapshots")))
+    return store.read(2, CHURN)
+
+
+def publish_retention_targets(spark: SparkSession, raw_folder: str, out: str) -> DataFrame:
+    """Write the campaign's list of retained customers and return it as read back."""
+    write_parquet_once(movements.retention_target_list(clean(load_raw(spark, raw_folder))), out)
+    return spark.read.parquet(out)
 
 
 def write_cleaned_activecustomer(spark: SparkSession, raw_folder: str, out: str) -> DataFrame:
@@ -83,8 +107,7 @@ def write_cleaned_activecustomer(spark: SparkSession, raw_folder: str, out: str)
 def clean_bank_tables(spark: SparkSession, raw_folder: str, out: str) -> DataFrame:
     """Clean all seven tables into ``out`` as one published set; report rows read and written.
 
-    The set (seven cleaned tables, the date quarantine and one findings table per
-    audited raw table) is written in a hidden attempt folder and published with one
+    The set (seven cleaned tables, the date quarantine and the findings of all audits) is written in a hidden attempt folder and published with one
     rename, so readers see all seven tables or none.
     """
     raw = load_raw(spark, raw_folder)
@@ -92,9 +115,13 @@ def clean_bank_tables(spark: SparkSession, raw_folder: str, out: str) -> DataFra
 
     def write(folder: str) -> None:
         outputs = {table_path(folder, name): df for name, df in cleaned.frames().items()}
-        # All audits of a raw table share one scan and land in one findings table.
+        # The audits of single rows share one scan of their table and land in one findings table.
         outputs[f"{folder}/audits/customerinfo.parquet"] = audits.customerinfo_findings(raw.customerinfo)
         outputs[f"{folder}/audits/churn.parquet"] = audits.churn_findings(raw.churn)
+        outputs[f"{folder}/audits/repeated_churn_rows.parquet"] = audits.repeated_rows(raw.churn)
+        outputs[f"{folder}/audits/duplicate_keys.parquet"] = audits.all_duplicate_keys(raw)
+        outputs[f"{folder}/audits/orphan_customers.parquet"] = audits.orphan_customers(raw.customerinfo, raw.churn)
+        outputs[f"{folder}/audits/lookup_coverage.parquet"] = audits.lookup_coverage(raw, cleaned)
         _write_all(outputs, lambda path: path)
         # The quarantine is read back from the (small) findings table, not from the raw scan.
         found = spark.read.parquet(f"{folder}/audits/customerinfo.parquet")
@@ -165,6 +192,14 @@ def clean_churn_job(spark: SparkSession, folder: str) -> DataFrame:
     return write_cleaned_churn(spark, folder, run_folder(spark, "clean_churn", folder))
 
 
+def refresh_account_table_job(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh_account_table(spark, folder, run_folder(spark, "refresh_account_table", folder))
+
+
+def retention_target_list_job(spark: SparkSession, folder: str) -> DataFrame:
+    return publish_retention_targets(spark, folder, run_folder(spark, "retention_target_list", folder))
+
+
 def clean_activecustomer_job(spark: SparkSession, folder: str) -> DataFrame:
     return write_cleaned_activecustomer(spark, folder, run_folder(spark, "clean_activecustomer", folder))
 

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnscope.operators import audits
 from churnscope.operators.cleaning import clean, clean_customerinfo
-from churnscope.plans import analyses, estimates, jobs, models, profiles
+from churnscope.plans import analyses, estimates, jobs, models, movements, profiles
 from churnscope.schemas import CHURN, CLEAN_CUSTOMERINFO, RAW_CUSTOMERINFO
-from churnscope.sources.tables import Tables, load_raw
+from churnscope.sources.tables import Tables, load_events, load_raw
 from churnscope.streaming import jobs as streams
 
 LOG = logging.getLogger(__name__)
@@ -240,10 +240,7 @@ def audit_repeated_churn_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
-    raw = load_raw(spark, folder)
-    return audits.duplicate_keys(raw.customerinfo, "customerinfo").unionByName(
-        audits.duplicate_keys(raw.churn, "churn")
-    )
+    return audits.all_duplicate_keys(load_raw(spark, folder))
 
 
 def audit_orphan_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,18 +250,23 @@ def audit_orphan_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_lookup_coverage(spark: SparkSession, folder: str) -> DataFrame:
     raw = load_raw(spark, folder)
-    t = clean(raw)
-    checks = [
-        audits.undecodable_codes(raw.customerinfo, "geography_id", t.geographies, "geography_id", "customerinfo.geography_id"),
-        audits.undecodable_codes(raw.customerinfo, "gender_id", t.gender, "gender_id", "customerinfo.gender_id"),
-        audits.undecodable_codes(raw.churn, "exited", t.exitcustomer, "exit_id", "churn.exited"),
-        audits.undecodable_codes(raw.churn, "has_cr_card", t.creditcard, "credit_id", "churn.has_cr_card"),
-        audits.undecodable_codes(raw.churn, "is_active_member", t.activecustomer, "active_id", "churn.is_active_member"),
-    ]
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
-    return out
+    return audits.lookup_coverage(raw, clean(raw))
+
+
+def monthly_churn_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return movements.monthly_churn_rate(cleaned(spark, folder), load_events(spark, folder, "exits"))
+
+
+def customer_survival_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    return movements.customer_survival_by_region(cleaned(spark, folder), load_events(spark, folder, "exits"))
+
+
+def reconcile_exits(spark: SparkSession, folder: str) -> DataFrame:
+    return movements.reconcile_exits(cleaned(spark, folder), load_events(spark, folder, "exits"))
+
+
+def balance_change_by_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return movements.balance_change_by_snapshot(load_events(spark, folder, "account_snapshots"), load_events(spark, folder, "exits"))
 
 
 def clean_customerinfo_rows(spark: SparkSession, folder: str) -> DataFrame:

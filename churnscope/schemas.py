@@ -58,6 +58,19 @@ CLEAN_ACTIVECUSTOMER = T.StructType(
     [T.StructField("active_id", T.IntegerType()), T.StructField("active_category", T.StringType())]
 )
 
+EXITS = T.StructType([T.StructField("customer_id", T.LongType()), T.StructField("exit_date", T.DateType())])
+ACCOUNT_SNAPSHOTS = T.StructType(
+    [
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("delivered_at", T.TimestampNTZType()),
+        T.StructField("tenure", T.IntegerType()),
+        T.StructField("balance", MONEY),
+    ]
+)
+
+# Dated events, which need no cleaning: table name -> declared schema.
+EVENT_SCHEMAS: dict[str, T.StructType] = {"exits": EXITS, "account_snapshots": ACCOUNT_SNAPSHOTS}
+
 # Raw table name -> declared schema, in the order the cleaning job reports them.
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "customerinfo": RAW_CUSTOMERINFO,

@@ -8,11 +8,14 @@ column with nulls and carry on.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnscope.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS
+from churnscope.schemas import CLEAN_SCHEMAS, EVENT_SCHEMAS, RAW_SCHEMAS
 
 # Lookups are broadcast to every task only when they hold at most this many rows;
 # larger ones are joined by shuffle like any other table.
@@ -43,7 +46,7 @@ def check_schema(stored: T.StructType, declared: T.StructType, name: str) -> Non
 
 # Stored schemas and broadcast checks already made in this process, keyed by what
 # they depend on (path with size and modification time, or plan and input files).
-_SCHEMA_SEEN: dict[tuple, T.StructType] = {}
+_SCHEMA_SEEN: dict[tuple, list[T.StructType]] = {}
 _SMALL_SEEN: dict[tuple, bool] = {}
 
 
@@ -51,30 +54,58 @@ def _file_key(spark: SparkSession, path: str) -> tuple:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    status = fs.getFileStatus(p)
-    return (path, int(status.getLen()), int(status.getModificationTime()), bool(status.isDirectory()))
+    held = fs.getContentSummary(p)
+    return (path, int(held.getLength()), int(held.getFileCount()), int(fs.getFileStatus(p).getModificationTime()))
+
+
+def _footer_schemas(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """An example file for each schema among the Parquet files of `path`, read from their footers."""
+    import pyarrow.parquet as pq
+    from pyarrow.fs import FileSystem, LocalFileSystem
+
+    seen = set()
+    for batch in batches:
+        for path in batch["path"]:
+            local = path.startswith("file:")
+            fs, name = (LocalFileSystem(), "/" + path[5:].lstrip("/")) if local else FileSystem.from_uri(path)
+            schema = str(pq.read_schema(name, filesystem=fs).remove_metadata())
+            if schema not in seen:
+                seen.add(schema)
+                yield pd.DataFrame({"schema": [schema], "path": [path]})
 
 
-def stored_schema(spark: SparkSession, path: str) -> T.StructType:
-    """The schema stored in the Parquet footers at ``path`` (read once per file version)."""
+def stored_schemas(spark: SparkSession, path: str) -> list[T.StructType]:
+    """The different schemas of the Parquet files at ``path`` (read once per state of the files).
+
+    Of several files, Spark itself looks at one footer only. Here the tasks of a job read
+    them all, and one file of each kind is then described by Spark.
+    """
     key = _file_key(spark, path)
     if key not in _SCHEMA_SEEN:
-        _SCHEMA_SEEN[key] = spark.read.parquet(path).schema
+        files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path).select("path")
+        several = len(files.take(2)) > 1
+        kinds = files.mapInPandas(_footer_schemas, "schema string, path string").groupBy("schema").agg(F.min("path").alias("path"))
+        examples = [r.path for r in kinds.collect()] if several else [path]
+        _SCHEMA_SEEN[key] = [spark.read.parquet(p).schema for p in examples]
     return _SCHEMA_SEEN[key]
 
 
 def read_declared(spark: SparkSession, path: str, schema: T.StructType, name: str) -> DataFrame:
     """Read ``path`` with ``schema``, failing on a missing or mistyped column."""
-    check_schema(stored_schema(spark, path), schema, name)
+    for stored in stored_schemas(spark, path):
+        check_schema(stored, schema, name)
     return spark.read.schema(schema).parquet(path)
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1``.
 
-    The answer is remembered for the same plan over the same input files.
+    The answer is remembered for the same plan over the same state of its input files.
     """
-    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    files = sorted(df.inputFiles())
+    if len(files) > 100:
+        return df.limit(max_rows + 1).count() <= max_rows
+    key = (df.semanticHash(), tuple(_file_key(df.sparkSession, f) for f in files), max_rows)
     if key not in _SMALL_SEEN:
         _SMALL_SEEN[key] = df.limit(max_rows + 1).count() <= max_rows
     return _SMALL_SEEN[key]
@@ -128,6 +159,11 @@ def load_raw(spark: SparkSession, folder: str) -> Tables:
     return Tables(**_loaders(spark, folder, RAW_SCHEMAS))
 
 
+def load_events(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of dated events, `exits` or `account_snapshots`, read with its declared schema."""
+    return read_declared(spark, table_path(folder, name), EVENT_SCHEMAS[name], name)
+
+
 def load_cleaned(spark: SparkSession, folder: str) -> Tables:
     """Seven tables written by the cleaning job, read with the cleaned schemas when first used."""
     return Tables(**_loaders(spark, folder, CLEAN_SCHEMAS))

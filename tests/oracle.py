@@ -7,7 +7,7 @@ from collections import Counter
 
 import duckdb
 
-BANK_TABLES = ("customerinfo", "churn", "geographies", "gender", "exitcustomer", "creditcard", "activecustomer")
+BANK_TABLES = ("customerinfo", "churn", "geographies", "gender", "exitcustomer", "creditcard", "activecustomer", "exits", "account_snapshots")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -4,10 +4,10 @@ import pytest
 
 from churnscope import runs
 from churnscope.operators import audits_sql
-from churnscope.plans import analyses_sql, estimates_sql, jobs, jobs_sql, profiles_sql
+from churnscope.plans import analyses_sql, estimates_sql, jobs, jobs_sql, movements_sql, profiles_sql
 from churnscope.streaming import jobs_sql as stream_sql
 from tests.conftest import data
-from tests.oracle import assert_same
+from tests.oracle import assert_same, duckdb_rows
 
 PAIRS = {
     **{n: (getattr(runs, n), getattr(analyses_sql, f"{n.upper()}_SQL")) for n in [
@@ -31,6 +31,10 @@ PAIRS = {
         "audit_exited_active", "audit_nulls_churn", "audit_nulls_customerinfo", "audit_surname_chars",
         "audit_join_dates", "audit_repeated_churn_rows", "audit_duplicate_keys", "audit_orphan_customers",
         "audit_lookup_coverage"]},
+    **{n: (getattr(runs, n), getattr(movements_sql, f"{n.upper()}_SQL")) for n in [
+        "monthly_churn_rate", "reconcile_exits", "balance_change_by_snapshot"]},
+    "refresh_account_table": (jobs.refresh_account_table_job, movements_sql.REFRESH_ACCOUNT_TABLE_SQL),
+    "retention_target_list": (jobs.retention_target_list_job, movements_sql.RETENTION_TARGET_LIST_SQL),
     "approx_balance_quantiles_by_region": (
         runs.approx_balance_quantiles_by_region, estimates_sql.APPROX_BALANCE_QUANTILES_BY_REGION_SQL
     ),
@@ -56,3 +60,13 @@ FOLDERS = ["sf0.01", "odd"]
 def test_matches_expected_sql(spark, name, folder):
     run, sql = PAIRS[name]
     assert_same(run(spark, data(folder)), data(folder), sql)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_survival_matches_expected_sql(spark, folder):
+    """The same steps in every region; the products of many factors agree to nine places."""
+    columns, expected = duckdb_rows(data(folder), movements_sql.CUSTOMER_SURVIVAL_BY_REGION_SQL)
+    found = runs.customer_survival_by_region(spark, data(folder))
+    assert found.columns == columns and expected
+    by_key = {tuple(r)[:4]: r.survival for r in found.collect()}
+    assert by_key == pytest.approx({r[:4]: r[4] for r in expected}, abs=1e-9)

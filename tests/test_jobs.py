@@ -140,3 +140,37 @@ def test_findings_tables_hold_every_audit(spark, scratch_dir):
     quarantine = spark.read.parquet(os.path.join(out, "quarantine", "customerinfo.parquet"))
     assert quarantine.columns == raw.customerinfo.columns
     assert quarantine.count() == audits.unparsed_join_dates(raw.customerinfo).count()
+    for name, n in {
+        "repeated_churn_rows": audits.repeated_rows(raw.churn).count(),
+        "duplicate_keys": audits.all_duplicate_keys(raw).count(),
+        "orphan_customers": audits.orphan_customers(raw.customerinfo, raw.churn).count(),
+        "lookup_coverage": audits.lookup_coverage(raw, load_cleaned(spark, out)).count(),
+    }.items():
+        assert spark.read.parquet(os.path.join(out, "audits", f"{name}.parquet")).count() == n
+
+
+def test_account_table_keeps_its_versions(spark, scratch_dir):
+    store = os.path.join(scratch_dir, "accounts")
+    both = (F.col("exited") == 1) & (F.col("is_active_member") == 1)
+    repaired = jobs.write_cleaned_churn(spark, SF, store)
+    assert repaired.where(both).count() == 0
+    assert VersionedTable(spark, store).read(0).where(both).count() > 0
+    jobs.refresh_account_table(spark, SF, store)
+    jobs.refresh_account_table(spark, SF, store)
+    assert VersionedTable(spark, store).versions() == [0, 1, 2]
+
+
+@pytest.mark.parametrize("change", [lambda df: df.drop("tenure"), lambda df: df.withColumn("tenure", F.col("tenure").cast("string"))])
+def test_later_part_file_with_another_schema_fails(spark, scratch_dir, change):
+    folder = copy_of_raw(scratch_dir)
+    path = os.path.join(folder, "churn.parquet")
+    good = spark.read.parquet(os.path.join(SF, "churn.parquet"))
+    os.remove(path)
+    good.coalesce(1).write.parquet(path)
+    assert load_raw(spark, folder).churn.count() == good.count()
+    # A deliberately damaged second delivery, made for the test.
+    change(good.limit(100)).coalesce(1).write.mode("append").parquet(path)
+    out = os.path.join(scratch_dir, "clean")
+    with pytest.raises(SchemaMismatch):
+        jobs.clean_bank_tables(spark, folder, out)
+    assert not os.path.exists(out)

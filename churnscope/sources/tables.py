@@ -9,6 +9,7 @@ column with nulls and carry on.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -105,7 +106,7 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     files = sorted(df.inputFiles())
     if len(files) > 100:
         return df.limit(max_rows + 1).count() <= max_rows
-    key = (df.semanticHash(), tuple(_file_key(df.sparkSession, f) for f in files), max_rows)
+    key = (df.semanticHash(), tuple(_file_key(df.sparkSession, unquote(f)) for f in files), max_rows)
     if key not in _SMALL_SEEN:
         _SMALL_SEEN[key] = df.limit(max_rows + 1).count() <= max_rows
     return _SMALL_SEEN[key]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from churnscope.plans import analyses, jobs, updates
 from churnscope.schemas import CHURN, RAW_CUSTOMERINFO
 from churnscope.sources.storage import VersionedTable, list_names
-from churnscope.sources.tables import SchemaMismatch, load_cleaned, load_raw
+from churnscope.sources.tables import SchemaMismatch, fits_broadcast, load_cleaned, load_raw
 from tests.conftest import data
 
 SF = data("sf0.001")
@@ -174,3 +174,11 @@ def test_later_part_file_with_another_schema_fails(spark, scratch_dir, change):
     with pytest.raises(SchemaMismatch):
         jobs.clean_bank_tables(spark, folder, out)
     assert not os.path.exists(out)
+
+
+def test_lookup_that_grew_is_checked_again(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "a folder", "lookup.parquet")
+    spark.range(5).coalesce(1).write.parquet(path)
+    assert fits_broadcast(spark.read.parquet(path), max_rows=6)
+    spark.range(5).coalesce(1).write.mode("append").parquet(path)
+    assert not fits_broadcast(spark.read.parquet(path), max_rows=6)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from collections import Counter
 
 import duckdb
@@ -13,7 +14,8 @@ BANK_TABLES = ("customerinfo", "churn", "geographies", "gender", "exitcustomer",
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for name in BANK_TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+        if os.path.exists(f"{folder}/{name}.parquet"):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     rel = con.sql(sql)
     cols = list(rel.columns)
     rows = rel.fetchall()

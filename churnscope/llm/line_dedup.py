@@ -1,16 +1,19 @@
-"""Removing passages that repeat, line by line, within or across documents.
-
-A passage is the shortest run of lines, from some line on, that holds `passage_words` words.
-Among the passages that start within `window_words` words of each other, the one with the
-smallest hash is kept as a fingerprint (winnowing). Two texts that share a run of lines of
-`passage_words + window_words` words therefore share a fingerprint. Every fingerprint is joined
-with its first occurrence in the corpus, the match is extended line by line both ways, and the
-later copy is deleted. Only built-in column functions are used.
+"""Removing passages that repeat, word by word, within or across documents.
+
+Every run of `passage_words` words has a hash. Among the runs that start at `window_words` places
+in a row, the one with the smallest hash is kept as a fingerprint (winnowing), and so is the run at
+the start of each line. Two texts that share `passage_words + window_words - 1` words in a row,
+wherever these begin and end, therefore share a fingerprint, and so do two that share whole lines of
+`passage_words` words. Every fingerprint is joined with its first occurrence in the corpus, the
+match is extended word by word both ways, and the later copy is deleted. Only built-in column
+functions are used.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.llm.scratch import saved
@@ -19,100 +22,150 @@ PASSAGE_WORDS = 25
 WINDOW_WORDS = 25
 #: A document is known by its id and its text, so that a missing or repeated id does no harm.
 KEY = ["id", "text_hash"]
+SPACE = " \t\n\x0b\f\r"
+LOW_BITS = 0xFFFFFFFF
 
 
-def _lines(text: Column) -> Column:
-    return F.split(text, "\n", -1)
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of a value that is worked out once, however often it is used."""
+    return F.transform(F.array(value), body)[0]
 
 
-def line_hashes(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """One row per different document: the hash and the number of words of each of its lines."""
-    text = F.col(text_column)
-    return (
-        docs.where(text.isNotNull())
-        .select(
-            F.col(id_column).alias("id"),
-            F.xxhash64(text).alias("text_hash"),
-            F.transform(_lines(text), lambda x: F.xxhash64(F.trim(x))).alias("hashes"),
-            F.transform(_lines(text), lambda x: F.regexp_count(x, F.lit(r"\S+"))).alias("words"),
-        )
-        .dropDuplicates(KEY)
-    )
+def _pieces(text: Column) -> Column:
+    """The words of a text, each with the blanks before it.
 
+    A line end before the text and a last word on a line of its own are added, so that every line
+    starts with a line end and the blanks at the end of the text belong to a word.
+    """
+    return F.regexp_extract_all(F.concat(F.lit("\n"), text, F.lit("\n.")), F.lit(r"\s*\S+"), F.lit(0))
 
-def fingerprints(lines: DataFrame, passage_words: int = PASSAGE_WORDS, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """The winnowed passages of each document: their hash and the position of their first line."""
-    within = Window.partitionBy(*KEY)
-    rows = (
-        lines.select(*KEY, F.posexplode(F.arrays_zip("hashes", "words")).alias("at", "line"))
-        .select(*KEY, "at", "line.hashes", "line.words")
-        .where("words > 0")
-        .withColumn("start", F.sum("words").over(within.orderBy("at")) - F.col("words"))
-    )
-    passage = within.orderBy("start").rangeBetween(0, passage_words - 1)
-    window = within.orderBy("start").rangeBetween(0, window_words - 1)
-    full = F.sum("words").over(passage) >= passage_words
-    content = F.xxhash64(F.collect_list("hashes").over(passage))
-    return (
-        rows.withColumn("found", F.when(full, F.struct(content.alias("print"), "at")))
-        .select(*KEY, F.min("found").over(window).alias("found"))
-        .where("found is not null")
-        .select(*KEY, "found.print", "found.at")
-        .distinct()
-    )
 
+def _hashes(pieces: Column) -> Column:
+    return F.transform(F.slice(pieces, 1, F.size(pieces) - 1), lambda x: F.xxhash64(F.ltrim(x, F.lit(SPACE))))
+
+
+def _over(values: Column, n: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """Every `n` neighbours of an array combined, from results over 1, 2, 4 and so on of them."""
+    steps, have = [], 1
+    while have < n:
+        steps.append(min(have, n - have))
+        have += steps[-1]
+
+    def wider(found: Column, step: Column) -> Column:
+        left = F.greatest(F.size(found) - step, F.lit(0))
+        return F.zip_with(F.slice(found, F.lit(1), left), F.slice(found, step + 1, left), lambda x, y: combine(x, y))
+
+    return F.aggregate(F.array(*map(F.lit, steps)), values, wider) if steps else values
+
+
+def _winnowed(text: Column, passage_words: int, window_words: int) -> Column:
+    """The fingerprints of a text: hash, place of the first word, and words since the same one before."""
+
+    def chosen(pieces: Column, prints: Column) -> Column:
+        placed = F.transform(prints, lambda x, at: x.bitwiseAND(F.lit(~LOW_BITS)).bitwiseOR(at.cast("long")))
+        least = F.transform(_over(placed, window_words, F.least), lambda x: x.bitwiseAND(F.lit(LOW_BITS)).cast("int"))
+        heads = F.transform(F.slice(pieces, F.lit(1), F.size(prints)), lambda x, at: F.when(F.contains(x, F.lit("\n")), at))
+        places = F.array_distinct(F.concat(least, F.filter(heads, lambda x: x.isNotNull())))
+        return F.sort_array(F.transform(places, lambda at: F.struct(F.get(prints, at).alias("print"), at.alias("at"))))
+
+    def with_last(found: Column) -> Column:
+        def one(x: Column, i: Column) -> Column:
+            last = F.get(found, i - 1)
+            return F.struct(x["print"].alias("print"), x["at"].alias("at"), F.when(last["print"] == x["print"], x["at"] - last["at"]).alias("since"))
+
+        return F.transform(found, one)
+
+    return _let(_pieces(text), lambda p: _let(_over(_hashes(p), passage_words, F.xxhash64), lambda h: _let(chosen(p, h), with_last)))
 
-def _repeated_lines(shift: Column, passage_words: int) -> Column:
-    """Positions in `hashes` of the lines equal to those of `other_hashes`, `shift` lines earlier, in
-    runs of at least `passage_words` words."""
+
+def fingerprints(texts: DataFrame, passage_words: int = PASSAGE_WORDS, window_words: int = WINDOW_WORDS) -> DataFrame:
+    """The fingerprints of each text of (id, text_hash, text)."""
+    found = _winnowed(F.col("text"), passage_words, window_words)
+    return texts.select(*KEY, F.explode(found).alias("found")).select(*KEY, "found.*")
+
+
+def _equal_runs(words: Column, others: Column, shift: Column, passage_words: int) -> Column:
+    """Where `words` equal the `others` that stand `shift` places earlier, for `passage_words` words at least:
+    the first place of each run and the one behind it."""
     skip, other_skip = F.greatest(shift, F.lit(0)), F.greatest(-shift, F.lit(0))
-    length = F.least(F.size("hashes") - skip, F.size("other_hashes") - other_skip)
-    equal = F.zip_with(
-        F.slice("hashes", skip + 1, length), F.slice("other_hashes", other_skip + 1, length), lambda x, y: x == y
-    )
-    places = F.sequence(F.lit(0), length)
-    breaks = F.filter(F.arrays_zip(F.concat(equal, F.array(F.lit(False))).alias("same"), places.alias("at")), lambda x: ~x["same"])
-    ends = F.transform(breaks, lambda x: x["at"])
-    starts = F.concat(F.array(F.lit(0)), F.transform(F.slice(ends, 1, F.size(ends) - 1), lambda x: x + 1))
-    runs = F.filter(
-        F.zip_with(starts, ends, lambda s, e: F.struct((s + skip).alias("low"), (e - s).alias("n"))),
-        lambda r: (r["n"] > 0)
-        & (F.aggregate(F.slice("words", r["low"] + 1, r["n"]), F.lit(0), lambda t, x: t + x) >= passage_words),
-    )
-    return F.flatten(F.transform(runs, lambda r: F.sequence(r["low"], r["low"] + r["n"] - 1)))
+    length = F.least(F.size(words) - skip, F.size(others) - other_skip)
+    equal = F.zip_with(F.slice(words, skip + 1, length), F.slice(others, other_skip + 1, length), lambda x, y: x == y)
+    breaks = F.filter(F.transform(equal, lambda x, at: F.when(~x, at)), lambda x: x.isNotNull())
 
+    def runs(ends: Column) -> Column:
+        starts = F.concat(F.array(F.lit(0)), F.transform(ends, lambda x: x + 1))
+        every = F.zip_with(F.slice(starts, F.lit(1), F.size(ends)), ends, lambda a, b: F.struct((a + skip).alias("low"), (b + skip).alias("high")))
+        return F.filter(every, lambda r: r["high"] - r["low"] >= passage_words)
 
-def repeated_lines(lines: DataFrame, passage_words: int = PASSAGE_WORDS, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """Per document with any, the positions of the lines that repeat an earlier passage.
+    return _let(F.concat(breaks, F.array(length)), runs)
 
-    Earlier means in a document with a smaller id (then text hash), or above in the same one.
-    The first occurrence of every passage stays: each line found has an equal line before it.
+
+def repeated_runs(texts: DataFrame, passage_words: int = PASSAGE_WORDS, window_words: int = WINDOW_WORDS) -> DataFrame:
+    """Per text with any, the runs of words that repeat an earlier passage.
+
+    Earlier means in a document with a smaller id (then text hash), or before in the same one.
+    The first occurrence of every passage stays: each run found has an equal one before it.
     """
-    prints = saved(fingerprints(lines, passage_words, window_words))
+    prints = saved(fingerprints(texts, passage_words, window_words))
     place = F.struct(*KEY, "at")
-    first = prints.groupBy("print").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    matches = (
-        prints.join(first, "print")
+    heads = prints.where("since is null")
+    first = heads.groupBy("print").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last")
+    across = (
+        heads.join(first, "print")
         .where(place != F.col("first"))
-        .select(
-            *KEY,
-            F.col("first.id").alias("other_id"),
-            F.col("first.text_hash").alias("other_text_hash"),
-            (F.col("at") - F.col("first.at")).alias("shift"),
-        )
-        .distinct()
+        .select(*KEY, F.col("first.id").alias("other_id"), F.col("first.text_hash").alias("other_hash"), (F.col("at") - F.col("first.at")).alias("shift"))
+    )
+    within = prints.where("since > 0").select(*KEY, F.col("id").alias("other_id"), F.col("text_hash").alias("other_hash"), F.col("since").alias("shift"))
+    matches = saved(across.union(within).distinct())
+    asked = matches.select(*KEY).union(matches.select("other_id", "other_hash")).distinct().toDF("asked_id", "asked_hash")
+    same = F.col("id").eqNullSafe(F.col("asked_id")) & (F.col("text_hash") == F.col("asked_hash"))
+    known = saved(texts.join(asked, same, "left_semi").dropDuplicates(KEY))
+    own = known.toDF("own_id", "own_hash", "own_text")
+    other = known.toDF("source_id", "source_hash", "source_text")
+    runs = _let(
+        _hashes(_pieces(F.col("own_text"))),
+        lambda a: _let(_hashes(_pieces(F.col("source_text"))), lambda b: _equal_runs(a, b, F.col("shift"), passage_words)),
     )
-    own = lines.select(*(F.col(k).alias(f"own_{k}") for k in KEY), "hashes", "words")
-    other = lines.select(*(F.col(k).alias(f"source_{k}") for k in KEY), F.col("hashes").alias("other_hashes"))
     return (
-        matches.join(other, F.col("other_id").eqNullSafe(F.col("source_id")) & (F.col("other_text_hash") == F.col("source_text_hash")))
-        .join(own, F.col("id").eqNullSafe(F.col("own_id")) & (F.col("text_hash") == F.col("own_text_hash")))
-        .select(*KEY, _repeated_lines(F.col("shift"), passage_words).alias("found"))
+        matches.join(other, F.col("other_id").eqNullSafe(F.col("source_id")) & (F.col("other_hash") == F.col("source_hash")))
+        .join(own, F.col("id").eqNullSafe(F.col("own_id")) & (F.col("text_hash") == F.col("own_hash")))
+        .select(*KEY, runs.alias("runs"))
         .groupBy(*KEY)
-        .agg(F.array_distinct(F.flatten(F.collect_list("found"))).alias("repeated"))
+        .agg(F.array_distinct(F.flatten(F.collect_list("runs"))).alias("runs"))
+        .where(F.size("runs") > 0)
     )
 
 
+def _without(text: Column, runs: Column) -> Column:
+    """A text without some runs of its words, and how many lines or parts of lines these were.
+
+    A line that goes as a whole takes its line end along; a line of which something is left keeps it.
+    """
+    blanks = lambda piece: F.regexp_extract(piece, r"^\s*", 0)
+
+    def joined(before: Column, behind: Column) -> Column:
+        a, b = blanks(before), blanks(behind)
+        ends = F.regexp_replace(b, r"^[^\n]+", "")
+        between = F.when(ends == "", F.when(F.contains(a, F.lit("\n")), a).otherwise(b)).otherwise(F.concat(F.regexp_replace(a, r"\n?[^\n]*\z", ""), ends))
+        return F.concat(between, F.ltrim(behind, F.lit(SPACE)))
+
+    def goes(at: Column) -> Column:
+        return F.exists(runs, lambda r: (r["low"] <= at) & (at < r["high"]))
+
+    def rest(pieces: Column, kept: Column) -> Column:
+        before = F.concat(F.array(F.lit(-1)), kept)  # one longer than `kept`; the null from that is not joined
+        piece = lambda at, last: F.when(at == last + 1, F.get(pieces, at)).otherwise(joined(F.get(pieces, last + 1), F.get(pieces, at)))
+        return F.array_join(F.zip_with(kept, before, piece), "")
+
+    def result(pieces: Column) -> Column:
+        kept = F.filter(F.sequence(F.lit(0), F.size(pieces) - 1), lambda at: ~goes(at))
+        parts = F.filter(pieces, lambda x, at: goes(at) & (F.contains(x, F.lit("\n")) | ~goes(at - 1)))
+        inner = _let(_let(kept, lambda k: rest(pieces, k)), lambda x: F.substring(x, F.lit(2), F.length(x) - 3))
+        return F.struct(inner.alias("text"), F.size(parts).alias("n"))
+
+    return _let(_pieces(text), result)
+
+
 def drop_repeated_lines(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -122,25 +175,25 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """`docs` with every later copy of a repeated passage cut from its text.
 
-    Adds lines_removed (int). All rows and other columns stay as they are, whatever their names.
-    A null text stays null, an empty one empty; a text that only repeats others becomes empty.
-    Lines are compared without blanks at their ends. Rows equal in id and text are one document
-    and are treated alike. An empty table gives an empty table.
+    Adds lines_removed (int), the number of lines and parts of lines cut. All rows and other columns
+    stay as they are, whatever their names. A null text stays null, an empty one empty; a text that
+    only repeats others becomes empty. Blanks between words are not compared. Rows equal in id and
+    text are one document and are treated alike. An empty table gives an empty table.
     """
-    lines = saved(line_hashes(docs, id_column, text_column))
-    cuts = repeated_lines(lines, passage_words, window_words).select(
-        F.col("id").alias("_cut_id"), F.col("text_hash").alias("_cut_hash"), "repeated"
+    text = F.col(text_column)
+    texts = docs.where(text.isNotNull()).select(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    cuts = (
+        repeated_runs(texts, passage_words, window_words)
+        .withColumnRenamed("id", "_cut_id")
+        .withColumnRenamed("text_hash", "_cut_hash")
     )
-    text, repeated = F.col("_row")[text_column], F.col("repeated")
-    kept = F.filter(_lines(text), lambda x, at: ~F.array_contains(repeated, at))
+    text, runs = F.col("_row")[text_column], F.col("runs")
     return (
         docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"))
         .join(cuts, F.col("_row")[id_column].eqNullSafe(F.col("_cut_id")) & (F.xxhash64(text) == F.col("_cut_hash")), "left")
+        .select("_row", F.when(runs.isNotNull(), _without(text, runs)).alias("_left"))
         .select(
-            *(
-                (F.when(repeated.isNull(), text).otherwise(F.array_join(kept, "\n")) if c == text_column else F.col("_row")[c]).alias(c)
-                for c in docs.columns
-            ),
-            F.coalesce(F.size("repeated"), F.lit(0)).alias("lines_removed"),
+            *((F.when(F.col("_left").isNull(), F.col("_row")[c]).otherwise(F.col("_left.text")) if c == text_column else F.col("_row")[c]).alias(c) for c in docs.columns),
+            F.coalesce("_left.n", F.lit(0)).alias("lines_removed"),
         )
     )

@@ -65,6 +65,18 @@ def test_lines_repeated_in_later_documents_go(spark):
     assert line_dedup.drop_repeated_lines(docs(spark, texts).limit(0)).count() == 0
 
 
+def test_passages_repeated_inside_lines_go(spark):
+    word = (f"w{i}" for i in itertools.count())
+    some = lambda n: " ".join(next(word) for _ in range(n))
+    passage, line = some(52), some(25)
+    texts = [f"{some(9)} {passage} {some(7)}\n{line}", f"a b\nc {passage} d\ne", f"{passage} f\n\n{line}\ng", f"h\n{passage}\t\n", f"{some(50)}. "]
+    texts[4] += f"i {texts[4]}j"
+    found = line_dedup.drop_repeated_lines(docs(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in found[:4]] == [texts[0], "a b\nc d\ne", "f\n\ng", "h\n"]
+    assert found[4].text == texts[4][: texts[4].index("i ")] + "i j"
+    assert [r.lines_removed for r in found] == [0, 1, 2, 1, 1]
+
+
 def test_text_statistics_match_plain_counting(spark):
     texts = [*some_texts(60), None, "", " \t\n", "a b c d e f g h " * 4, "é*\n\né*\n b"]
     found = {r.id: r for r in rule_forest.text_statistics(docs(spark, texts)).collect()}

@@ -1,8 +1,8 @@
 """Removing passages that repeat, word by word, within or across documents.
 
-Every run of `passage_words` words has a hash. Among the runs that start at `window_words` places
-in a row, the one with the smallest hash is kept as a fingerprint (winnowing), and so is the run at
-the start of each line. Two texts that share `passage_words + window_words - 1` words in a row,
+Among the runs of `passage_words` words that start at `window_words` places in a row, the one whose
+first word has the smallest hash is kept as a fingerprint (winnowing), and so is the run at the start
+of each line. Two texts that share `passage_words + window_words - 1` words in a row,
 wherever these begin and end, therefore share a fingerprint, and so do two that share whole lines of
 `passage_words` words. Every fingerprint is joined with its first occurrence in the corpus, the
 match is extended word by word both ways, and the later copy is deleted. Only built-in column
@@ -44,8 +44,8 @@ def _hashes(pieces: Column) -> Column:
     return F.transform(F.slice(pieces, 1, F.size(pieces) - 1), lambda x: F.xxhash64(F.ltrim(x, F.lit(SPACE))))
 
 
-def _over(values: Column, n: int, combine: Callable[[Column, Column], Column]) -> Column:
-    """Every `n` neighbours of an array combined, from results over 1, 2, 4 and so on of them."""
+def _least_of(values: Column, n: int) -> Column:
+    """The least of every `n` neighbours in an array, from that of 2, 4 and so on of them."""
     steps, have = [], 1
     while have < n:
         steps.append(min(have, n - have))
@@ -53,20 +53,22 @@ def _over(values: Column, n: int, combine: Callable[[Column, Column], Column]) -
 
     def wider(found: Column, step: Column) -> Column:
         left = F.greatest(F.size(found) - step, F.lit(0))
-        return F.zip_with(F.slice(found, F.lit(1), left), F.slice(found, step + 1, left), lambda x, y: combine(x, y))
+        return F.zip_with(F.slice(found, F.lit(1), left), F.slice(found, step + 1, left), lambda x, y: F.least(x, y))
 
-    return F.aggregate(F.array(*map(F.lit, steps)), values, wider) if steps else values
+    return F.aggregate(F.array(*map(F.lit, steps)), values, wider) if n > 1 else values
 
 
 def _winnowed(text: Column, passage_words: int, window_words: int) -> Column:
     """The fingerprints of a text: hash, place of the first word, and words since the same one before."""
 
-    def chosen(pieces: Column, prints: Column) -> Column:
-        placed = F.transform(prints, lambda x, at: x.bitwiseAND(F.lit(~LOW_BITS)).bitwiseOR(at.cast("long")))
-        least = F.transform(_over(placed, window_words, F.least), lambda x: x.bitwiseAND(F.lit(LOW_BITS)).cast("int"))
-        heads = F.transform(F.slice(pieces, F.lit(1), F.size(prints)), lambda x, at: F.when(F.contains(x, F.lit("\n")), at))
+    def chosen(pieces: Column, words: Column) -> Column:
+        n = F.greatest(F.size(words) - (passage_words - 1), F.lit(0))
+        placed = F.transform(F.slice(words, F.lit(1), n), lambda x, at: x.bitwiseAND(F.lit(~LOW_BITS)).bitwiseOR(at.cast("long")))
+        least = F.transform(_least_of(placed, window_words), lambda x: x.bitwiseAND(F.lit(LOW_BITS)).cast("int"))
+        heads = F.transform(F.slice(pieces, F.lit(1), n), lambda x, at: F.when(F.contains(x, F.lit("\n")), at))
         places = F.array_distinct(F.concat(least, F.filter(heads, lambda x: x.isNotNull())))
-        return F.sort_array(F.transform(places, lambda at: F.struct(F.get(prints, at).alias("print"), at.alias("at"))))
+        run = lambda at: F.xxhash64(F.slice(words, at + 1, F.lit(passage_words)))
+        return F.sort_array(F.transform(places, lambda at: F.struct(run(at).alias("print"), at.alias("at"))))
 
     def with_last(found: Column) -> Column:
         def one(x: Column, i: Column) -> Column:
@@ -75,7 +77,7 @@ def _winnowed(text: Column, passage_words: int, window_words: int) -> Column:
 
         return F.transform(found, one)
 
-    return _let(_pieces(text), lambda p: _let(_over(_hashes(p), passage_words, F.xxhash64), lambda h: _let(chosen(p, h), with_last)))
+    return _let(_pieces(text), lambda p: _let(_hashes(p), lambda w: _let(chosen(p, w), with_last)))
 
 
 def fingerprints(texts: DataFrame, passage_words: int = PASSAGE_WORDS, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -109,7 +111,7 @@ def repeated_runs(texts: DataFrame, passage_words: int = PASSAGE_WORDS, window_w
     prints = saved(fingerprints(texts, passage_words, window_words))
     place = F.struct(*KEY, "at")
     heads = prints.where("since is null")
-    first = heads.groupBy("print").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last")
+    first = heads.groupBy("print").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     across = (
         heads.join(first, "print")
         .where(place != F.col("first"))

@@ -84,12 +84,12 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 5, id_column: str
     Returns query_id, rank (from 1), the match's id and score, a whole number; all if there are
     fewer than k, ties to the smaller id. Vectors meet only those of their own length. Null vectors
     and those with a null or non-finite component take no part. Scores beyond 64 bits are held at
-    their limits. Vectors and queries are dealt into blocks by their hash and meet block by block,
+    their limits. A repeated row asks once. Vectors and queries are dealt into blocks by their hash and meet block by block,
     so each task holds a bounded number of both. An empty table gives an empty table.
     """
     own = vectors.select(F.col(id_column).alias("id"), F.col(vector_column).alias("vector"), is_query.alias("asks"))
     whole = scaled_vectors(own, "id", "vector", scale)
-    asking = scaled_vectors(own.where("asks"), "id", "vector", scale)
+    asking = scaled_vectors(own.where("asks"), "id", "vector", scale).dropDuplicates(["id", "vector"])
     rows, queries = own.agg(F.count("*"), F.count_if("asks")).first()
     n_blocks, n_groups = -(-rows // BLOCK_ROWS) or 1, -(-queries // BLOCK_QUERIES) or 1
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))

@@ -129,6 +129,12 @@ def test_nearest_vectors_match_brute_force(spark):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_a_repeated_query_row_asks_once(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(8)]
+    found = vector_search.top_matches(spark.createDataFrame([*rows, rows[0]], "vec_id long, embedding array<double>"), F.col("vec_id") == 0)
+    assert sorted((r["rank"], r.vec_id) for r in found.collect()) == [(i + 1, i + 1) for i in range(5)]
+
+
 def test_languages_are_told_apart(spark):
     pick = random.Random(2)
     parts = {"xa": ["kol", "mir", "tas"], "xb": ["ude", "ova", "ili"]}

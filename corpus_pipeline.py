@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,18 +18,28 @@ from churnscope.llm.queries import table
 from churnscope.llm.scratch import shared_folder
 
 
-def _with(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids, "doc_id", "left_semi")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """`docs` with a hash of the whole row, which also tells documents without an id apart."""
+    missing = F.array(*(F.col(c).isNull() for c in docs.columns))
+    return docs.withColumn("key", F.xxhash64(*docs.columns, missing))
+
+
+def _kept(docs: DataFrame, labels: DataFrame, judge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """The rows of `docs` that `judge` keeps; it sees each row's key for an id, in the labels too."""
+    keyed = _keyed(docs)
+    own_labels = labels.distinct().join(keyed.select("doc_id", "key").distinct(), "doc_id").drop("doc_id").withColumnRenamed("key", "doc_id")
+    kept = judge(keyed.drop("doc_id").withColumnRenamed("key", "doc_id"), own_labels).where("kept").select(F.col("doc_id").alias("key"))
+    return keyed.join(kept, "key", "left_semi").select(docs.columns)
 
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return _with(docs, rule_forest.judge_by_rules(docs, table(spark, sf_dir, "labels")).where("kept").select("doc_id"))
+    return _kept(docs, table(spark, sf_dir, "labels"), rule_forest.judge_by_rules)
 
 
 def keep_by_language_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose wording is unusual for their language."""
-    return _with(docs, language_model.judge_by_model(docs, table(spark, sf_dir, "labels")).where("kept").select("doc_id"))
+    return _kept(docs, table(spark, sf_dir, "labels"), language_model.judge_by_model)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +50,12 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near copies, keep the document with the smallest id."""
-    return _with(docs, ngram_join.similar_documents(docs).where("doc_id = class_id").select("doc_id"))
+    """Of near copies, keep the document with the smallest id, or one without an id if none has any."""
+    keyed = _keyed(docs)
+    found = ngram_join.similar_documents(keyed.select("key", "text"), "key").select("key", "class_id").distinct()
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    first = keyed.select("doc_id", "key").join(found, "key").groupBy("class_id").agg(F.min(rank)["key"].alias("key"))
+    return keyed.join(first, "key", "left_semi").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -50,12 +50,15 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near copies, keep the document with the smallest id, or one without an id if none has any."""
+    """Of near copies, keep the document with the smallest id, or one without an id if none has any.
+
+    Of a repeated row, one stays.
+    """
     keyed = _keyed(docs)
     found = ngram_join.similar_documents(keyed.select("key", "text"), "key").select("key", "class_id").distinct()
     rank = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
     first = keyed.select("doc_id", "key").join(found, "key").groupBy("class_id").agg(F.min(rank)["key"].alias("key"))
-    return keyed.join(first, "key", "left_semi").select(docs.columns)
+    return keyed.join(first, "key", "left_semi").dropDuplicates(["key"]).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

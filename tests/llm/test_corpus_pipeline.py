@@ -22,3 +22,10 @@ def test_documents_without_an_id_stay(spark, tmp_path):
     for stage in (corpus_pipeline.keep_by_rules, corpus_pipeline.keep_by_language_model, corpus_pipeline.keep_one_of_each_class):
         left = [r.text for r in stage(spark, docs, str(tmp_path)).collect() if r.doc_id is None]
         assert sorted(left) == sorted(r[1] for r in rows[60:])
+
+
+def test_one_of_a_repeated_row_stays(spark):
+    rows = some_docs(3)
+    docs = spark.createDataFrame([*rows, rows[1], rows[1], (7, *rows[2][1:])], DOCS)
+    left = corpus_pipeline.keep_one_of_each_class(spark, docs, "").collect()
+    assert sorted(r.doc_id for r in left) == [0, 1, 2]

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.llm import language_filters, language_model, license_scan, line_dedup, ngram_join, packing, pieces, rule_forest, sharding, vector_search
+from churnscope.llm import language_filters, language_model, license_scan, line_dedup, merkle, ngram_join, packing, pieces, rule_forest, sharding, url_rules, vector_search
 from churnscope.llm.scratch import shared_folder
 
 
@@ -109,3 +109,41 @@ def document_segmentations(spark: SparkSession, folder: str, model_file: str | N
         F.crc32("ids").alias("ids_crc32"),
         F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
     )
+
+
+#: Sites and sections by their host and the start of their path.
+SITE_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page with the site rule that decides on its url, and whether the page is allowed.
+
+    Where no site rule fits, pages that hold forms, lists or files are blocked; pattern names the reason.
+    """
+    rules = [*SITE_RULES.items(), *((p, "block") for p in url_rules.PAGES_WITHOUT_PROSE)]
+    judged = url_rules.judge_urls(table(spark, folder, "pages"), spark.createDataFrame(rules, url_rules.RULES))
+    of_site = F.col("rule").isin(*SITE_RULES)
+    return judged.select(
+        "page_id", "host", "path", F.when(of_site, F.col("rule")).alias("rule"), "verdict", F.when(~of_site, F.col("rule")).alias("pattern")
+    )
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's digest and proof under one root, checked against a copy of the table.
+
+    In the copy, one document in seven, chosen by a checksum of its id, counts a character too many.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    docs = table(spark, folder, "documents").select(columns)
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    received = {"n_chars": F.when(changed, F.col("n_chars") + 1).otherwise(F.col("n_chars"))}
+    copy = merkle.row_digest([received.get(c, F.col(c)) for c in columns])
+    return merkle.dataset_manifest(docs, columns, received=copy).select(
+        "doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("path")).alias("proof_sha256"), "folded_root", "verified"
+    )

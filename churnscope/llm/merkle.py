@@ -14,9 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnscope.llm.scratch import saved
+from churnscope.llm.scratch import saved, written
 
 FANOUT = 2
+#: Levels that one query joins on the way down; Spark's planning takes ever longer with more.
+JOINED_LEVELS = 6
 
 
 def row_digest(columns: Sequence[Column]) -> Column:
@@ -88,7 +90,7 @@ def _levels(leaves: DataFrame, fanout: int) -> tuple[list[DataFrame], DataFrame]
     """All levels below the roots, leaves first, with siblings; and the root of each group."""
     most, levels, nodes = leaves.agg(F.max("n")).first()[0] or 0, [], leaves
     while most > 1 or not levels:
-        levels.append(saved(_with_siblings(nodes, fanout)))
+        levels.append(written(_with_siblings(nodes, fanout)))
         nodes, most = _parents(levels[-1], fanout), -(-most // fanout)
     return levels, nodes
 
@@ -99,7 +101,8 @@ def _with_paths(levels: list[DataFrame], roots: DataFrame, fanout: int) -> DataF
     roots: group, path (from the group's root upwards) and subroot.
     """
     above = roots.select(F.col("group").alias("_group"), F.lit(0).cast("long").alias("_place"), F.col("path").alias("_path"), "subroot")
-    for level in reversed(levels):
+    for at, level in enumerate(reversed(levels), 1):
+        above = written(above) if at % JOINED_LEVELS == 0 else above
         step = F.array(F.struct("left", "right"))
         path = F.when(F.col("n") == 1, F.col("_path")).otherwise(F.concat(step, "_path"))
         found = level.join(above, _same(level, above, F.floor(level["place"] / fanout))).withColumn("path", path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,3 +31,14 @@ def saved(frame: DataFrame) -> DataFrame:
     """
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def written(frame: DataFrame) -> DataFrame:
+    """Write `frame` as a Parquet table into the shared folder and read it back.
+
+    Better than `saved` for a chain of many joins: a checkpoint keeps all that Spark knows of its
+    columns from earlier joins, and planning takes longer with each of them.
+    """
+    path = f"{shared_folder(frame.sparkSession)}/tables/{uuid.uuid4()}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.llm import language_filters, language_model, license_scan, line_dedup, merkle, ngram_join, packing, pieces, rule_forest, sharding, url_rules, vector_search
+from churnscope.llm import collocations, language_filters, language_model, license_scan, line_dedup, merkle, ngram_join, packing, pieces, rule_forest, sharding, url_rules, vector_search
 from churnscope.llm.scratch import shared_folder
 
 
@@ -147,3 +147,8 @@ def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return merkle.dataset_manifest(docs, columns, received=copy).select(
         "doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("path")).alias("proof_sha256"), "folded_root", "verified"
     )
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of each language of the documents."""
+    return collocations.collocations(table(spark, folder, "documents"))

@@ -6,9 +6,9 @@ few words behind it that its last phrases need. Every different chunk is stored
 frequency, and phrases are counted inside the stored chunks, weighted by it. A phrase belongs to the
 chunk that its first word belongs to, so that overlaps count once.
 
-Only phrases that can be frequent are counted by their text: those made of frequent words, then those
-made of frequent pairs. Both sets are bitmaps of fixed size over hashes, found by counting hashes.
-Where one bit stands for several pairs, some phrases are counted in vain, but none is missed.
+Only phrases that can be frequent are counted by their text: those made of frequent words, pairs and
+triples. These sets are bitmaps of fixed size, found one after the other by counting hashes. Where
+one bit stands for several phrases, some are counted in vain, but none is missed.
 """
 
 from __future__ import annotations
@@ -21,14 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnscope.llm.scratch import saved
+from churnscope.llm.scratch import saved, written
 from churnscope.llm.words import _STEP, LOWER, Words, mixed, text_slices
 from churnscope.sources.tables import fits_broadcast
 
 LONGEST = 5
 MIN_COUNT = 100
 TRIGGER = 32
-#: Size of each bitmap; the driver and every Python worker hold two of them, of 16 MB.
+#: Phrases of up to so many words have a bitmap, each of FILTER_BITS (16 MB).
+FILTERED_WORDS = 3
 FILTER_BITS = 1 << 27
 BREAKS = np.isin(np.arange(256), [*b".,;:!?", 10, 11, 12, 13])
 IN_WORD = ~BREAKS & ~np.isin(np.arange(256), [9, 32])
@@ -135,30 +136,45 @@ def _mapped(chunks: DataFrame, work: Callable[[_Phrases], pa.RecordBatch], schem
 
 
 class HashFilter:
-    """A bitmap over hashes, sent to the tasks once."""
+    """A bitmap over hashes, sent to the tasks once. places: the bits to set, one a row."""
 
-    def __init__(self, keys: DataFrame, bits: int) -> None:
-        place = F.col("key").bitwiseAND(F.lit(bits - 1)) + 1
-        rows = keys.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("held")).collect()
+    def __init__(self, places: DataFrame, bits: int) -> None:
+        place = F.col("place") + 1
+        rows = places.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("held")).collect()
         held = np.zeros(-(-bits // 32768) * 4096, np.uint8)
         for bucket, part in rows:
             held[(bucket - 1) * 4096 : bucket * 4096] = np.frombuffer(part, np.uint8)
-        self.mask, self.sent = np.uint64(bits - 1), keys.sparkSession.sparkContext.broadcast(held)
+        self.mask, self.sent = np.uint64(bits - 1), places.sparkSession.sparkContext.broadcast(held)
 
     def has(self, keys: np.ndarray) -> np.ndarray:
         places = keys & self.mask
         return (self.sent.value[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _frequent(chunks: DataFrame, keys_of: Callable[[_Phrases], tuple[np.ndarray, np.ndarray]], min_count: int, bits: int) -> HashFilter:
-    """A filter of the hashes that occur `min_count` times."""
+def _candidates(p: _Phrases, filters: list[HashFilter], longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For phrases of 1, 2 and more words from each word on: their hashes, and which of them can be frequent."""
+    keys, fits = p.singles, np.ones(len(p.singles), bool)
+    for size in range(1, longest + 1):
+        if size > 1:
+            keys, fits = p.longer(keys, size), fits[:-1] & fits[1:]
+        if size == 2:
+            fits &= p.joined[1:]
+        if size <= len(filters):
+            fits &= filters[size - 1].has(keys)
+        yield keys, fits
 
-    def work(phrases: _Phrases) -> pa.RecordBatch:
-        keys, chosen = keys_of(phrases)
-        at, n = _sums(keys[chosen], phrases.weights[: len(keys)][chosen])
-        return pa.RecordBatch.from_arrays([pa.array(keys[chosen][at].view(np.int64)), pa.array(n)], ["key", "n"])
 
-    counts = _mapped(chunks, work, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+def _frequent(chunks: DataFrame, filters: list[HashFilter], min_count: int, bits: int) -> HashFilter:
+    """The filter of frequent phrases of one word more than the last of `filters`."""
+
+    def work(p: _Phrases) -> pa.RecordBatch:
+        *_, (keys, fits) = _candidates(p, filters, len(filters) + 1)
+        at = np.flatnonzero(fits & p.own[: len(keys)])
+        places = keys[at] & np.uint64(bits - 1)
+        first, n = _sums(places, p.weights[at])
+        return pa.RecordBatch.from_arrays([pa.array(places[first].view(np.int64)), pa.array(n)], ["place", "n"])
+
+    counts = _mapped(chunks, work, "place long, n long").groupBy("place").agg(F.sum("n").alias("n"))
     return HashFilter(counts.where(F.col("n") >= min_count), bits)
 
 
@@ -167,23 +183,14 @@ def phrase_counts(chunks: DataFrame, longest: int = LONGEST, min_count: int = MI
 
     The phrase of no words stands for every word of the group.
     """
-    words = _frequent(chunks, lambda p: (p.singles, p.own), min_count, bits)
-
-    def pair_keys(p: _Phrases) -> tuple[np.ndarray, np.ndarray]:
-        held, keys = words.has(p.singles), p.longer(p.singles, 2)
-        return keys, p.own[: len(keys)] & p.joined[1:] & held[: len(keys)] & held[1:]
-
-    pairs = _frequent(chunks, pair_keys, min_count, bits)
+    filters: list[HashFilter] = []
+    for _ in range(min(FILTERED_WORDS, longest)):
+        filters.append(_frequent(chunks, list(filters), min_count, bits))
 
     def work(p: _Phrases) -> pa.RecordBatch:
-        fits, keys = words.has(p.singles), p.singles
-        linked = p.joined[1:] & fits[:-1] & fits[1:] & pairs.has(p.longer(p.singles, 2))
         totals = np.bincount(p.group[p.own], p.weights[p.own], minlength=len(p.names)).astype(np.int64)
         found = [(np.arange(len(p.names)), pa.array([""] * len(p.names)), 0, totals)]
-        for size in range(1, longest + 1):
-            if size > 1:
-                keys = p.longer(keys, size)
-                fits = fits[: len(keys)] & linked[size - 2 :]
+        for size, (keys, fits) in enumerate(_candidates(p, filters, longest), 1):
             at = np.flatnonzero(fits & p.own[: len(keys)])
             first, n = _sums(keys[at], p.weights[at])
             first = at[first]
@@ -216,7 +223,7 @@ def collocations(
     is `und`, null and empty texts have no words, repeated rows count each, and an empty table or one
     without frequent phrases gives an empty table.
     """
-    chunks = saved(chunk_frequencies(docs, text_column, group_column, longest))
+    chunks = written(chunk_frequencies(docs, text_column, group_column, longest))
     counts = saved(phrase_counts(chunks, longest, min_count, bits))
     phrases = counts.where("size >= 2").select("group", "phrase", "size", F.split("phrase", " ").alias("words"), F.col("n").alias("a"))
     part = lambda name: counts.where("size >= 1").select("group", F.col("phrase").alias(f"{name}_phrase"), F.col("n").alias(name))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from churnscope.operators import audits
 from churnscope.operators.cleaning import clean, clean_activecustomer, clean_churn, clean_customerinfo, rename_column
 from churnscope.plans import analyses, movements, profiles
-from churnscope.schemas import CHURN, CLEAN_SCHEMAS, EVENT_SCHEMAS, RAW_CUSTOMERINFO, RAW_SCHEMAS
+from churnscope.schemas import CHURN, CLEAN_SCHEMAS, EVENT_SCHEMAS, NEWEST_VALUES, RAW_CUSTOMERINFO, RAW_SCHEMAS
 from churnscope.sources.storage import VersionedTable, exists, files_key, output_root, publish_once, write_parquet_once
 from churnscope.sources.tables import Tables, describe, load_cleaned, load_events, load_raw, read_declared, table_path
 
@@ -80,15 +80,35 @@ def write_cleaned_churn(spark: SparkSession, raw_folder: str, out: str) -> DataF
 
 
 def refresh_account_table(spark: SparkSession, raw_folder: str, out: str) -> DataFrame:
-    """Store the repaired account table at ``out`` and, as its next version, the one refreshed from the snapshots.
+    """Merge the account snapshots of `raw_folder` into the account table stored at `out` and return that.
 
-    Each version is published with one rename, so a stop leaves the table unchanged or fully refreshed.
+    Each version holds the refreshed accounts, every customer's newest values with their times, and
+    the deliveries that it has seen. A further delivery therefore adds to the earlier ones, in
+    whatever order they come, and one that was seen before changes nothing. A new account table
+    takes over the values from all deliveries. A version is published with one rename, so a stop
+    leaves the table unchanged or fully refreshed.
     """
-    repaired = write_cleaned_churn(spark, raw_folder, out)
     store = VersionedTable(spark, out)
-    if store.current_version() == 1:
-        store.commit(movements.refresh_accounts(repaired, load_events(spark, raw_folder, "account_snapshots")))
-    return store.read(2, CHURN)
+    inputs = {name: files_key(spark, [table_path(raw_folder, name)]) for name in ("churn", "account_snapshots")}
+    version = store.current_version()
+    held = lambda name: f"{store.path(version)}/{name}"
+    seen = [] if version is None else spark.read.parquet(held("deliveries")).collect()
+    accounts_seen = any(r.accounts == inputs["churn"] and r.latest for r in seen)
+    snapshots_seen = any(r.snapshots == inputs["account_snapshots"] for r in seen)
+    if not (accounts_seen and snapshots_seen):
+        known = None if version is None else spark.read.schema(NEWEST_VALUES).parquet(held("newest"))
+        newest = known if snapshots_seen else movements.newest_values(load_events(spark, raw_folder, "account_snapshots"), known)
+        accounts = clean_churn(read_declared(spark, table_path(raw_folder, "churn"), CHURN, "churn"))
+        deliveries = [(r.accounts, r.snapshots, False) for r in seen] + [(inputs["churn"], inputs["account_snapshots"], True)]
+
+        def write(folder: str) -> None:
+            newest.write.parquet(f"{folder}/newest")
+            stored = spark.read.schema(NEWEST_VALUES).parquet(f"{folder}/newest")
+            movements.refresh_accounts(accounts, stored).write.parquet(f"{folder}/accounts")
+            spark.createDataFrame(deliveries, "accounts string, snapshots string, latest boolean").coalesce(1).write.parquet(f"{folder}/deliveries")
+
+        version = store.publish(write)
+    return spark.read.schema(CHURN).parquet(held("accounts"))
 
 
 def publish_retention_targets(spark: SparkSession, raw_folder: str, out: str) -> DataFrame:
@@ -193,7 +213,7 @@ def clean_churn_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_account_table_job(spark: SparkSession, folder: str) -> DataFrame:
-    return refresh_account_table(spark, folder, run_folder(spark, "refresh_account_table", folder))
+    return refresh_account_table(spark, folder, run_folder(spark, "refresh_account_table", folder, follows_files=False))
 
 
 def retention_target_list_job(spark: SparkSession, folder: str) -> DataFrame:

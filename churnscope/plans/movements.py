@@ -135,15 +135,26 @@ def balance_change_by_snapshot(snapshots: DataFrame, exits: DataFrame) -> DataFr
     )
 
 
-def refresh_accounts(accounts: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """`accounts` with each customer's newest known balance and tenure; rows equal after that are kept once."""
+def newest_values(snapshots: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Per customer the newest known balance and tenure, each with the time of its delivery.
+
+    `known` is such a table from earlier deliveries. A value that arrives late does not
+    replace a newer one. Of several values of the same time, the highest counts.
+    """
+    rows = snapshots.select("customer_id", "balance", F.col("delivered_at").alias("balance_at"), "tenure", F.col("delivered_at").alias("tenure_at"))
+    rows = rows if known is None else rows.unionByName(known)
 
     def newest(column: str):
-        return F.max(F.when(F.col(column).isNotNull(), F.struct("delivered_at", column)))[column].alias(f"new_{column}")
+        return F.max(F.when(F.col(column).isNotNull(), F.struct(f"{column}_at", column))).alias(f"_{column}")
+
+    return rows.groupBy("customer_id").agg(newest("balance"), newest("tenure")).select("customer_id", "_balance.*", "_tenure.*")
+
 
-    latest = snapshots.groupBy("customer_id").agg(newest("balance"), newest("tenure"))
+def refresh_accounts(accounts: DataFrame, newest: DataFrame) -> DataFrame:
+    """`accounts` with the balance and tenure of `newest` where it has any; rows equal after that are kept once."""
+    values = newest.select("customer_id", *(F.col(c).alias(f"new_{c}") for c in ("balance", "tenure")))
     fresh = {c: F.coalesce(f"new_{c}", c) for c in ("balance", "tenure")}
-    return accounts.join(latest, "customer_id", "left").withColumns(fresh).select(CHURN.names).distinct()
+    return accounts.join(values, "customer_id", "left").withColumns(fresh).select(CHURN.names).distinct()
 
 
 def retention_target_list(t: Tables) -> DataFrame:

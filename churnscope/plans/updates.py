@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from churnscope.functions.text import remove_literal
 from churnscope.operators.cleaning import clean_churn, strip_text
+from churnscope.plans.jobs import run_folder
 from churnscope.schemas import CHURN, RAW_CUSTOMERINFO
 from churnscope.sources.storage import VersionedTable
+from churnscope.sources.tables import read_declared, table_path
 
 
 def _update(table: VersionedTable, schema, cond: Column, change) -> tuple[DataFrame, bool]:
@@ -54,3 +56,19 @@ def strip_surname(spark: SparkSession, store: str, text: str = "?") -> DataFrame
     return hits.select(
         "customer_id", F.col("surname").alias("old_surname"), remove_literal(F.col("surname"), text).alias("new_surname")
     )
+
+
+def _stored(spark: SparkSession, folder: str, table: str, schema) -> str:
+    """The store that belongs to a raw table of ``folder``; the first run fills it with the table as delivered."""
+    store = VersionedTable(spark, run_folder(spark, f"stored_{table}", folder))
+    if store.current_version() is None:
+        store.commit(read_declared(spark, table_path(folder, table), schema, table))
+    return store.root
+
+
+def apply_flag_repair_job(spark: SparkSession, folder: str) -> DataFrame:
+    return apply_flag_repair(spark, _stored(spark, folder, "churn", CHURN))
+
+
+def strip_surname_job(spark: SparkSession, folder: str) -> DataFrame:
+    return strip_surname(spark, _stored(spark, folder, "customerinfo", RAW_CUSTOMERINFO))

@@ -68,6 +68,17 @@ ACCOUNT_SNAPSHOTS = T.StructType(
     ]
 )
 
+# A customer's newest balance and tenure, each with the time of its delivery.
+NEWEST_VALUES = T.StructType(
+    [
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("balance_at", T.TimestampNTZType()),
+        T.StructField("balance", MONEY),
+        T.StructField("tenure_at", T.TimestampNTZType()),
+        T.StructField("tenure", T.IntegerType()),
+    ]
+)
+
 # Dated events, which need no cleaning: table name -> declared schema.
 EVENT_SCHEMAS: dict[str, T.StructType] = {"exits": EXITS, "account_snapshots": ACCOUNT_SNAPSHOTS}
 

@@ -178,10 +178,14 @@ class VersionedTable:
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(self.path(v))
 
-    def commit(self, df: DataFrame) -> int:
-        """Publish ``df`` as the next version and return its number."""
+    def publish(self, write: Callable[[str], None]) -> int:
+        """Publish what ``write(folder)`` writes as the next version and return its number."""
         current = self.current_version()
         nxt = 0 if current is None else current + 1
-        if not publish_once(self.spark, self.path(nxt), lambda folder: df.write.parquet(folder)):
+        if not publish_once(self.spark, self.path(nxt), write):
             raise RuntimeError(f"version {nxt} of {self.root} was published by another run")
         return nxt
+
+    def commit(self, df: DataFrame) -> int:
+        """Publish ``df`` as the next version and return its number."""
+        return self.publish(lambda folder: df.write.parquet(folder))

@@ -8,10 +8,9 @@ column with nulls and carry on.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,34 +58,36 @@ def _file_key(spark: SparkSession, path: str) -> tuple:
     return (path, int(held.getLength()), int(held.getFileCount()), int(fs.getFileStatus(p).getModificationTime()))
 
 
-def _footer_schemas(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """An example file for each schema among the Parquet files of `path`, read from their footers."""
-    import pyarrow.parquet as pq
-    from pyarrow.fs import FileSystem, LocalFileSystem
+# Footers are small and reading them is mostly waiting, so many are read at a time.
+FOOTERS_AT_ONCE = 32
 
-    seen = set()
-    for batch in batches:
-        for path in batch["path"]:
-            local = path.startswith("file:")
-            fs, name = (LocalFileSystem(), "/" + path[5:].lstrip("/")) if local else FileSystem.from_uri(path)
-            schema = str(pq.read_schema(name, filesystem=fs).remove_metadata())
-            if schema not in seen:
-                seen.add(schema)
-                yield pd.DataFrame({"schema": [schema], "path": [path]})
+
+def _footer_schema(spark: SparkSession, path: str) -> str:
+    """The schema in the footer of a Parquet file, read through the session's own file systems."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    file = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(jvm.org.apache.hadoop.fs.Path(path), conf)
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(file)
+    try:
+        return reader.getFooter().getFileMetaData().getSchema().toString()
+    finally:
+        reader.close()
 
 
 def stored_schemas(spark: SparkSession, path: str) -> list[T.StructType]:
     """The different schemas of the Parquet files at ``path`` (read once per state of the files).
 
-    Of several files, Spark itself looks at one footer only. Here the tasks of a job read
-    them all, and one file of each kind is then described by Spark.
+    Of several files, Spark itself looks at one footer only. Here all footers are read, and
+    one file of each kind is then described by Spark. Any path that Spark can open will do.
     """
     key = _file_key(spark, path)
     if key not in _SCHEMA_SEEN:
-        files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path).select("path")
-        several = len(files.take(2)) > 1
-        kinds = files.mapInPandas(_footer_schemas, "schema string, path string").groupBy("schema").agg(F.min("path").alias("path"))
-        examples = [r.path for r in kinds.collect()] if several else [path]
+        listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path).select("path")
+        files = sorted(r.path for r in listed.collect())
+        if len(files) > 1:
+            with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+                examples = dict(zip(pool.map(lambda f: _footer_schema(spark, f), files), files)).values()
+        else:
+            examples = [path]
         _SCHEMA_SEEN[key] = [spark.read.parquet(p).schema for p in examples]
     return _SCHEMA_SEEN[key]
 

@@ -2,15 +2,18 @@
 
 import os
 import shutil
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from churnscope.plans import analyses, jobs, updates
-from churnscope.schemas import CHURN, RAW_CUSTOMERINFO
+from churnscope.plans import analyses, jobs, jobs_sql, updates
+from churnscope.schemas import CHURN, EVENT_SCHEMAS, RAW_CUSTOMERINFO
 from churnscope.sources.storage import VersionedTable, list_names
-from churnscope.sources.tables import SchemaMismatch, fits_broadcast, load_cleaned, load_raw
+from churnscope.sources.tables import SchemaMismatch, fits_broadcast, load_cleaned, load_raw, stored_schemas
+from tests.builders import account, money
 from tests.conftest import data
+from tests.oracle import assert_same
 
 SF = data("sf0.001")
 
@@ -155,9 +158,55 @@ def test_account_table_keeps_its_versions(spark, scratch_dir):
     repaired = jobs.write_cleaned_churn(spark, SF, store)
     assert repaired.where(both).count() == 0
     assert VersionedTable(spark, store).read(0).where(both).count() > 0
-    jobs.refresh_account_table(spark, SF, store)
-    jobs.refresh_account_table(spark, SF, store)
-    assert VersionedTable(spark, store).versions() == [0, 1, 2]
+    jobs.write_cleaned_churn(spark, SF, store)
+    assert VersionedTable(spark, store).versions() == [0, 1]
+
+
+def deliver(spark, folder, rows):
+    """Replace the snapshots of `folder` by some rows made up for the test."""
+    snapshots = spark.createDataFrame(rows, EVENT_SCHEMAS["account_snapshots"])
+    snapshots.write.mode("overwrite").parquet(os.path.join(folder, "account_snapshots.parquet"))
+
+
+@pytest.mark.parametrize("registered", [False, True])
+def test_deliveries_in_turn_all_count(spark, scratch_dir, registered):
+    folder = copy_of_raw(scratch_dir)
+    accounts = [account(1, balance=10, tenure=1), account(1, balance=20, tenure=1), account(2, balance=5, exited=1, active=1), account(3, balance=None)]
+    os.remove(os.path.join(folder, "churn.parquet"))
+    spark.createDataFrame(accounts, CHURN).write.parquet(os.path.join(folder, "churn.parquet"))
+    store = os.path.join(scratch_dir, "store")
+    refresh = lambda: jobs.refresh_account_table_job(spark, folder) if registered else jobs.refresh_account_table(spark, folder, store)
+    found = lambda: sorted((r.customer_id, r.tenure, int(r.balance), r.is_active_member) for r in refresh().collect())
+    day = lambda month: datetime(2020, month, 1)
+    first = [(1, day(3), 4, money(300)), (2, day(3), None, money(50)), (3, day(2), 1, money(7)), (9, day(1), 1, money(1))]
+    second = [(1, day(2), 9, money(900)), (1, day(4), None, money(400)), (3, day(1), 8, money(8))]
+    deliver(spark, folder, first)
+    assert found() == [(1, 4, 300, 0), (2, 3, 50, 0), (3, 1, 7, 0)]
+    deliver(spark, folder, second)
+    both = [(1, 4, 400, 0), (2, 3, 50, 0), (3, 1, 7, 0)]
+    assert found() == both and found() == both
+    if not registered:
+        assert VersionedTable(spark, store).versions() == [0, 1]
+
+
+def test_update_jobs_change_their_stored_table_once(spark, scratch_dir):
+    folder = copy_of_raw(scratch_dir)
+    for job, sql in [(updates.apply_flag_repair_job, jobs_sql.APPLY_FLAG_REPAIR_UPDATE_SQL), (updates.strip_surname_job, jobs_sql.STRIP_SURNAME_UPDATE_SQL)]:
+        changed = job(spark, folder)
+        assert_same(changed, folder, sql)
+        assert changed.count() > 0 and job(spark, folder).count() == 0
+
+
+def test_several_files_load_from_any_path_that_spark_opens(spark, scratch_dir):
+    """A path that only Hadoop's file access knows, as that of an object store."""
+    path = os.path.join(scratch_dir, "churn.parquet")
+    spark.read.parquet(os.path.join(SF, "churn.parquet")).repartition(3).write.parquet(path)
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.bank.link./data", f"file:{scratch_dir}")
+    assert len(stored_schemas(spark, "viewfs://bank/data/churn.parquet")) == 1
+    assert load_raw(spark, "viewfs://bank/data").churn.count() == spark.read.parquet(path).count()
+    spark.range(3).selectExpr("id AS customer_id").coalesce(1).write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch):
+        load_raw(spark, "viewfs://bank/data").churn
 
 
 @pytest.mark.parametrize("change", [lambda df: df.drop("tenure"), lambda df: df.withColumn("tenure", F.col("tenure").cast("string"))])

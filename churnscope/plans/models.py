@@ -8,6 +8,7 @@ by a hash of the customer number, which is stable across runs and partitionings.
 
 from __future__ import annotations
 
+import math
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -16,12 +17,14 @@ from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import AFTSurvivalRegression
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.functions.numeric import percent
+from churnscope.plans.movements import durations
 from churnscope.sources.storage import exists, publish_once
 from churnscope.sources.tables import Tables
 
@@ -229,3 +232,31 @@ def kmeans_customer_segments(t: Tables, k: int = 5, seed: int = 3) -> DataFrame:
         percent(F.col("exited_customers"), F.col("customers"), 2).alias("exit_rate"),
         *[F.round(f"avg_{c}", 2).alias(f"avg_{c}") for c in SEGMENT_FEATURES],
     )
+
+
+def exit_time_factors(t: Tables, exits: DataFrame) -> DataFrame:
+    """What each attribute multiplies the time to exit by, all else equal.
+
+    A Weibull model of accelerated failure times, in which customers who haven't left count with the
+    time they have stayed so far. The ratios are for ten more years of age, for 100 more points of
+    credit score, and for each category value against the lowest one. Only customers whose rows agree
+    on every attribute take part.
+    """
+    one = lambda c: F.when(F.min(c) == F.max(c), F.min(c)).alias(c)
+    people = t.customerinfo.groupBy("customer_id").agg(*map(one, ["age", "gender_id", "geography_id"]))
+    accounts = t.churn.groupBy("customer_id").agg(*map(one, ["credit_score", "num_of_products", "has_cr_card"]))
+    rows = durations(t.customerinfo, exits).where("days > 0").join(people, "customer_id").join(accounts, "customer_id").dropna()
+    numbers = {"age": 10.0, "credit_score": 100.0}
+    with cached_for_fit(rows) as cached:
+        known, flags = {}, []
+        for c in CATEGORICAL_FEATURES:
+            known[c] = sorted(r[0] for r in cached.where("gone = 1").select(c).distinct().collect())
+            flags += [(f"{c}={v}", F.when(F.col(c) == v, 1.0).otherwise(0.0)) for v in known[c][1:]]
+        if not all(known.values()):
+            return rows.sparkSession.createDataFrame([], "factor string, time_ratio double")
+        columns = [(c, F.col(c) / unit) for c, unit in numbers.items()] + flags
+        seen = cached.where(" AND ".join(f"{c} IN ({', '.join(map(str, values))})" for c, values in known.items()))
+        features = seen.select(F.col("days").cast("double").alias("label"), F.col("gone").cast("double").alias("censor"), array_to_vector(F.array(*(x for _, x in columns))).alias("features"))
+        fitted = AFTSurvivalRegression(maxIter=500, tol=1e-10).fit(features)
+    ratios = [(name, math.exp(w)) for (name, _), w in zip(columns, fitted.coefficients.toArray())]
+    return rows.sparkSession.createDataFrame(ratios, "factor string, time_ratio double")

@@ -6,8 +6,12 @@ date), so repeated deliveries and customers with many rows cost one row in the j
 
 from __future__ import annotations
 
+import math
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from churnscope.functions.bands import AGE_BRACKETS, CREDIT_BANDS
 from churnscope.functions.numeric import percent, round_ratio
@@ -15,6 +19,7 @@ from churnscope.operators.lookups import decode
 from churnscope.operators.rates import per_customer_flags
 from churnscope.plans.profiles import churn_segment_matrix
 from churnscope.schemas import CHURN
+from churnscope.sources.storage import materialize
 from churnscope.sources.tables import Tables
 
 
@@ -60,24 +65,37 @@ def monthly_churn_rate(t: Tables, exits: DataFrame) -> DataFrame:
     )
 
 
-def customer_survival_by_region(t: Tables, exits: DataFrame) -> DataFrame:
-    """Product-limit estimate of the share still with the bank after each number of days, per region.
+def durations(customerinfo: DataFrame, exits: DataFrame) -> DataFrame:
+    """Per customer, how many days they have been with the bank and whether they have left (gone).
 
-    Customers who have not left are counted as at risk until the latest exit date on record.
+    Customers who have not left are counted until the latest exit date on record.
     """
     last = exits.agg(F.max("exit_date").alias("last"))
-    durations = (
-        memberships(t.customerinfo, exits)
+    return (
+        memberships(customerinfo, exits)
         .join(F.broadcast(last), F.col("joined") <= F.col("last"))  # a single row
         .select("customer_id", F.date_diff(F.coalesce("left", "last"), "joined").alias("days"), F.col("left").isNotNull().cast("int").alias("gone"))
     )
+
+
+def _members_by_day(t: Tables, exits: DataFrame) -> DataFrame:
+    """Per region and duration in days: its members with that duration, and how many of them left."""
     regions = t.customerinfo.select("customer_id", "geography_id").distinct()
     regions = decode(regions, t.lookup("geographies"), "geography_id", "geography_id").select("customer_id", "geography_location").distinct()
-    per_day = (
-        durations.join(regions, "customer_id")
+    return (
+        durations(t.customerinfo, exits)
+        .join(regions, "customer_id")
         .groupBy("geography_location", "days")
         .agg(F.count("*").alias("n"), F.sum("gone").alias("exited_customers"))
     )
+
+
+def customer_survival_by_region(t: Tables, exits: DataFrame) -> DataFrame:
+    """Product-limit estimate of the share still with the bank after each number of days, per region.
+
+    Customers who have not left are counted as at risk until the latest exit date on record.
+    """
+    per_day = _members_by_day(t, exits)
     # One row per region and day reaches these windows.
     region = Window.partitionBy("geography_location")
     return (
@@ -88,6 +106,54 @@ def customer_survival_by_region(t: Tables, exits: DataFrame) -> DataFrame:
     )
 
 
+@F.pandas_udf(DoubleType())
+def chi_square_tail(value: pd.Series) -> pd.Series:
+    """The chance of at least this value in the chi-square distribution with one degree of freedom."""
+    return value.map(lambda x: math.erfc(math.sqrt(x / 2)), na_action="ignore")
+
+
+def survival_difference_by_region(t: Tables, exits: DataFrame) -> DataFrame:
+    """Log-rank test of each region's members against all others.
+
+    A region's expected exits are the hazard that all members together faced, summed up over the days
+    that each of its own members stayed. Its number at risk only changes on its members' own
+    durations, so between two of them the terms of the variance are taken from running sums.
+    """
+    per_day = materialize(_members_by_day(t, exits))
+    # One row per duration in days reaches these windows.
+    at_risk = F.sum("n").over(Window.orderBy(F.desc("days"))).cast("double")
+    so_far = Window.orderBy("days")
+    x, n = F.col("x"), F.col("at_risk")
+    weight = F.when(n > 1, x * (n - x) / (n * (n - 1))).otherwise(0.0)
+    overall = (
+        per_day.groupBy("days")
+        .agg(F.sum("n").alias("n"), F.sum("exited_customers").alias("x"))
+        .withColumn("at_risk", at_risk)
+        .select("days", F.sum(x / n).over(so_far).alias("hazard"), F.sum(weight).over(so_far).alias("linear"), F.sum(weight / n).over(so_far).alias("square"))
+    )
+    region = Window.partitionBy("geography_location")
+    steps = per_day.join(overall, "days").withColumns(
+        {
+            "own_risk": F.sum("n").over(region.orderBy(F.desc("days"))).cast("double"),
+            "square_step": F.col("square") - F.coalesce(F.lag("square").over(region.orderBy("days")), F.lit(0.0)),
+        }
+    )
+    sums = steps.groupBy("geography_location").agg(
+        F.sum("n").alias("customers"),
+        F.sum("exited_customers").alias("exited_customers"),
+        F.sum(F.col("n") * F.col("hazard")).alias("expected_exits"),
+        F.sum(F.col("n") * F.col("linear")).alias("linear"),
+        F.sum(F.col("own_risk") * F.col("own_risk") * F.col("square_step")).alias("square"),
+    )
+    variance = F.col("linear") - F.col("square")
+    off = F.col("exited_customers") - F.col("expected_exits")
+    # Both sums are equal where a region has all members at risk; what is left then is rounding.
+    chi_square = F.when(variance > F.col("linear") * 1e-12, off * off / variance)
+    return sums.select("geography_location", "customers", "exited_customers", "expected_exits", chi_square.alias("chi_square")).withColumn(
+        "p_value", chi_square_tail("chi_square")
+    )
+
+
 def reconcile_exits(t: Tables, exits: DataFrame) -> DataFrame:
     """Customers whose exit dates, exit flags and joining dates contradict each other, one row per issue."""
     dated = (

@@ -47,6 +47,51 @@ SELECT geography_location, days, at_risk, exited_customers,
 FROM risks WHERE exited_customers > 0
 """)
 
+#: Without the p-value, which plain SQL has no function for.
+SURVIVAL_DIFFERENCE_BY_REGION_SQL = with_cleaned(f"""{_MEMBERS}
+, durations AS (
+    SELECT DISTINCT g.geography_location, m.customer_id, m.gone IS NOT NULL AS has_left,
+           CAST(coalesce(m.gone, l.day) - m.joined AS INTEGER) AS days
+    FROM members m JOIN (SELECT max(exit_date) AS day FROM exits) l ON m.joined <= l.day
+    JOIN ci USING (customer_id) JOIN geographies g ON ci.geography_id = g.geography_id
+), totals AS (
+    SELECT days, count(*) AS c, count(*) FILTER (has_left) AS x FROM durations GROUP BY 1
+), events AS (
+    SELECT days, x, n FROM (SELECT *, sum(c) OVER (ORDER BY days DESC) AS n FROM totals) WHERE x > 0
+), regions AS (
+    SELECT geography_location, count(*) AS customers, count(*) FILTER (has_left) AS exited_customers FROM durations GROUP BY 1
+), risks AS (
+    SELECT r.geography_location, e.days, e.x, e.n, count(d.customer_id) AS r
+    FROM regions r CROSS JOIN events e LEFT JOIN durations d ON d.geography_location = r.geography_location AND d.days >= e.days
+    GROUP BY 1, 2, 3, 4
+), sums AS (
+    SELECT geography_location, sum(x * r / n) AS expected_exits,
+           sum(CASE WHEN n > 1 THEN x * (r / n) * (1 - r / n) * (n - x) / (n - 1) ELSE 0 END) AS variance
+    FROM risks GROUP BY 1
+)
+SELECT geography_location, customers, exited_customers, expected_exits,
+       CASE WHEN variance > 0 THEN (exited_customers - expected_exits) ** 2 / variance END AS chi_square
+FROM regions JOIN sums USING (geography_location)
+""")
+
+POSSIBLE_DUPLICATE_CUSTOMERS_SQL = with_cleaned(r"""
+, people AS (
+    SELECT DISTINCT customer_id, age, gender_id, geography_id, bank_doj, regexp_replace(lower(surname), '^\s+|\s+$', '', 'g') AS name FROM ci
+)
+SELECT a.customer_id, b.customer_id AS other_customer_id, CAST(min(levenshtein(a.name, b.name)) AS INTEGER) AS surname_edits
+FROM people a JOIN people b USING (age, gender_id, geography_id, bank_doj)
+WHERE a.customer_id < b.customer_id AND a.name != '' AND b.name != '' AND levenshtein(a.name, b.name) <= 1
+GROUP BY 1, 2
+""")
+
+#: Who is scored and whether they left; the probabilities are a model's.
+EXIT_WARNING_CUSTOMERS_SQL = with_cleaned("""
+, gone AS (SELECT customer_id, min(exit_date) AS exit_date FROM exits GROUP BY 1)
+SELECT customer_id, CAST(coalesce(any_value(exit_date) > any_value(day), false) AS INTEGER) AS exited
+FROM ci LEFT JOIN gone USING (customer_id), (SELECT max(exit_date) - 180 AS day FROM exits)
+GROUP BY 1 HAVING min(bank_doj) <= any_value(day) AND coalesce(any_value(exit_date) > any_value(day), true)
+""")
+
 RECONCILE_EXITS_SQL = with_cleaned("""
 , dated AS (
     SELECT customer_id, min(exit_date) AS exit_date, count(DISTINCT exit_date) AS dates

@@ -17,7 +17,7 @@ from churnscope.functions.bands import AGE_BRACKETS, BALANCE_RANGES_CORRECTED, C
 from churnscope.functions.numeric import exact_double, percent, round_ratio
 from churnscope.operators.lookups import decode
 from churnscope.operators.pairs import collapse, moved_products, moved_sum, near_mean, pair_correlation, pair_moments, times
-from churnscope.operators.rates import customer_exit_rates, joined_exit_rates
+from churnscope.operators.rates import customer_exit_rates, joined_exit_rates, per_customer_flags
 from churnscope.operators.ranking import exact_quantiles, top_k_per_group, value_ranks
 from churnscope.sources.tables import Tables
 
@@ -73,13 +73,41 @@ def gender_region_churn(t: Tables) -> DataFrame:
     return joined_exit_rates(customers, ["geography_location", "gender_category"], t.churn)
 
 
-def churn_segment_matrix(t: Tables) -> DataFrame:
-    """Exit rate for every region, gender, age bracket and credit band combination present."""
+SEGMENT = ["geography_location", "gender_category", "age_bracket", "credit_band"]
+
+
+def _segment_sides(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """Customers with the first three columns of SEGMENT, and account rows with the last."""
     customers = _customers(t, "geography_id", "gender_id", AGE_BRACKETS.label(F.col("age")).alias("age_bracket")).distinct()
     customers = _with_gender(t, _with_region(t, customers))
-    accounts = t.churn.withColumn("credit_band", CREDIT_BANDS.label(F.col("credit_score")))
-    return joined_exit_rates(
-        customers, ["geography_location", "gender_category", "age_bracket"], accounts, ["credit_band"]
+    return customers, t.churn.withColumn("credit_band", CREDIT_BANDS.label(F.col("credit_score")))
+
+
+def churn_segment_matrix(t: Tables) -> DataFrame:
+    """Exit rate for every region, gender, age bracket and credit band combination present."""
+    customers, accounts = _segment_sides(t)
+    return joined_exit_rates(customers, SEGMENT[:3], accounts, SEGMENT[3:])
+
+
+def churn_segment_subtotals(t: Tables) -> DataFrame:
+    """Exit rates as in :func:`churn_segment_matrix`, and for every subset of its four columns down to none.
+
+    A column outside the subset is null. Customers can't be added up over segments, since one
+    may be in several: each is counted once in every group. The join leaves a customer's rows
+    together, so that only finished counts per group are shuffled afterwards.
+    """
+    customers, accounts = _segment_sides(t)
+    rows = customers.select("customer_id", *SEGMENT[:3]).distinct().join(per_customer_flags(accounts, SEGMENT[3:], {"_exited": F.col("exited") == 1}), "customer_id")
+    level = F.col("_level")
+    kept = {c: F.when(level.bitwiseAND(F.lit(1 << i)) != 0, F.col(c)) for i, c in enumerate(SEGMENT)}
+    return (
+        rows.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(SEGMENT) - 1))))
+        .withColumns(kept)
+        .groupBy("customer_id", "_level", *SEGMENT)
+        .agg(F.max("_exited").alias("_exited"))
+        .groupBy("_level", *SEGMENT)
+        .agg(F.count("*").alias("customers"), F.sum("_exited").cast("long").alias("exited_customers"))
+        .select(*SEGMENT, "customers", "exited_customers", percent(F.col("exited_customers"), F.col("customers"), 2).alias("exit_rate"))
     )
 
 

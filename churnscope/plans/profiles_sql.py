@@ -57,6 +57,18 @@ CHURN_SEGMENT_MATRIX_SQL = _exit_rates_sql(
     ],
     _CI_CH_REGION_GENDER,
 )
+CHURN_SEGMENT_SUBTOTALS_SQL = with_cleaned(f"""
+, joined AS (
+    SELECT geography_location, gender_category, {age_bracket("age")} AS age_bracket, {credit_segment("credit_score")} AS credit_band,
+           customer_id, exited
+    FROM ({_CI_CH_REGION_GENDER})
+), counted AS (
+    SELECT geography_location, gender_category, age_bracket, credit_band, count(DISTINCT customer_id) AS customers,
+           count(DISTINCT customer_id) FILTER (exited = 1) AS exited_customers
+    FROM joined GROUP BY CUBE (geography_location, gender_category, age_bracket, credit_band)
+)
+SELECT *, {ratio("100 * exited_customers", "customers", 2)} AS exit_rate FROM counted WHERE customers > 0
+""")
 JOIN_COHORT_CHURN_SQL = _exit_rates_sql(
     [("CAST(year(bank_doj) AS INTEGER)", "join_year"), ("CAST(month(bank_doj) AS INTEGER)", "join_month")], _CI_CH
 )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnscope.operators import audits
 from churnscope.operators.cleaning import clean, clean_customerinfo
-from churnscope.plans import analyses, estimates, jobs, models, movements, profiles
+from churnscope.plans import analyses, estimates, exit_warnings, identities, jobs, models, movements, profiles
 from churnscope.schemas import CHURN, CLEAN_CUSTOMERINFO, RAW_CUSTOMERINFO
 from churnscope.sources.tables import Tables, load_events, load_raw
 from churnscope.streaming import jobs as streams
@@ -265,6 +265,29 @@ def reconcile_exits(spark: SparkSession, folder: str) -> DataFrame:
     return movements.reconcile_exits(cleaned(spark, folder), load_events(spark, folder, "exits"))
 
 
+def survival_difference_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    return movements.survival_difference_by_region(cleaned(spark, folder), load_events(spark, folder, "exits"))
+
+
+def churn_segment_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.churn_segment_subtotals(cleaned(spark, folder))
+
+
+def possible_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return identities.possible_duplicate_customers(cleaned(spark, folder).customerinfo)
+
+
+def exit_time_factors(spark: SparkSession, folder: str) -> DataFrame:
+    return models.exit_time_factors(cleaned(spark, folder), load_events(spark, folder, "exits"))
+
+
+def exit_warning_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the forecast of the next exits for ``folder`` with its model and quality; return the scores."""
+    events = [load_events(spark, folder, name) for name in ("exits", "account_snapshots")]
+    out = jobs.run_folder(spark, "exit_warning_scores", folder)
+    return exit_warnings.publish_exit_warnings(spark, cleaned(spark, folder).customerinfo, *events, out)
+
+
 def balance_change_by_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return movements.balance_change_by_snapshot(load_events(spark, folder, "account_snapshots"), load_events(spark, folder, "exits"))
 

@@ -1,5 +1,7 @@
 """Every query with an expected-result SQL statement returns the same rows as DuckDB does."""
 
+import math
+
 import pytest
 
 from churnscope import runs
@@ -26,13 +28,13 @@ PAIRS = {
         "credit_score_histogram", "churn_kpi_summary", "monthly_join_running_total", "joins_year_over_year",
         "top_balances_per_region", "balance_outliers_by_region", "high_value_churners",
         "corr_salary_balance_by_region", "balance_decile_churn", "balance_quartiles_by_region",
-        "churn_rate_by_balance_range", "churn_rate_by_salary_band"]},
+        "churn_rate_by_balance_range", "churn_rate_by_salary_band", "churn_segment_subtotals"]},
     **{n: (getattr(runs, n), getattr(audits_sql, f"{n.upper()}_SQL")) for n in [
         "audit_exited_active", "audit_nulls_churn", "audit_nulls_customerinfo", "audit_surname_chars",
         "audit_join_dates", "audit_repeated_churn_rows", "audit_duplicate_keys", "audit_orphan_customers",
         "audit_lookup_coverage"]},
     **{n: (getattr(runs, n), getattr(movements_sql, f"{n.upper()}_SQL")) for n in [
-        "monthly_churn_rate", "reconcile_exits", "balance_change_by_snapshot"]},
+        "monthly_churn_rate", "reconcile_exits", "balance_change_by_snapshot", "possible_duplicate_customers"]},
     "refresh_account_table": (jobs.refresh_account_table_job, movements_sql.REFRESH_ACCOUNT_TABLE_SQL),
     "retention_target_list": (jobs.retention_target_list_job, movements_sql.RETENTION_TARGET_LIST_SQL),
     "approx_balance_quantiles_by_region": (
@@ -70,3 +72,13 @@ def test_survival_matches_expected_sql(spark, folder):
     assert found.columns == columns and expected
     by_key = {tuple(r)[:4]: r.survival for r in found.collect()}
     assert by_key == pytest.approx({r[:4]: r[4] for r in expected}, abs=1e-9)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_survival_difference_matches_expected_sql(spark, folder):
+    columns, expected = duckdb_rows(data(folder), movements_sql.SURVIVAL_DIFFERENCE_BY_REGION_SQL)
+    found = runs.survival_difference_by_region(spark, data(folder))
+    assert found.columns == [*columns, "p_value"] and expected
+    tails = [(*r, None if r[4] is None else math.erfc(math.sqrt(r[4] / 2))) for r in expected]
+    for got, want in zip(sorted(map(tuple, found.collect())), sorted(tails)):
+        assert got[:3] == want[:3] and got[3:] == pytest.approx(want[3:], rel=1e-7)

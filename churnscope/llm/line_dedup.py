@@ -16,7 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnscope.llm.scratch import saved
+from churnscope.llm.scratch import saved, written
+from churnscope.sources.tables import fits_broadcast
 
 PASSAGE_WORDS = 25
 WINDOW_WORDS = 25
@@ -24,6 +25,9 @@ WINDOW_WORDS = 25
 KEY = ["id", "text_hash"]
 SPACE = " \t\n\x0b\f\r"
 LOW_BITS = 0xFFFFFFFF
+ALL_WORDS = 0x7FFFFFFF
+#: So many keys of texts (two integers each) are sent to every task; more are joined by shuffle.
+MOST_SENT_KEYS = 1_000_000
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -78,12 +82,6 @@ def _winnowed(text: Column, passage_words: int, window_words: int) -> Column:
     return _let(_pieces(text), lambda p: _let(_over(_hashes(p), passage_words, F.xxhash64), lambda h: _let(chosen(p, h), with_last)))
 
 
-def fingerprints(texts: DataFrame, passage_words: int = PASSAGE_WORDS, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """The fingerprints of each text of (id, text_hash, text)."""
-    found = _winnowed(F.col("text"), passage_words, window_words)
-    return texts.select(*KEY, F.explode(found).alias("found")).select(*KEY, "found.*")
-
-
 def _equal_runs(words: Column, others: Column, shift: Column, passage_words: int) -> Column:
     """Where `words` equal the `others` that stand `shift` places earlier, for `passage_words` words at least:
     the first place of each run and the one behind it."""
@@ -106,30 +104,41 @@ def repeated_runs(texts: DataFrame, passage_words: int = PASSAGE_WORDS, window_w
     Earlier means in a document with a smaller id (then text hash), or before in the same one.
     The first occurrence of every passage stays: each run found has an equal one before it.
     """
-    prints = saved(fingerprints(texts, passage_words, window_words))
+    # One row a text, as a table: exploded and as a checkpoint, the fingerprints take four times the space.
+    found = written(texts.select(*KEY, _winnowed(F.col("text"), passage_words, window_words).alias("found")))
+    prints = found.select(*KEY, F.explode("found").alias("found")).select(*KEY, "found.*")
     place = F.struct(*KEY, "at")
     heads = prints.where("since is null")
-    first = heads.groupBy("print").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last")
+    first = heads.groupBy("print").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     across = (
         heads.join(first, "print")
         .where(place != F.col("first"))
         .select(*KEY, F.col("first.id").alias("other_id"), F.col("first.text_hash").alias("other_hash"), (F.col("at") - F.col("first.at")).alias("shift"))
     )
     within = prints.where("since > 0").select(*KEY, F.col("id").alias("other_id"), F.col("text_hash").alias("other_hash"), F.col("since").alias("shift"))
-    matches = saved(across.union(within).distinct())
-    asked = matches.select(*KEY).union(matches.select("other_id", "other_hash")).distinct().toDF("asked_id", "asked_hash")
+    matches = saved(across.union(within).groupBy(*KEY, "other_id", "other_hash").agg(F.collect_set("shift").alias("shifts")))
+    # A copy of a whole text repeats all of it, which needs no comparison.
+    copied = (F.col("text_hash") == F.col("other_hash")) & ~F.col("id").eqNullSafe(F.col("other_id"))
+    whole = F.array(F.struct(F.lit(0).alias("low"), F.lit(ALL_WORDS).alias("high")))
+    compared = matches.where(~copied)
+    asked = compared.select(*KEY).union(compared.select("other_id", "other_hash")).distinct().toDF("asked_id", "asked_hash")
     same = F.col("id").eqNullSafe(F.col("asked_id")) & (F.col("text_hash") == F.col("asked_hash"))
-    known = saved(texts.join(asked, same, "left_semi").dropDuplicates(KEY))
+    asked = F.broadcast(asked) if fits_broadcast(asked, MOST_SENT_KEYS) else asked
+    known = written(texts.join(asked, same, "left_semi").dropDuplicates(KEY))
     own = known.toDF("own_id", "own_hash", "own_text")
     other = known.toDF("source_id", "source_hash", "source_text")
     runs = _let(
         _hashes(_pieces(F.col("own_text"))),
-        lambda a: _let(_hashes(_pieces(F.col("source_text"))), lambda b: _equal_runs(a, b, F.col("shift"), passage_words)),
+        lambda a: _let(
+            _hashes(_pieces(F.col("source_text"))),
+            lambda b: F.flatten(F.transform("shifts", lambda shift: _equal_runs(a, b, shift, passage_words))),
+        ),
     )
     return (
-        matches.join(other, F.col("other_id").eqNullSafe(F.col("source_id")) & (F.col("other_hash") == F.col("source_hash")))
+        compared.join(other, F.col("other_id").eqNullSafe(F.col("source_id")) & (F.col("other_hash") == F.col("source_hash")))
         .join(own, F.col("id").eqNullSafe(F.col("own_id")) & (F.col("text_hash") == F.col("own_hash")))
         .select(*KEY, runs.alias("runs"))
+        .union(matches.where(copied).select(*KEY, whole))
         .groupBy(*KEY)
         .agg(F.array_distinct(F.flatten(F.collect_list("runs"))).alias("runs"))
         .where(F.size("runs") > 0)
@@ -149,8 +158,8 @@ def _without(text: Column, runs: Column) -> Column:
         between = F.when(ends == "", F.when(F.contains(a, F.lit("\n")), a).otherwise(b)).otherwise(F.concat(F.regexp_replace(a, r"\n?[^\n]*\z", ""), ends))
         return F.concat(between, F.ltrim(behind, F.lit(SPACE)))
 
-    def goes(at: Column) -> Column:
-        return F.exists(runs, lambda r: (r["low"] <= at) & (at < r["high"]))
+    def goes(at: Column, size: Column) -> Column:  # the last piece is the one that was added
+        return (at < size - 1) & F.exists(runs, lambda r: (r["low"] <= at) & (at < r["high"]))
 
     def rest(pieces: Column, kept: Column) -> Column:
         before = F.concat(F.array(F.lit(-1)), kept)  # one longer than `kept`; the null from that is not joined
@@ -158,8 +167,9 @@ def _without(text: Column, runs: Column) -> Column:
         return F.array_join(F.zip_with(kept, before, piece), "")
 
     def result(pieces: Column) -> Column:
-        kept = F.filter(F.sequence(F.lit(0), F.size(pieces) - 1), lambda at: ~goes(at))
-        parts = F.filter(pieces, lambda x, at: goes(at) & (F.contains(x, F.lit("\n")) | ~goes(at - 1)))
+        size = F.size(pieces)
+        kept = F.filter(F.sequence(F.lit(0), size - 1), lambda at: ~goes(at, size))
+        parts = F.filter(pieces, lambda x, at: goes(at, size) & (F.contains(x, F.lit("\n")) | ~goes(at - 1, size)))
         inner = _let(_let(kept, lambda k: rest(pieces, k)), lambda x: F.substring(x, F.lit(2), F.length(x) - 3))
         return F.struct(inner.alias("text"), F.size(parts).alias("n"))
 

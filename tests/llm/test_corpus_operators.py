@@ -65,6 +65,15 @@ def test_lines_repeated_in_later_documents_go(spark):
     assert line_dedup.drop_repeated_lines(docs(spark, texts).limit(0)).count() == 0
 
 
+def test_copies_of_whole_texts_go(spark):
+    lines = [" ".join(f"w{i}x{j}" for j in range(15)) for i in range(4)]
+    text = "  " + "\n\n".join(lines) + " \n"
+    texts = [text, text, "\n".join([*lines, "end"]), text, " ".join(lines[0].split()[:9]), " ".join(lines[0].split()[:9])]
+    found = line_dedup.drop_repeated_lines(docs(spark, texts * 2)).orderBy("doc_id").collect()
+    assert [r.text for r in found] == [text, "", "end", "", texts[4], texts[5], "", "", "end", "", texts[4], texts[5]]
+    assert [r.lines_removed for r in found] == [0, 4, 4, 4, 0, 0] + [4, 4, 4, 4, 0, 0]
+
+
 def test_passages_repeated_inside_lines_go(spark):
     word = (f"w{i}" for i in itertools.count())
     some = lambda n: " ".join(next(word) for _ in range(n))

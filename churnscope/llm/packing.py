@@ -42,8 +42,10 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.whole = [*added, "\x1c", "\x1d", "\x1e", "\x1f"]  # the last four are white space to Python alone
+        self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)  # pieces that end a word
+        self.closes[[i for piece, i in self.tokenizer.get_vocab().items() if piece.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -51,35 +53,42 @@ class WordTokenizer:
         if len(self.known) > MOST_WORDS:
             self.known.clear()
         if len(self.parts) > 2 * MOST_WORDS:
-            self.parts.clear()
+            self.parts = {"": b""}
         self._learn({w for words in split if words for w in words if w not in self.known})
         known = self.known.__getitem__
         return [self._whole(t) if words is None else b"".join(map(known, words)) for t, words in zip(texts, split)]
 
-    @staticmethod
-    def _head(word: str) -> str:
-        """The letters of a word that is nothing else but full stops or commas behind them, or the word."""
-        head = word.rstrip(".,")
-        return head if head.isalpha() and "\u03a3" not in head else word  # a capital sigma's small form depends on its place
-
     def _learn(self, words: set[str]) -> None:
-        heads = set(map(self._head, words))
-        tails = {w[len(h) :] for w in words if len(h := self._head(w)) < len(w)}
-        small = {h.lower() if h.isalpha() else h for h in heads}
-        new = [w for w in small | tails if w not in self.parts]
+        """Remember the ids of `words`. A word that is letters and marks behind them is put together from both."""
+        heads, tails = [], []
+        for word in words:
+            head = word.rstrip(".,")
+            if head.isalpha() and "\u03a3" not in head:  # a capital sigma's small form depends on its place
+                heads.append(head.lower())
+                tails.append(word[len(head) :])
+            else:
+                heads.append(word)
+                tails.append("")
+        new = {*heads, *tails} - self.parts.keys()
+        self._encode_parts([w for w in new if w.isalpha()])
+        self._encode_parts([w for w in new if not w.isalpha()])
+        part = self.parts.__getitem__
+        self.known.update(zip(words, map(bytes.__add__, map(part, heads), map(part, tails))))
+
+    def _encode_parts(self, new: list[str]) -> None:
         for low in range(0, len(new), 5000):
             part = new[low : low + 5000]
-            found = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
-            starts = np.cumsum([0, *(len(w) + 1 for w in part)])
-            ends = np.searchsorted([a for a, _ in found.offsets], starts).tolist()
-            raw = np.array(found.ids, "<u4").tobytes()
+            text, ends = " ".join(part), []
+            if part[0].isalpha():  # then so are all, and each should end with the one piece that closes a word
+                ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+                ends = [0, *(np.flatnonzero(self.closes[ids]) + 1).tolist()]
+            if len(ends) != len(part) + 1:
+                found = self.tokenizer.encode(text, add_special_tokens=False)
+                ids, starts = np.array(found.ids, "<u4"), np.cumsum([0, *(len(w) + 1 for w in part)])
+                ends = np.searchsorted([a for a, _ in found.offsets], starts).tolist()
+            raw = ids.tobytes()
             for word, a, b in zip(part, ends, ends[1:]):
                 self.parts[word] = raw[4 * a : 4 * b]
-        parts = self.parts
-        for word in words:
-            head = self._head(word)
-            ids = parts[head.lower() if head.isalpha() else head]
-            self.known[word] = ids + parts[word[len(head) :]] if len(head) < len(word) else ids
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()

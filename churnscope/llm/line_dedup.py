@@ -158,18 +158,20 @@ def _without(text: Column, runs: Column) -> Column:
         between = F.when(ends == "", F.when(F.contains(a, F.lit("\n")), a).otherwise(b)).otherwise(F.concat(F.regexp_replace(a, r"\n?[^\n]*\z", ""), ends))
         return F.concat(between, F.ltrim(behind, F.lit(SPACE)))
 
-    def goes(at: Column, size: Column) -> Column:  # the last piece is the one that was added
-        return (at < size - 1) & F.exists(runs, lambda r: (r["low"] <= at) & (at < r["high"]))
-
     def rest(pieces: Column, kept: Column) -> Column:
         before = F.concat(F.array(F.lit(-1)), kept)  # one longer than `kept`; the null from that is not joined
         piece = lambda at, last: F.when(at == last + 1, F.get(pieces, at)).otherwise(joined(F.get(pieces, last + 1), F.get(pieces, at)))
         return F.array_join(F.zip_with(kept, before, piece), "")
 
     def result(pieces: Column) -> Column:
-        size = F.size(pieces)
-        kept = F.filter(F.sequence(F.lit(0), size - 1), lambda at: ~goes(at, size))
-        parts = F.filter(pieces, lambda x, at: goes(at, size) & (F.contains(x, F.lit("\n")) | ~goes(at - 1, size)))
+        # The last piece is the one that was added.
+        places = F.sequence(F.lit(0), F.size(pieces) - 2)
+        goes = F.concat(F.transform(places, lambda at: F.exists(runs, lambda r: (r["low"] <= at) & (at < r["high"]))), F.array(F.lit(False)))
+        return _let(goes, lambda flags: without(pieces, flags))
+
+    def without(pieces: Column, goes: Column) -> Column:
+        kept = F.filter(F.transform(goes, lambda x, at: F.when(~x, at)), lambda at: at.isNotNull())
+        parts = F.filter(pieces, lambda x, at: F.get(goes, at) & (F.contains(x, F.lit("\n")) | ~F.get(goes, at - 1)))
         inner = _let(_let(kept, lambda k: rest(pieces, k)), lambda x: F.substring(x, F.lit(2), F.length(x) - 3))
         return F.struct(inner.alias("text"), F.size(parts).alias("n"))
 

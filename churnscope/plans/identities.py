@@ -26,6 +26,9 @@ def possible_duplicate_customers(customerinfo: DataFrame) -> DataFrame:
     """
     surname = F.regexp_replace(F.lower("surname"), r"^\s+|\s+$", "")
     people = customerinfo.select("customer_id", *SAME, surname.alias("name")).dropna().where("name != ''").distinct()
+    # Most customers share these four values with nobody, and need no spellings.
+    shared = people.groupBy(*SAME).agg(F.min("customer_id").alias("low"), F.max("customer_id").alias("high")).where("low < high")
+    people = people.join(shared.select(*SAME), SAME, "left_semi")
     spelled = people.withColumn("spelling", F.explode(_near_spellings(F.col("name"))))
     others = spelled.withColumnsRenamed({"customer_id": "other_customer_id", "name": "other_name"})
     return (

@@ -45,7 +45,7 @@ def keep_by_language_model(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut later copies of repeated passages; a document with nothing else in it goes."""
     found = line_dedup.drop_repeated_lines(docs)
-    left = found.where((F.col("lines_removed") == 0) | (F.trim("text") != ""))
+    left = found.where((F.col("lines_removed") == 0) | F.col("text").rlike(r"\S"))
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

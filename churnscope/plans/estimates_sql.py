@@ -32,3 +32,11 @@ SELECT geography_location,
        max(CASE WHEN name = 'p90' THEN value END) AS p90
 FROM q GROUP BY geography_location
 """)
+
+#: The exact numbers, which the estimates must meet within 5%.
+CUSTOMERS_BY_MONTH_SQL = """
+WITH seen AS (SELECT DISTINCT CAST(date_trunc('month', delivered_at) AS DATE) AS month, customer_id FROM account_snapshots)
+SELECT m.month, count(DISTINCT s.customer_id) FILTER (s.month = m.month) AS customers, count(DISTINCT s.customer_id) AS year_customers
+FROM (SELECT DISTINCT month FROM seen) m JOIN seen s ON s.month BETWEEN m.month - INTERVAL 11 MONTH AND m.month
+GROUP BY 1 ORDER BY 1
+"""

@@ -17,9 +17,19 @@ from pyspark.sql import functions as F
 
 from churnscope.operators import audits
 from churnscope.operators.cleaning import clean, clean_activecustomer, clean_churn, clean_customerinfo, rename_column
-from churnscope.plans import analyses, movements, profiles
+from churnscope.plans import analyses, estimates, movements, profiles
 from churnscope.schemas import CHURN, CLEAN_SCHEMAS, EVENT_SCHEMAS, NEWEST_VALUES, RAW_CUSTOMERINFO, RAW_SCHEMAS
-from churnscope.sources.storage import VersionedTable, exists, files_key, output_root, publish_once, write_parquet_once
+from churnscope.sources.storage import (
+    VersionedTable,
+    buckets_evenly,
+    exists,
+    files_key,
+    output_root,
+    publish_once,
+    read_bucketed,
+    write_bucketed,
+    write_parquet_once,
+)
 from churnscope.sources.tables import Tables, describe, load_cleaned, load_events, load_raw, read_declared, table_path
 
 
@@ -111,6 +121,36 @@ def refresh_account_table(spark: SparkSession, raw_folder: str, out: str) -> Dat
     return spark.read.schema(CHURN).parquet(held("accounts"))
 
 
+def refresh_customer_sketches(spark: SparkSession, raw_folder: str, out: str) -> DataFrame:
+    """Add new files of account snapshots to the monthly customer sketches stored at `out` and return the estimates.
+
+    Each version holds one sketch a month and the files that went into it. Only files that no
+    version has seen are read; the stored sketches stand for all others, even if those are gone.
+    """
+    store = VersionedTable(spark, out)
+    version = store.current_version()
+    held = lambda name: f"{store.path(version)}/{name}"
+    delivered = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(table_path(raw_folder, "account_snapshots"))
+    files = delivered.select("path", "length", "modificationTime")
+    seen = None if version is None else spark.read.schema(files.schema).parquet(held("files"))
+    unseen = files if seen is None else files.join(seen, files.columns, "left_anti")
+    paths = [r.path for r in unseen.select("path").collect()]
+    if paths or version is None:
+        snapshots = load_events(spark, raw_folder, "account_snapshots")
+        if paths:
+            snapshots = spark.read.schema(snapshots.schema).parquet(*paths)
+        fresh = estimates.monthly_sketches(snapshots)
+        merged = fresh if seen is None else estimates.merge_sketches(fresh.unionByName(spark.read.parquet(held("sketches"))))
+        known = unseen if seen is None else seen.unionByName(unseen)
+
+        def write(folder: str) -> None:
+            merged.coalesce(1).write.parquet(f"{folder}/sketches")
+            known.coalesce(1).write.parquet(f"{folder}/files")
+
+        version = store.publish(write)
+    return estimates.customers_by_month(spark.read.parquet(held("sketches")))
+
+
 def publish_retention_targets(spark: SparkSession, raw_folder: str, out: str) -> DataFrame:
     """Write the campaign's list of retained customers and return it as read back."""
     write_parquet_once(movements.retention_target_list(clean(load_raw(spark, raw_folder))), out)
@@ -124,9 +164,40 @@ def write_cleaned_activecustomer(spark: SparkSession, raw_folder: str, out: str)
     return read_declared(spark, table_path(out, "activecustomer"), CLEAN_SCHEMAS["activecustomer"], "activecustomer")
 
 
-def clean_bank_tables(spark: SparkSession, raw_folder: str, out: str) -> DataFrame:
+# The tables that analyses join by customer.
+CUSTOMER_TABLES = ("customerinfo", "churn")
+
+
+def customer_buckets(spark: SparkSession, raw: Tables) -> int:
+    """How many buckets by customer suit the two large tables; 0 if one customer has too many of the rows.
+
+    A bucket is read by one task, so a very frequent customer is better left to Spark's own
+    shuffles, which first reduce the rows where they are.
+    """
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return buckets if all(buckets_evenly(getattr(raw, name), "customer_id", buckets) for name in CUSTOMER_TABLES) else 0
+
+
+def load_clustered(spark: SparkSession, folder: str) -> Tables:
+    """Cleaned tables of `folder`, the large ones read by the customer buckets that they were written in."""
+    tables = load_cleaned(spark, folder)
+    layout = f"{folder}/layout.parquet"
+    buckets = spark.read.parquet(layout).first().buckets if exists(spark, layout) else 0
+    if not buckets:
+        return tables
+
+    def bucketed(name: str) -> DataFrame:
+        return read_bucketed(spark, table_path(folder, name), CLEAN_SCHEMAS[name], "customer_id", buckets)
+
+    return tables.with_frames(**{name: (lambda name=name: bucketed(name)) for name in CUSTOMER_TABLES})
+
+
+def clean_bank_tables(spark: SparkSession, raw_folder: str, out: str, by_customer: bool = False) -> DataFrame:
     """Clean all seven tables into ``out`` as one published set; report rows read and written.
 
+    With `by_customer`, for sets that are read many times, the two large tables are written in
+    buckets by customer, as :func:`load_clustered` reads them.
+
     The set (seven cleaned tables, the date quarantine and the findings of all audits) is written in a hidden attempt folder and published with one
     rename, so readers see all seven tables or none.
     """
@@ -135,6 +206,11 @@ def clean_bank_tables(spark: SparkSession, raw_folder: str, out: str) -> DataFra
 
     def write(folder: str) -> None:
         outputs = {table_path(folder, name): df for name, df in cleaned.frames().items()}
+        buckets = customer_buckets(spark, raw) if by_customer else 0
+        if buckets:
+            for name in CUSTOMER_TABLES:
+                write_bucketed(outputs.pop(table_path(folder, name)), table_path(folder, name), "customer_id", buckets)
+            outputs[f"{folder}/layout.parquet"] = spark.range(1).select(F.lit(buckets).alias("buckets"))
         # The audits of single rows share one scan of their table and land in one findings table.
         outputs[f"{folder}/audits/customerinfo.parquet"] = audits.customerinfo_findings(raw.customerinfo)
         outputs[f"{folder}/audits/churn.parquet"] = audits.churn_findings(raw.churn)
@@ -172,12 +248,15 @@ def rename_card_column(spark: SparkSession, raw_folder: str, out: str) -> DataFr
 def churn_report(spark: SparkSession, raw_folder: str, out: str) -> DataFrame:
     """Clean, then run the twenty-six analyses on the cleaned set, one published folder each.
 
+    The large tables are shuffled by customer once, when they are written, and not again by
+    every analysis that joins them.
+
     A rerun after a stop skips the cleaned set and every result already published,
     and redoes only the missing ones. Returns one row per analysis with the number
     of rows in its written result.
     """
-    clean_bank_tables(spark, raw_folder, f"{out}/cleaned")
-    tables = load_cleaned(spark, f"{out}/cleaned")
+    clean_bank_tables(spark, raw_folder, f"{out}/cleaned", by_customer=True)
+    tables = load_clustered(spark, f"{out}/cleaned")
     # Plan every analysis first (their lookup checks run here, one by one), then
     # write the missing results as concurrent jobs.
     pending = {
@@ -216,6 +295,10 @@ def refresh_account_table_job(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_account_table(spark, folder, run_folder(spark, "refresh_account_table", folder, follows_files=False))
 
 
+def customer_sketches_by_month_job(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh_customer_sketches(spark, folder, run_folder(spark, "customer_sketches_by_month", folder, follows_files=False))
+
+
 def retention_target_list_job(spark: SparkSession, folder: str) -> DataFrame:
     return publish_retention_targets(spark, folder, run_folder(spark, "retention_target_list", folder))
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from churnscope.operators import audits
 from churnscope.operators.cleaning import clean, clean_customerinfo
 from churnscope.plans import analyses, estimates, exit_warnings, identities, jobs, models, movements, profiles
-from churnscope.schemas import CHURN, CLEAN_CUSTOMERINFO, RAW_CUSTOMERINFO
+from churnscope.schemas import CHURN, CLEAN_CUSTOMERINFO, EVENT_SCHEMAS, EXIT_SNAPSHOTS, RAW_CUSTOMERINFO
 from churnscope.sources.tables import Tables, load_events, load_raw
 from churnscope.streaming import jobs as streams
 
@@ -388,6 +388,14 @@ def stream_quarantine_churn(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{sink}/quarantine")
 
 
+def stream_balance_drop_before_exit(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream exits and account snapshots together; return the exits before which the balance fell."""
+    sink, checkpoint = _stream_folders(spark, "stream_balance_drop_before_exit", folder)
+    exits, snapshots = (streams.raw_stream(spark, folder, name, EVENT_SCHEMAS[name]) for name in ("exits", "account_snapshots"))
+    streams.run_to_end(streams.exit_snapshots_stream(exits, snapshots, sink, checkpoint))
+    return streams.balance_drops(spark.read.schema(EXIT_SNAPSHOTS).parquet(sink))
+
+
 def churn_rate_by_balance_range(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.churn_rate_by_balance_range(cleaned(spark, folder))
 

@@ -79,6 +79,16 @@ NEWEST_VALUES = T.StructType(
     ]
 )
 
+# An exit with a balance delivered in the time before it.
+EXIT_SNAPSHOTS = T.StructType(
+    [
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("exit_date", T.DateType()),
+        T.StructField("delivered_at", T.TimestampNTZType()),
+        T.StructField("balance", MONEY),
+    ]
+)
+
 # Dated events, which need no cleaning: table name -> declared schema.
 EVENT_SCHEMAS: dict[str, T.StructType] = {"exits": EXITS, "account_snapshots": ACCOUNT_SNAPSHOTS}
 

@@ -13,12 +13,14 @@ works on local paths, HDFS or an object store configured in Hadoop.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _fs(spark: SparkSession, path: str):
@@ -147,6 +149,42 @@ def write_parquet_once(df: DataFrame, target: str) -> bool:
     return publish_once(df.sparkSession, target, lambda folder: df.write.parquet(folder))
 
 
+# A layout by key is even enough while its fullest bucket has at most this many times the mean.
+FULLEST_BUCKET = 4
+
+
+def buckets_evenly(df: DataFrame, key: str, buckets: int) -> bool:
+    """True if no bucket of `key` would hold far more rows than the others, as a very frequent key makes it."""
+    sizes = df.groupBy(F.pmod(F.hash(key), F.lit(buckets))).count()
+    rows, fullest = sizes.agg(F.sum("count"), F.max("count")).first()
+    # A few hundred thousand rows are no burden for one task, however they are spread.
+    return (fullest or 0) <= max(FULLEST_BUCKET * (rows or 0) / buckets, 250_000)
+
+
+def write_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> None:
+    """Write `df` as Parquet at `path`, hashed by `key` into one sorted file a bucket.
+
+    Spark writes buckets only for tables of its catalog, so one is declared for the time of the
+    write. Dropping it leaves the files, which any reader can also read as plain Parquet.
+    """
+    name = f"churnscope_{uuid.uuid4().hex}"
+    rows = df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    rows.format("parquet").option("path", path).saveAsTable(name)
+    df.sparkSession.sql(f"DROP TABLE {name}")
+
+
+def read_bucketed(spark: SparkSession, path: str, schema: StructType, key: str, buckets: int) -> DataFrame:
+    """Files of :func:`write_bucketed` as a table whose joins and groups by `key` need no shuffle."""
+    name = f"churnscope_{hashlib.sha1(f'{path} {buckets}'.encode()).hexdigest()}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    location = path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+        f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION '{location}'"
+    )
+    return spark.table(name)
+
+
 class VersionedTable:
     """A table stored as numbered, immutable versions under one folder.
 

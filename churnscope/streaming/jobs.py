@@ -180,6 +180,40 @@ def exit_alerts_stream(
     return _file_sink(alerts, out, checkpoint, trigger)
 
 
+def exit_snapshots_stream(
+    exits: DataFrame, snapshots: DataFrame, out: str, checkpoint: str, days: int = 180, trigger: dict | None = None
+) -> StreamingQuery:
+    """Append each exit with each balance delivered on its day or at most `days` days before, once both have arrived.
+
+    Either side may come first and however late, so both are kept in the state, each different
+    row once. Time is cut into spans of more than `days` days. An exit looks into the one or two
+    spans that its days touch, so the state of a customer with many rows is spread over tasks.
+    """
+    trigger = trigger or {"availableNow": True}
+    span = lambda day: F.floor(F.unix_date(day) / F.lit(days + 1))
+    left = exits.where("exit_date is not null").select("customer_id", "exit_date").dropDuplicates()
+    spans = F.array_distinct(F.array(span(F.date_sub("exit_date", days)), span(F.col("exit_date"))))
+    left = left.select("customer_id", "exit_date", F.explode(spans).alias("span"))
+    balances = snapshots.where("balance is not null").select("customer_id", "delivered_at", "balance").dropDuplicates()
+    day = F.col("delivered_at").cast("date")
+    near = balances.withColumn("span", span(day)).join(left, ["customer_id", "span"])
+    near = near.where(day.between(F.date_sub("exit_date", days), F.col("exit_date")))
+    return _file_sink(near.select("customer_id", "exit_date", "delivered_at", "balance"), out, checkpoint, trigger)
+
+
+def balance_drops(exit_snapshots: DataFrame) -> DataFrame:
+    """Per exit whose latest balance is below its earliest, both and their difference.
+
+    `exit_snapshots` is what :func:`exit_snapshots_stream` has written so far. Of several balances
+    of the same time, the highest counts.
+    """
+    ends = exit_snapshots.groupBy("customer_id", "exit_date").agg(
+        (-F.min(F.struct("delivered_at", -F.col("balance")))["col2"]).cast("decimal(18,2)").alias("first_balance"),
+        F.max(F.struct("delivered_at", "balance"))["balance"].alias("last_balance"),
+    )
+    return ends.where("last_balance < first_balance").withColumn("balance_drop", F.col("first_balance") - F.col("last_balance"))
+
+
 def quarantine_reason():
     """'null_value' if any column is null, else 'bad_flag' if a flag is not 0 or 1, else null."""
     any_null = F.lit(False)

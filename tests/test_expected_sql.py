@@ -50,6 +50,7 @@ PAIRS = {
     "stream_churn_rate_by_region": (runs.stream_churn_rate_by_region, profiles_sql.CHURN_RATE_BY_REGION_SQL),
     "stream_monthly_joins": (runs.stream_monthly_joins, stream_sql.STREAM_MONTHLY_JOINS_SQL),
     "stream_dedup_customerinfo": (runs.stream_dedup_customerinfo, stream_sql.STREAM_DEDUP_CUSTOMERINFO_SQL),
+    "stream_balance_drop_before_exit": (runs.stream_balance_drop_before_exit, stream_sql.STREAM_BALANCE_DROP_BEFORE_EXIT_SQL),
     "stream_quarantine_churn": (runs.stream_quarantine_churn, stream_sql.STREAM_QUARANTINE_CHURN_SQL),
 }
 
@@ -82,3 +83,12 @@ def test_survival_difference_matches_expected_sql(spark, folder):
     tails = [(*r, None if r[4] is None else math.erfc(math.sqrt(r[4] / 2))) for r in expected]
     for got, want in zip(sorted(map(tuple, found.collect())), sorted(tails)):
         assert got[:3] == want[:3] and got[3:] == pytest.approx(want[3:], rel=1e-7)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_monthly_customer_estimates_are_close(spark, folder):
+    _, expected = duckdb_rows(data(folder), estimates_sql.CUSTOMERS_BY_MONTH_SQL)
+    found = sorted(map(tuple, jobs.customer_sketches_by_month_job(spark, data(folder)).collect()))
+    assert [r[0] for r in found] == [r[0] for r in expected] and found
+    for got, want in zip(found, expected):
+        assert got[1:] == pytest.approx(want[1:], rel=0.05)

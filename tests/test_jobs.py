@@ -4,12 +4,13 @@ import os
 import shutil
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from churnscope.plans import analyses, jobs, jobs_sql, updates
 from churnscope.schemas import CHURN, EVENT_SCHEMAS, RAW_CUSTOMERINFO
-from churnscope.sources.storage import VersionedTable, list_names
+from churnscope.sources.storage import VersionedTable, buckets_evenly, list_names
 from churnscope.sources.tables import SchemaMismatch, fits_broadcast, load_cleaned, load_raw, stored_schemas
 from tests.builders import account, money
 from tests.conftest import data
@@ -95,6 +96,46 @@ def test_churn_report_redoes_only_missing_results(spark, scratch_dir):
     assert os.path.getmtime(os.path.join(out, "results", "joins_by_year")) == keep
 
 
+def test_report_tables_join_by_customer_without_a_shuffle(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "cleaned")
+    jobs.clean_bank_tables(spark, SF, out, by_customer=True)
+    clustered, plain = jobs.load_clustered(spark, out), load_cleaned(spark, out)
+    for name in ("customerinfo", "churn"):
+        assert getattr(clustered, name).exceptAll(getattr(plain, name)).isEmpty()
+        assert getattr(clustered, name).count() == getattr(plain, name).count()
+    for name, analysis in analyses.REPORT.items():
+        plan = analysis(clustered)._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(customer_id" not in plan, name
+    assert "hashpartitioning(customer_id" in analyses.location_churn_rank(plain)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_very_frequent_customer_is_not_put_in_one_bucket(spark):
+    even = spark.range(2_000_000).select(F.col("id").alias("customer_id"))
+    hot = even.select(F.when(F.col("customer_id") % 3 == 0, 7).otherwise(F.col("customer_id")).alias("customer_id"))
+    assert buckets_evenly(even, "customer_id", 64) and not buckets_evenly(hot, "customer_id", 64)
+    assert buckets_evenly(even.limit(0), "customer_id", 64)
+
+
+def test_customer_sketches_read_only_new_files(spark, scratch_dir):
+    """A first delivery that can no longer be read still counts when a second one comes."""
+    rows = pq.read_table(os.path.join(SF, "account_snapshots.parquet"))
+    src, out = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "store")
+    folder = os.path.join(src, "account_snapshots.parquet")
+    os.makedirs(folder)
+    half = rows.num_rows // 2
+    pq.write_table(rows.slice(0, half), os.path.join(folder, "first.parquet"))
+    jobs.refresh_customer_sketches(spark, src, out)
+    os.rename(os.path.join(folder, "first.parquet"), os.path.join(scratch_dir, "away.parquet"))
+    pq.write_table(rows.slice(half), os.path.join(folder, "second.parquet"))
+    found = sorted(map(tuple, jobs.refresh_customer_sketches(spark, src, out).collect()))
+    whole = sorted(map(tuple, jobs.refresh_customer_sketches(spark, SF, os.path.join(scratch_dir, "whole")).collect()))
+    assert [r[0] for r in found] == [r[0] for r in whole]
+    for got, want in zip(found, whole):
+        assert got[1:] == pytest.approx(want[1:], rel=0.03)
+    jobs.refresh_customer_sketches(spark, src, out)
+    assert VersionedTable(spark, out).versions() == [0, 1]
+
+
 def test_in_place_flag_repair(spark, scratch_dir):
     store = os.path.join(scratch_dir, "churn_store")
     table = VersionedTable(spark, store)

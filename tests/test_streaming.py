@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from churnscope.operators.cleaning import clean_churn
 from churnscope.plans import jobs_sql, profiles_sql
-from churnscope.schemas import CHURN, RAW_CUSTOMERINFO
+from churnscope.schemas import CHURN, EVENT_SCHEMAS, EXIT_SNAPSHOTS, RAW_CUSTOMERINFO
 from churnscope.sources.tables import load_raw
 from churnscope.streaming import jobs as streams
 from churnscope.streaming import jobs_sql as stream_sql
@@ -118,6 +118,29 @@ def test_quarantine_split_keeps_every_row(spark, scratch_dir):
     assert valid.where((F.col("exited") == 1) & (F.col("is_active_member") == 1)).count() == 0
 
 
+@pytest.mark.parametrize("late", ["exits", "account_snapshots"])
+def test_balance_drops_count_late_rows_after_a_stop(spark, scratch_dir, late):
+    """One table arrives whole, half of the other only after a restart, with old rows sent again."""
+    src, out, ckpt = (os.path.join(scratch_dir, name) for name in ("src", "out", "ckpt"))
+    targets = {name: split_table(SF, name, src, 4) for name in ("exits", "account_snapshots")}
+    held = [(p, os.path.join(scratch_dir, os.path.basename(p))) for p in targets[late][1][:2]]
+    for path, hidden in held:
+        os.rename(path, hidden)
+
+    def run():
+        sides = [stream_of(spark, src, name, EVENT_SCHEMAS[name]) for name in ("exits", "account_snapshots")]
+        streams.run_to_end(streams.exit_snapshots_stream(*sides, out, ckpt))
+        return spark.read.schema(EXIT_SNAPSHOTS).parquet(out)
+
+    before = run().count()
+    for path, hidden in held:
+        os.rename(hidden, path)
+    pq.write_table(pq.read_table(targets[late][1][3]), os.path.join(targets[late][0], "part-00009.parquet"))
+    matches = run()
+    assert 0 < before < matches.count() == matches.distinct().count()
+    assert_same(streams.balance_drops(matches), SF, stream_sql.STREAM_BALANCE_DROP_BEFORE_EXIT_SQL)
+
+
 @pytest.mark.parametrize("bad", [1, 2])
 def test_quarantine_reasons(spark, bad):
     rows = [(1, 600, 1, None, 1, 1, 0, 0), (2, 600, 1, None, 1, 2, 0, 0), (3, 600, 1, None, 1, bad, 0, 1)]

@@ -1,8 +1,9 @@
 """Finding licence notices by their exact wording.
 
-A template is a licence text with markup: `[...]` may be missing, `{n}` stands for up to n words
-of any kind, such as names. It is compiled into an automaton over words. A text has the licence
-if the automaton accepts some run of its words, so every mandatory word must stand in its place.
+A template is a licence text with markup: `[...]` may be missing, `a|b` is either word, and `{n}`
+stands for up to n words, such as names, before the first place of the word that follows. It is
+compiled into an automaton over words. A text has the licence if the automaton accepts some run of
+its words, so every mandatory word must stand in its place, up to the last one.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnscope.llm.license_texts import TEMPLATES
 from churnscope.llm.words import Words, text_slices
 
 WORD = rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -29,58 +31,38 @@ PHRASES = {
     "mit license": "mit",
 }
 
-#: Wording of common licence notices, in lower case.
-TEMPLATES = {
-    "gpl-2.0": "gnu general public license {12} version 2",
-    "gpl-3.0": "gnu general public license {12} version 3",
-    "apache-2.0": "licensed under the apache license version 2 [0]",
-    "cc-by-4.0": "licensed under [a] [the] [creative commons] [attribution] cc by 4 0",
-    "cc-by-nc-4.0": "licensed under [a] [the] [creative commons] [attribution] cc by nc 4 0",
-    "cc-by-sa-4.0": "licensed under [a] [the] [creative commons] [attribution] cc by sa 4 0",
-    "cc-by-nd-4.0": "licensed under [a] [the] [creative commons] [attribution] cc by nd 4 0",
-    "mit-notice": "[released] [licensed] [distributed] under the [terms of the] mit license",
-    "mit-text": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated"
-    " documentation files [the software] to deal in the software without restriction including without limitation the rights"
-    " to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom"
-    " the software is furnished to do so subject to the following conditions the above copyright notice and this permission"
-    " notice [including the next paragraph] shall be included in all copies or substantial portions of the software",
-    "isc-text": "permission to use copy modify and [or] distribute this software for any purpose with or without fee is hereby"
-    " granted provided that the above copyright notice and this permission notice appear in all copies",
-    "bsd-text": "redistribution and use in source and binary forms with or without modification are permitted provided that the"
-    " following conditions are met {4} redistributions of source code must retain the above copyright notice this list of"
-    " conditions and the following disclaimer",
-}
-
 
 class Template:
-    """An automaton over words; `steps` has, for each state, (word or None for any, next state)."""
+    """An automaton over words; `steps` has, for each state, (words, whether these or all others lead on, next state)."""
 
     def __init__(self, markup: str) -> None:
-        self.steps: list[list[tuple[bytes | None, int]]] = [[]]
+        self.steps: list[list[tuple[frozenset[bytes], bool, int]]] = [[]]
         self.skips: list[set[int]] = [set()]
         self.needs: list[bytes] = []
         opened = []
-        for token in re.findall(r"[\[\]]|\{\d+\}|[^\s\[\]{}]+", markup):
+        tokens = re.findall(r"[\[\]]|\{\d+\}|[^\s\[\]{}]+", markup)
+        for at, token in enumerate(tokens):
             here = len(self.steps) - 1
             if token == "[":
                 opened.append(here)
             elif token == "]":
                 self.skips[opened.pop()].add(here)
             elif token[0] == "{":
+                end = next((t for t in tokens[at + 1 :] if t[0] not in "[]{"), "")
                 for _ in range(int(token[1:-1])):
-                    self._step(None)
+                    self._step(end, these=False)
                 for state in range(here, len(self.steps) - 1):
                     self.skips[state].add(len(self.steps) - 1)
             else:
-                self._step(token.encode())
-                if not opened:
+                self._step(token)
+                if not opened and "|" not in token:
                     self.needs.append(token.encode())
         self.final = len(self.steps) - 1
         self.start = self._closed({0})
-        self.first = {w for s in self.start for w, _ in self.steps[s]}
+        self.first = {w for s in self.start for words, _, _ in self.steps[s] for w in words}
 
-    def _step(self, word: bytes | None) -> None:
-        self.steps[-1].append((word, len(self.steps)))
+    def _step(self, token: str, these: bool = True) -> None:
+        self.steps[-1].append((frozenset(token.encode().split(b"|")), these, len(self.steps)))
         self.steps.append([])
         self.skips.append(set())
 
@@ -98,7 +80,7 @@ class Template:
         while self.final not in states:
             if not states or at == len(words):
                 return False
-            states = self._closed({to for s in states for w, to in self.steps[s] if w is None or w == words[at]})
+            states = self._closed({to for s in states for step, these, to in self.steps[s] if (words[at] in step) == these})
             at += 1
         return True
 

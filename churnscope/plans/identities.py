@@ -1,4 +1,4 @@
-"""Finding people who are registered under more than one customer number."""
+"""Who the customers are: one trusted record each, and people registered under more than one number."""
 
 from __future__ import annotations
 
@@ -39,3 +39,35 @@ def possible_duplicate_customers(customerinfo: DataFrame) -> DataFrame:
         .groupBy("customer_id", "other_customer_id")
         .agg(F.min("edits").alias("surname_edits"))
     )
+
+
+def customer_master(customerinfo: DataFrame, accounts: DataFrame, exits: DataFrame) -> DataFrame:
+    """One record per customer from all rows delivered for them, each column settled on its own.
+
+    Missing values never win. The earliest joining date counts, otherwise the highest value; of
+    account columns, the value with the longest tenure. One row that shows an exit is enough.
+    `conflicts` names the columns whose rows disagreed.
+    """
+    surname = F.when(F.col("surname").rlike(r"\S"), F.col("surname"))
+    people = customerinfo.withColumn("surname", surname)
+    personal = [c for c in people.columns if c != "customer_id"]
+    banking = [c for c in accounts.columns if c != "customer_id"]
+    differs = lambda c: (F.min(c) != F.max(c)).alias(f"_{c}")
+    latest = lambda c: F.max(F.when(F.col(c).isNotNull(), F.struct("tenure", F.col(c).alias("value"))))["value"].alias(c)
+    people = people.groupBy("customer_id").agg(
+        *((F.min if c == "bank_doj" else F.max)(c).alias(c) for c in personal), *map(differs, personal)
+    )
+    held = accounts.groupBy("customer_id").agg(*map(latest, banking), *map(differs, banking), F.max("exited").alias("_left"))
+    held = held.withColumns(
+        {
+            "exited": F.when(F.col("_left") == 1, 1).otherwise(F.col("exited")),
+            "is_active_member": F.when(F.col("_left") == 1, 0).otherwise(F.col("is_active_member")),
+        }
+    )
+    left = exits.groupBy("customer_id").agg(F.min("exit_date").alias("exit_date"))
+    conflicts = F.array_compact(F.array(*(F.when(F.col(f"_{c}"), F.lit(c)) for c in sorted(personal + banking))))
+    return (
+        people.join(held, "customer_id", "full")
+        .join(left, "customer_id", "left")
+        .select("customer_id", *personal, *banking, "exit_date", conflicts.alias("conflicts"))
+    )

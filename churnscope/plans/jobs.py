@@ -9,6 +9,7 @@ a lazy DataFrame over what it published (or a small report about it).
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from churnscope.operators import audits
 from churnscope.operators.cleaning import clean, clean_activecustomer, clean_churn, clean_customerinfo, rename_column
-from churnscope.plans import analyses, estimates, movements, profiles
+from churnscope.plans import analyses, estimates, identities, movements, profiles
 from churnscope.schemas import CHURN, CLEAN_SCHEMAS, EVENT_SCHEMAS, NEWEST_VALUES, RAW_CUSTOMERINFO, RAW_SCHEMAS
 from churnscope.sources.storage import (
     VersionedTable,
@@ -121,34 +122,65 @@ def refresh_account_table(spark: SparkSession, raw_folder: str, out: str) -> Dat
     return spark.read.schema(CHURN).parquet(held("accounts"))
 
 
-def refresh_customer_sketches(spark: SparkSession, raw_folder: str, out: str) -> DataFrame:
-    """Add new files of account snapshots to the monthly customer sketches stored at `out` and return the estimates.
+def _add_new_files(spark: SparkSession, raw_folder: str, table: str, out: str, add: Callable[[DataFrame, str | None, str], None]) -> str:
+    """Bring the store at `out` up to date with the files of an event table; return its current version's folder.
 
-    Each version holds one sketch a month and the files that went into it. Only files that no
-    version has seen are read; the stored sketches stand for all others, even if those are gone.
+    Each version lists the files that went into it. If there are others, `add(rows, before, folder)`
+    writes the next version from their rows and the folder of the version before (None at first).
+    What was read before is not read again, and still counts when its files are gone.
     """
     store = VersionedTable(spark, out)
     version = store.current_version()
-    held = lambda name: f"{store.path(version)}/{name}"
-    delivered = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(table_path(raw_folder, "account_snapshots"))
+    before = None if version is None else store.path(version)
+    delivered = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(table_path(raw_folder, table))
     files = delivered.select("path", "length", "modificationTime")
-    seen = None if version is None else spark.read.schema(files.schema).parquet(held("files"))
-    unseen = files if seen is None else files.join(seen, files.columns, "left_anti")
+    seen = files.limit(0) if before is None else spark.read.schema(files.schema).parquet(f"{before}/files")
+    unseen = files.join(seen, files.columns, "left_anti")
     paths = [r.path for r in unseen.select("path").collect()]
-    if paths or version is None:
-        snapshots = load_events(spark, raw_folder, "account_snapshots")
-        if paths:
-            snapshots = spark.read.schema(snapshots.schema).parquet(*paths)
-        fresh = estimates.monthly_sketches(snapshots)
-        merged = fresh if seen is None else estimates.merge_sketches(fresh.unionByName(spark.read.parquet(held("sketches"))))
-        known = unseen if seen is None else seen.unionByName(unseen)
+    if before and not paths:
+        return before
+    rows = load_events(spark, raw_folder, table)
+    rows = spark.read.schema(rows.schema).parquet(*paths) if paths else rows
 
-        def write(folder: str) -> None:
-            merged.coalesce(1).write.parquet(f"{folder}/sketches")
-            known.coalesce(1).write.parquet(f"{folder}/files")
+    def write(folder: str) -> None:
+        add(rows, before, folder)
+        seen.unionByName(unseen).coalesce(1).write.parquet(f"{folder}/files")
+
+    return store.path(store.publish(write))
 
-        version = store.publish(write)
-    return estimates.customers_by_month(spark.read.parquet(held("sketches")))
+
+def refresh_customer_sketches(spark: SparkSession, raw_folder: str, out: str) -> DataFrame:
+    """Add new files of account snapshots to the monthly customer sketches stored at `out` and return the estimates."""
+
+    def add(rows: DataFrame, before: str | None, folder: str) -> None:
+        fresh = estimates.monthly_sketches(rows)
+        merged = estimates.merge_sketches(fresh.unionByName(spark.read.parquet(f"{before}/sketches"))) if before else fresh
+        merged.coalesce(1).write.parquet(f"{folder}/sketches")
+
+    held = _add_new_files(spark, raw_folder, "account_snapshots", out, add)
+    return estimates.customers_by_month(spark.read.parquet(f"{held}/sketches"))
+
+
+def refresh_account_history(spark: SparkSession, raw_folder: str, out: str) -> DataFrame:
+    """Add new files of account snapshots to the history stored at `out` and return its periods.
+
+    Beside the periods, the store keeps the values of every delivery, because a late or corrected
+    row can split a period at a delivery that changed nothing before.
+    """
+
+    def add(rows: DataFrame, before: str | None, folder: str) -> None:
+        rows = rows.unionByName(spark.read.schema(rows.schema).parquet(f"{before}/values")) if before else rows
+        movements.delivered_values(rows).write.parquet(f"{folder}/values")
+        movements.account_history(spark.read.schema(rows.schema).parquet(f"{folder}/values")).write.parquet(f"{folder}/periods")
+
+    return spark.read.parquet(f"{_add_new_files(spark, raw_folder, 'account_snapshots', out, add)}/periods")
+
+
+def publish_customer_master(spark: SparkSession, raw_folder: str, accounts: DataFrame, out: str) -> DataFrame:
+    """Write one trusted record per customer, with `accounts` as the refreshed account table, and return it as read back."""
+    people = clean(load_raw(spark, raw_folder)).customerinfo
+    write_parquet_once(identities.customer_master(people, accounts, load_events(spark, raw_folder, "exits")), out)
+    return spark.read.parquet(out)
 
 
 def publish_retention_targets(spark: SparkSession, raw_folder: str, out: str) -> DataFrame:
@@ -299,6 +331,14 @@ def customer_sketches_by_month_job(spark: SparkSession, folder: str) -> DataFram
     return refresh_customer_sketches(spark, folder, run_folder(spark, "customer_sketches_by_month", folder, follows_files=False))
 
 
+def account_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh_account_history(spark, folder, run_folder(spark, "account_history", folder, follows_files=False))
+
+
+def customer_master_job(spark: SparkSession, folder: str) -> DataFrame:
+    return publish_customer_master(spark, folder, refresh_account_table_job(spark, folder), run_folder(spark, "customer_master", folder))
+
+
 def retention_target_list_job(spark: SparkSession, folder: str) -> DataFrame:
     return publish_retention_targets(spark, folder, run_folder(spark, "retention_target_list", folder))
 

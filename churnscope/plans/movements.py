@@ -201,6 +201,61 @@ def balance_change_by_snapshot(snapshots: DataFrame, exits: DataFrame) -> DataFr
     )
 
 
+def balance_flow_by_region(t: Tables, snapshots: DataFrame, exits: DataFrame) -> DataFrame:
+    """Per region and month, the balances that customers brought, added, withdrew and took with them on leaving."""
+    left = exits.groupBy("customer_id").agg(F.min("exit_date").alias("exit_date"))
+    each = snapshots.where("balance is not null").groupBy("customer_id", "delivered_at").agg(F.max("balance").alias("balance"))
+    each = each.join(left, "customer_id", "left").where("exit_date is null or cast(delivered_at as date) <= exit_date")
+    in_time = Window.partitionBy("customer_id").orderBy("delivered_at")
+    change = F.col("balance") - F.lag("balance").over(in_time)
+    steps = each.select("*", change.alias("change"), F.lead("delivered_at").over(in_time).isNull().alias("last"))
+    flows = {
+        "first_balance": "if(change is null, balance, 0)",
+        "increase": "greatest(change, 0)",
+        "decrease": "greatest(-change, 0)",
+        "lost_balance": "0",
+    }
+    moved = F.struct(F.expr("trunc(delivered_at, 'month')").alias("month"), *(F.expr(v).cast("decimal(19,2)").alias(k) for k, v in flows.items()))
+    nothing = [F.lit(0).cast("decimal(19,2)").alias(k) for k in list(flows)[:3]]
+    gone = F.struct(F.trunc("exit_date", "month").alias("month"), *nothing, F.col("balance").cast("decimal(19,2)").alias("lost_balance"))
+    events = steps.select("customer_id", F.inline(F.array_compact(F.array(moved, F.when(F.col("last") & F.col("exit_date").isNotNull(), gone)))))
+    # A customer's events of a month are added up before they meet the customer's regions.
+    total = [F.coalesce(F.sum(k), F.lit(0)).cast("decimal(28,2)").alias(k) for k in flows]
+    events = events.groupBy("customer_id", "month").agg(*total)
+    regions = decode(t.customerinfo.select("customer_id", "geography_id").distinct(), t.lookup("geographies"), "geography_id", "geography_id")
+    months = events.join(regions.select("customer_id", "geography_location").distinct(), "customer_id")
+    months = months.groupBy("geography_location", "month").agg(*total)
+    # One row per region and month reaches this window.
+    net = F.expr("first_balance + increase - decrease - lost_balance")
+    closing = F.sum(net).over(Window.partitionBy("geography_location").orderBy("month"))
+    return months.select(
+        "geography_location",
+        "month",
+        (closing - net).cast("decimal(28,2)").alias("opening_balance"),
+        *flows,
+        closing.cast("decimal(28,2)").alias("closing_balance"),
+    )
+
+
+def delivered_values(snapshots: DataFrame) -> DataFrame:
+    """Per customer and time of delivery, the highest tenure and balance delivered then (null if none)."""
+    return snapshots.groupBy("customer_id", "delivered_at").agg(F.max("tenure").alias("tenure"), F.max("balance").alias("balance"))
+
+
+def account_history(values: DataFrame) -> DataFrame:
+    """Periods in which a customer's known tenure and balance stay the same, from :func:`delivered_values`.
+
+    A missing value leaves the one from before in place. The last period has no end.
+    """
+    in_time = Window.partitionBy("customer_id").orderBy("delivered_at")
+    known = values.select("customer_id", "delivered_at", *(F.last(c, ignorenulls=True).over(in_time).alias(c) for c in ("tenure", "balance")))
+    now = F.struct("tenure", "balance")
+    starts = known.withColumn("_same", now.eqNullSafe(F.lag(now).over(in_time))).where(~F.col("_same"))
+    return starts.select(
+        "customer_id", F.col("delivered_at").alias("valid_from"), F.lead("delivered_at").over(in_time).alias("valid_to"), "tenure", "balance"
+    )
+
+
 def newest_values(snapshots: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Per customer the newest known balance and tenure, each with the time of its delivery.
 

@@ -116,6 +116,48 @@ SELECT customer_id, delivered_at, tenure, previous_balance, balance, balance - p
 FROM pairs WHERE previous_balance IS NOT NULL
 """
 
+BALANCE_FLOW_BY_REGION_SQL = with_cleaned("""
+, gone AS (SELECT customer_id, min(exit_date) AS exit_date FROM exits GROUP BY 1)
+, each AS (
+    SELECT customer_id, delivered_at, any_value(exit_date) AS exit_date, max(balance) AS balance
+    FROM account_snapshots LEFT JOIN gone USING (customer_id)
+    WHERE balance IS NOT NULL AND (exit_date IS NULL OR CAST(delivered_at AS DATE) <= exit_date) GROUP BY 1, 2
+), steps AS (
+    SELECT *, balance - lag(balance) OVER (PARTITION BY customer_id ORDER BY delivered_at) AS change FROM each
+), events AS (
+    SELECT customer_id, date_trunc('month', delivered_at) AS month, CASE WHEN change IS NULL THEN balance ELSE 0 END AS first_balance,
+           CASE WHEN change > 0 THEN change ELSE 0 END AS increase, CASE WHEN change < 0 THEN -change ELSE 0 END AS decrease, 0 AS lost_balance
+    FROM steps
+    UNION ALL
+    SELECT customer_id, date_trunc('month', any_value(exit_date)), 0, 0, 0, arg_max(balance, delivered_at)
+    FROM each WHERE exit_date IS NOT NULL GROUP BY 1
+), months AS (
+    SELECT geography_location, CAST(month AS DATE) AS month, sum(first_balance) AS first_balance, sum(increase) AS increase,
+           sum(decrease) AS decrease, sum(lost_balance) AS lost_balance
+    FROM events JOIN (SELECT DISTINCT customer_id, geography_location FROM ci JOIN geographies USING (geography_id)) USING (customer_id)
+    GROUP BY 1, 2
+), closed AS (
+    SELECT *, sum(first_balance + increase - decrease - lost_balance) OVER (PARTITION BY geography_location ORDER BY month) AS closing_balance FROM months
+)
+SELECT geography_location, month, coalesce(lag(closing_balance) OVER (PARTITION BY geography_location ORDER BY month), 0) AS opening_balance,
+       first_balance, increase, decrease, lost_balance, closing_balance
+FROM closed
+""")
+
+ACCOUNT_HISTORY_SQL = """
+WITH each AS (
+    SELECT customer_id, delivered_at, max(tenure) AS tenure, max(balance) AS balance FROM account_snapshots GROUP BY 1, 2
+), known AS (
+    SELECT customer_id, delivered_at, last_value(tenure IGNORE NULLS) OVER w AS tenure, last_value(balance IGNORE NULLS) OVER w AS balance
+    FROM each WINDOW w AS (PARTITION BY customer_id ORDER BY delivered_at)
+), compared AS (
+    SELECT *, row_number() OVER w AS n, lag(tenure) OVER w AS old_tenure, lag(balance) OVER w AS old_balance
+    FROM known WINDOW w AS (PARTITION BY customer_id ORDER BY delivered_at)
+)
+SELECT customer_id, delivered_at AS valid_from, lead(delivered_at) OVER (PARTITION BY customer_id ORDER BY delivered_at) AS valid_to, tenure, balance
+FROM compared WHERE n = 1 OR tenure IS DISTINCT FROM old_tenure OR balance IS DISTINCT FROM old_balance
+"""
+
 REFRESH_ACCOUNT_TABLE_SQL = with_cleaned("""
 , balances AS (
     SELECT DISTINCT ON (customer_id) customer_id, balance FROM account_snapshots WHERE balance IS NOT NULL
@@ -148,3 +190,28 @@ SELECT customer_id, geography_location, gender_category, age_bracket, credit_ban
        {ratio('balance * CAST(exit_rate AS DECIMAL(5, 2))', '100', 2, num_scale=4)} AS balance_at_risk
 FROM balances JOIN rates USING (geography_location, gender_category, age_bracket, credit_band)
 """)
+
+_PERSONAL = ("surname", "age", "gender_id", "estimated_salary", "geography_id", "bank_doj")
+_BANKING = ("credit_score", "tenure", "balance", "num_of_products", "has_cr_card", "is_active_member", "exited")
+
+
+def _settled(column: str) -> str:
+    by_tenure = f"arg_max({column}, (coalesce(tenure, -1), {column})) FILTER ({column} IS NOT NULL)"
+    left = {"exited": "1", "is_active_member": "0"}.get(column)
+    return f"CASE WHEN max(exited) = 1 THEN {left} ELSE {by_tenure} END AS {column}" if left else f"{by_tenure} AS {column}"
+
+
+def _disagreeing(columns: tuple[str, ...]) -> str:
+    return "[" + ", ".join(f"CASE WHEN count(DISTINCT {c}) > 1 THEN '{c}' END" for c in columns) + "]"
+
+
+CUSTOMER_MASTER_SQL = f"""
+WITH accounts AS ({REFRESH_ACCOUNT_TABLE_SQL}), customers AS ({with_cleaned(r"SELECT * REPLACE (CASE WHEN regexp_matches(surname, '\S') THEN surname END AS surname) FROM ci")})
+, people AS (
+    SELECT customer_id, {", ".join(f"{'min' if c == 'bank_doj' else 'max'}({c}) AS {c}" for c in _PERSONAL)}, {_disagreeing(_PERSONAL)} AS c1
+    FROM customers GROUP BY 1
+), held AS (SELECT customer_id, {", ".join(map(_settled, _BANKING))}, {_disagreeing(_BANKING)} AS c2 FROM accounts GROUP BY 1)
+SELECT customer_id, {", ".join(_PERSONAL + _BANKING)}, exit_date,
+       list_sort(list_filter(list_concat(c1, c2), lambda c: c IS NOT NULL)) AS conflicts
+FROM people FULL JOIN held USING (customer_id) LEFT JOIN (SELECT customer_id, min(exit_date) AS exit_date FROM exits GROUP BY 1) USING (customer_id)
+"""

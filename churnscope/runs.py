@@ -292,6 +292,11 @@ def balance_change_by_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return movements.balance_change_by_snapshot(load_events(spark, folder, "account_snapshots"), load_events(spark, folder, "exits"))
 
 
+def balance_flow_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    events = [load_events(spark, folder, name) for name in ("account_snapshots", "exits")]
+    return movements.balance_flow_by_region(cleaned(spark, folder), *events)
+
+
 def clean_customerinfo_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned customer rows, computed lazily and not written."""
     return clean_customerinfo(load_raw(spark, folder).customerinfo)

@@ -34,7 +34,10 @@ PAIRS = {
         "audit_join_dates", "audit_repeated_churn_rows", "audit_duplicate_keys", "audit_orphan_customers",
         "audit_lookup_coverage"]},
     **{n: (getattr(runs, n), getattr(movements_sql, f"{n.upper()}_SQL")) for n in [
-        "monthly_churn_rate", "reconcile_exits", "balance_change_by_snapshot", "possible_duplicate_customers"]},
+        "monthly_churn_rate", "reconcile_exits", "balance_change_by_snapshot", "balance_flow_by_region",
+        "possible_duplicate_customers"]},
+    "account_history": (jobs.account_history_job, movements_sql.ACCOUNT_HISTORY_SQL),
+    "customer_master": (jobs.customer_master_job, movements_sql.CUSTOMER_MASTER_SQL),
     "refresh_account_table": (jobs.refresh_account_table_job, movements_sql.REFRESH_ACCOUNT_TABLE_SQL),
     "retention_target_list": (jobs.retention_target_list_job, movements_sql.RETENTION_TARGET_LIST_SQL),
     "approx_balance_quantiles_by_region": (

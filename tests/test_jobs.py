@@ -136,6 +136,27 @@ def test_customer_sketches_read_only_new_files(spark, scratch_dir):
     assert VersionedTable(spark, out).versions() == [0, 1]
 
 
+def test_history_takes_in_late_and_corrected_rows(spark, scratch_dir):
+    """A late value splits a period; a missing one leaves the last in place; a delivery seen before adds nothing."""
+    out = os.path.join(scratch_dir, "store")
+    day = lambda d: datetime(2020, 1, d)
+
+    def deliver(name, *rows):
+        src = os.path.join(scratch_dir, name)
+        if not os.path.exists(src):
+            spark.createDataFrame([(1, day(d), t, money(b)) for d, t, b in rows], EVENT_SCHEMAS["account_snapshots"]).write.parquet(
+                os.path.join(src, "account_snapshots.parquet")
+            )
+        found = jobs.refresh_account_history(spark, src, out).orderBy("valid_from").collect()
+        return [(r.valid_from.day, r.valid_to and r.valid_to.day, r.tenure, r.balance and int(r.balance)) for r in found]
+
+    assert deliver("first", (3, 5, None), (9, None, 70), (12, 5, 70), (12, 5, 70)) == [(3, 9, 5, None), (9, None, 5, 70)]
+    both = [(1, 3, None, 20), (3, 9, 5, 20), (9, 10, 5, 70), (10, 12, 5, 60), (12, None, 5, 70)]
+    assert deliver("second", (10, None, 60), (1, None, 20)) == both
+    assert deliver("first") == both and deliver("second") == both
+    assert VersionedTable(spark, out).versions() == [0, 1]
+
+
 def test_in_place_flag_repair(spark, scratch_dir):
     store = os.path.join(scratch_dir, "churn_store")
     table = VersionedTable(spark, store)

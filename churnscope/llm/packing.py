@@ -24,7 +24,7 @@ END = 1
 GROUP_TOKENS = 512 * CAPACITY
 #: One piece in FINE_EVERY is cut into pieces of FINE tokens, which even out the loads.
 FINE_EVERY, FINE = 16, 32
-MOST_WORDS = 200_000
+MOST_WORDS = 500_000
 SCHEMA = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 

@@ -93,20 +93,26 @@ def churn_segment_subtotals(t: Tables) -> DataFrame:
     """Exit rates as in :func:`churn_segment_matrix`, and for every subset of its four columns down to none.
 
     A column outside the subset is null. Customers can't be added up over segments, since one
-    may be in several: each is counted once in every group. The join leaves a customer's rows
-    together, so that only finished counts per group are shuffled afterwards.
+    may be in several. But all customers with the same set of segments count alike at every
+    level, so they are counted per set first, and only the sets are taken through the levels.
     """
     customers, accounts = _segment_sides(t)
     rows = customers.select("customer_id", *SEGMENT[:3]).distinct().join(per_customer_flags(accounts, SEGMENT[3:], {"_exited": F.col("exited") == 1}), "customer_id")
+    # The join leaves a customer's few rows together and in order; the first one stands for all.
+    segment = F.struct(*SEGMENT, "_exited")
+    segments = F.sort_array(F.collect_list(segment).over(Window.partitionBy("customer_id")))
+    sets = rows.select(segment.alias("_one"), segments.alias("_set")).where(F.col("_one").eqNullSafe(F.col("_set")[0]))
+    sets = sets.groupBy("_set").agg(F.count("*").alias("_n"))
     level = F.col("_level")
     kept = {c: F.when(level.bitwiseAND(F.lit(1 << i)) != 0, F.col(c)) for i, c in enumerate(SEGMENT)}
     return (
-        rows.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(SEGMENT) - 1))))
+        sets.select("_set", "_n", F.inline("_set"))
+        .withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(SEGMENT) - 1))))
         .withColumns(kept)
-        .groupBy("customer_id", "_level", *SEGMENT)
+        .groupBy("_set", "_n", "_level", *SEGMENT)
         .agg(F.max("_exited").alias("_exited"))
         .groupBy("_level", *SEGMENT)
-        .agg(F.count("*").alias("customers"), F.sum("_exited").cast("long").alias("exited_customers"))
+        .agg(F.sum("_n").alias("customers"), F.sum(F.col("_n") * F.col("_exited")).alias("exited_customers"))
         .select(*SEGMENT, "customers", "exited_customers", percent(F.col("exited_customers"), F.col("customers"), 2).alias("exit_rate"))
     )
 

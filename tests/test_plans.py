@@ -43,3 +43,9 @@ def test_filters_and_columns_reach_the_scan(spark):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(exited), EqualTo(exited,1)]" in text
     assert "ReadSchema: struct<customer_id:bigint,balance:decimal(18,2),num_of_products:int,exited:int>" in text
+
+
+def test_subtotals_take_sets_of_segments_through_the_levels_not_customers(spark):
+    plan = runs.churn_segment_subtotals(spark, SF)._jdf.queryExecution().optimizedPlan().toString()
+    above, found, _ = plan.partition("Generate explode(")
+    assert found and "customer_id" not in above

@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnscope.sources.storage import materialize
+
 SAME = ["age", "gender_id", "geography_id", "bank_doj"]
+#: With more records than this, comparing all with each other costs more than spelling out their surnames.
+BUSY = 500
 
 
 def _near_spellings(name):
@@ -17,28 +21,32 @@ def _near_spellings(name):
     return F.array_distinct(F.concat(F.array(name), shorter))
 
 
-def possible_duplicate_customers(customerinfo: DataFrame) -> DataFrame:
+def possible_duplicate_customers(customerinfo: DataFrame, busy: int = BUSY) -> DataFrame:
     """Pairs of customers with equal age, gender, region and joining date, and surnames at most one edit apart.
 
-    Records only meet if they also share a spelling of the surname, so neither a busy joining day
-    nor a common surname brings all its customers together; pairs are compared only where they are
-    likely to be in the result.
+    Where at most `busy` records share these four values, each is compared with the others. In larger
+    groups, records only meet if they also share a spelling of the surname, so that a busy joining
+    day doesn't bring all its customers together.
     """
     surname = F.regexp_replace(F.lower("surname"), r"^\s+|\s+$", "")
     people = customerinfo.select("customer_id", *SAME, surname.alias("name")).dropna().where("name != ''").distinct()
-    # Most customers share these four values with nobody, and need no spellings.
-    shared = people.groupBy(*SAME).agg(F.min("customer_id").alias("low"), F.max("customer_id").alias("high")).where("low < high")
-    people = people.join(shared.select(*SAME), SAME, "left_semi")
-    spelled = people.withColumn("spelling", F.explode(_near_spellings(F.col("name"))))
-    others = spelled.withColumnsRenamed({"customer_id": "other_customer_id", "name": "other_name"})
-    return (
-        spelled.join(others, [*SAME, "spelling"])
-        .where("customer_id < other_customer_id")
-        .withColumn("edits", F.levenshtein("name", "other_name", 1))
-        .where("edits >= 0")
-        .groupBy("customer_id", "other_customer_id")
-        .agg(F.min("edits").alias("surname_edits"))
-    )
+    sizes = people.groupBy(*SAME).agg(F.count("*").alias("sharing")).where("sharing > 1")
+    # Read several times below; reading the dates and surnames again would take far longer than the search.
+    people = materialize(people.join(sizes, SAME))
+
+    def matches(records: DataFrame, keys: list[str]) -> DataFrame:
+        others = records.select(*keys, F.col("customer_id").alias("other_customer_id"), F.col("name").alias("other_name"))
+        return (
+            records.join(others, keys)
+            .where("customer_id < other_customer_id")
+            .select("customer_id", "other_customer_id", F.levenshtein("name", "other_name", 1).alias("edits"))
+            .where("edits >= 0")
+        )
+
+    few, many = people.where(F.col("sharing") <= busy), people.where(F.col("sharing") > busy)
+    spelled = many.withColumn("spelling", F.explode(_near_spellings(F.col("name"))))
+    found = matches(few, SAME).unionByName(matches(spelled, [*SAME, "spelling"]))
+    return found.groupBy("customer_id", "other_customer_id").agg(F.min("edits").alias("surname_edits"))
 
 
 def customer_master(customerinfo: DataFrame, accounts: DataFrame, exits: DataFrame) -> DataFrame:

@@ -73,3 +73,11 @@ def test_duplicates_are_found_under_common_surnames(spark):
     people = spark.createDataFrame([(i, n, 40, 1, None, 1, date(2020, 1, 1)) for i, n in enumerate(names)] + [(0, "Smith", 41, 1, None, 1, date(2020, 1, 1)), (20, "Smith", None, 1, None, 1, date(2020, 1, 1))], CLEAN_CUSTOMERINFO)
     found = {tuple(r) for r in identities.possible_duplicate_customers(people).collect()}
     assert found == {(0, 1, 0), (0, 2, 1), (0, 3, 1), (0, 4, 1), (1, 2, 1), (1, 3, 1), (1, 4, 1), (8, 9, 1)}
+
+
+@pytest.mark.parametrize("busy", [2, 500])
+def test_duplicates_are_the_same_in_small_and_in_busy_groups(spark, busy):
+    names = {1: ["Smith", "Smyth"], 2: ["Okafor", "Okafo", "okafor", "Stone", "Store", "tone"]}
+    people = [(10 * region + i, n, 40, 1, None, region, date(2020, 1, 1)) for region, group in names.items() for i, n in enumerate(group)]
+    found = identities.possible_duplicate_customers(spark.createDataFrame(people, CLEAN_CUSTOMERINFO), busy)
+    assert {tuple(r) for r in found.collect()} == {(10, 11, 1), (20, 21, 1), (20, 22, 0), (21, 22, 1), (23, 24, 1), (23, 25, 1)}

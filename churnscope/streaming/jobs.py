@@ -6,7 +6,8 @@ through Spark's file sink (exactly once, tracked in the sink's metadata log) or
 through ``foreachBatch`` into one published folder per batch id, so a replayed
 batch after a failure republishes nothing. Nothing is dropped for lateness: the
 jobs use no watermark, and their state (keys seen so far) lives in the state
-store, partitioned by key across the shuffle partitions.
+store, partitioned by key across the shuffle partitions. Only the match of exits
+with snapshots keeps the rows themselves, as files beside its progress.
 
 For very large key sets, run the session with the RocksDB state store
 (``spark.sql.streaming.stateStore.providerClass`` set to
@@ -27,7 +28,7 @@ from churnscope.functions.numeric import percent
 from churnscope.operators.audits import unparsed_join_dates
 from churnscope.operators.cleaning import clean_churn, clean_customerinfo
 from churnscope.operators.lookups import decode
-from churnscope.sources.storage import publish_once
+from churnscope.sources.storage import publish_once, write_parquet_once
 from churnscope.sources.tables import check_schema, table_path
 
 # Raw columns that must be present and a 0/1 flag, for the account quarantine.
@@ -185,20 +186,39 @@ def exit_snapshots_stream(
 ) -> StreamingQuery:
     """Append each exit with each balance delivered on its day or at most `days` days before, once both have arrived.
 
-    Either side may come first and however late, so both are kept in the state, each different
-    row once. Time is cut into spans of more than `days` days. An exit looks into the one or two
-    spans that its days touch, so the state of a customer with many rows is spread over tasks.
+    Either side may come first and however late. A state store would hold every row in memory,
+    so the rows of each batch are kept as files below `checkpoint` instead, and joined there with
+    those of earlier batches. Time is cut into spans of more than `days` days. An exit looks into
+    the one or two spans that its days touch, so a batch concerns only some spans and customers.
     """
-    trigger = trigger or {"availableNow": True}
-    span = lambda day: F.floor(F.unix_date(day) / F.lit(days + 1))
-    left = exits.where("exit_date is not null").select("customer_id", "exit_date").dropDuplicates()
+    span = lambda day: F.floor(F.unix_date(day) / F.lit(days + 1)).alias("span")
     spans = F.array_distinct(F.array(span(F.date_sub("exit_date", days)), span(F.col("exit_date"))))
-    left = left.select("customer_id", "exit_date", F.explode(spans).alias("span"))
-    balances = snapshots.where("balance is not null").select("customer_id", "delivered_at", "balance").dropDuplicates()
     day = F.col("delivered_at").cast("date")
-    near = balances.withColumn("span", span(day)).join(left, ["customer_id", "span"])
-    near = near.where(day.between(F.date_sub("exit_date", days), F.col("exit_date")))
-    return _file_sink(near.select("customer_id", "exit_date", "delivered_at", "balance"), out, checkpoint, trigger)
+    left = exits.where("exit_date is not null").select("customer_id", "exit_date", F.explode(spans).alias("span"))
+    right = snapshots.where("balance is not null").select("customer_id", "delivered_at", "balance", span(day))
+    arrived = f"{checkpoint}/arrived"
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        spark, place = batch.sparkSession, ["customer_id", "span"]
+        publish_once(spark, f"{arrived}/batch_id={batch_id}", lambda folder: batch.write.partitionBy("span").parquet(folder))
+        schema = T.StructType([*batch.schema.fields, T.StructField("batch_id", T.LongType())])
+        rows = spark.read.schema(schema).parquet(arrived).where(F.col("batch_id") <= batch_id)
+        if batch_id:
+            rows = rows.join(rows.where(F.col("batch_id") == batch_id).select(*place).distinct(), place, "left_semi")
+        # A row that was sent again belongs to its first batch, so each match is written once.
+        gone = rows.where("exit_date is not null").groupBy(*place, "exit_date").agg(F.min("batch_id").alias("gone_in"))
+        held = rows.where("balance is not null").groupBy(*place, "delivered_at", "balance").agg(F.min("batch_id").alias("held_in"))
+        near = held.join(gone, place).where(day.between(F.date_sub("exit_date", days), F.col("exit_date")))
+        new = near.where(F.greatest("gone_in", "held_in") == batch_id).select("customer_id", "exit_date", "delivered_at", "balance")
+        write_parquet_once(new, f"{out}/batch_id={batch_id}")
+
+    return (
+        left.unionByName(right, allowMissingColumns=True)
+        .writeStream.foreachBatch(match)
+        .option("checkpointLocation", f"{checkpoint}/progress")
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
 
 
 def balance_drops(exit_snapshots: DataFrame) -> DataFrame:

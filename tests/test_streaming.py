@@ -141,6 +141,14 @@ def test_balance_drops_count_late_rows_after_a_stop(spark, scratch_dir, late):
     assert_same(streams.balance_drops(matches), SF, stream_sql.STREAM_BALANCE_DROP_BEFORE_EXIT_SQL)
 
 
+def test_balance_drops_hold_no_rows_in_memory_between_batches(spark, scratch_dir):
+    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+    sides = [streams.raw_stream(spark, SF, name, EVENT_SCHEMAS[name]) for name in ("exits", "account_snapshots")]
+    query = streams.exit_snapshots_stream(*sides, out, ckpt)
+    streams.run_to_end(query)
+    assert query.recentProgress and not any(p["stateOperators"] for p in query.recentProgress)
+
+
 @pytest.mark.parametrize("bad", [1, 2])
 def test_quarantine_reasons(spark, bad):
     rows = [(1, 600, 1, None, 1, 1, 0, 0), (2, 600, 1, None, 1, 2, 0, 0), (3, 600, 1, None, 1, bad, 0, 1)]

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from churnscope.functions.numeric import percent
 from churnscope.plans.movements import durations
-from churnscope.sources.storage import exists, publish_once
+from churnscope.sources.storage import exists, materialize, publish_once
 from churnscope.sources.tables import Tables
 
 # Attributes a model may learn from. exited is the label, and is_active_member is
@@ -118,6 +118,17 @@ class PropensityResult:
     held_out_auc: float
 
 
+def _customer_scores(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """The scores of every customer, computed once for both the result and its evaluation."""
+    scored = model.transform(rows).withColumn("_p", vector_to_array("probability")[1])
+    scores = scored.groupBy("customer_id").agg(
+        F.max("_p").alias("churn_probability"),
+        F.max(F.col("_train") & F.col("exited").isNotNull()).alias("in_training"),
+        F.max("exited").cast("int").alias("exited"),
+    )
+    return materialize(scores)
+
+
 def churn_propensity(t: Tables, model_path: str) -> PropensityResult:
     """Fit (or reload from ``model_path``) the churn model and score every joined customer.
 
@@ -129,20 +140,16 @@ def churn_propensity(t: Tables, model_path: str) -> PropensityResult:
     spark = rows.sparkSession
     if exists(spark, model_path):
         model = PipelineModel.load(model_path)
+        scores = _customer_scores(model, rows)
     else:
-        train = rows.where(F.col("_train") & F.col("exited").isNotNull()).withColumn(
-            "label", (F.col("exited") == 1).cast("double")
-        )
-        with cached_for_fit(train) as cached:
-            fitted = _propensity_pipeline().fit(cached)
-        publish_once(spark, model_path, lambda folder: fitted.write().save(folder))
-        model = PipelineModel.load(model_path)
-    scored = model.transform(rows).withColumn("_p", vector_to_array("probability")[1])
-    scores = scored.groupBy("customer_id").agg(
-        F.max("_p").alias("churn_probability"),
-        F.max(F.col("_train") & F.col("exited").isNotNull()).alias("in_training"),
-        F.max("exited").cast("int").alias("exited"),
-    )
+        with cached_for_fit(rows) as cached:
+            train = cached.where(F.col("_train") & F.col("exited").isNotNull()).withColumn(
+                "label", (F.col("exited") == 1).cast("double")
+            )
+            fitted = _propensity_pipeline().fit(train)
+            publish_once(spark, model_path, lambda folder: fitted.write().save(folder))
+            model = PipelineModel.load(model_path)
+            scores = _customer_scores(model, cached)
     held_out = scores.where(~F.col("in_training") & F.col("exited").isNotNull()).select(
         "churn_probability", (F.col("exited") == 1).cast("double").alias("label")
     )

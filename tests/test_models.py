@@ -27,6 +27,12 @@ def test_propensity_scores_quality_and_shape(spark, scratch_dir):
     assert again.held_out_auc == result.held_out_auc
 
 
+def test_propensity_scores_are_read_again_without_the_tables(spark, scratch_dir):
+    t = runs.cleaned(spark, SF)
+    assert t.churn.inputFiles()
+    assert not models.churn_propensity(t, os.path.join(scratch_dir, "model")).scores.inputFiles()
+
+
 def test_importance_ranks_every_attribute(spark):
     rows = runs.churn_driver_importance(spark, SF).collect()
     assert [r.importance_rank for r in rows] == list(range(1, len(models.NUMERIC_FEATURES) + len(models.CATEGORICAL_FEATURES) + 1))

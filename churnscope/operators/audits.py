@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.functions.text import is_blank, parse_day_month_year
+from churnscope.sources.storage import gathered
 from churnscope.sources.tables import Tables
 
 
@@ -65,7 +66,7 @@ def repeated_rows(df: DataFrame) -> DataFrame:
 
 def duplicate_keys(df: DataFrame, table_name: str, key: str = "customer_id") -> DataFrame:
     """Keys holding two or more distinct rows: all ``rows`` and distinct ``versions`` per key."""
-    per_row = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    per_row = gathered(df, key).groupBy(*df.columns).agg(F.count("*").alias("_copies"))
     per_key = per_row.groupBy(key).agg(
         F.sum("_copies").cast("long").alias("rows"), F.count("*").cast("long").alias("versions")
     )

@@ -161,6 +161,16 @@ def buckets_evenly(df: DataFrame, key: str, buckets: int) -> bool:
     return (fullest or 0) <= max(FULLEST_BUCKET * (rows or 0) / buckets, 250_000)
 
 
+def gathered(df: DataFrame, key: str = "customer_id") -> DataFrame:
+    """`df` shuffled by `key` once, so that groups and joins by it, alone or with other columns, follow without another shuffle.
+
+    This suits keys with few rows each, where adding up before the shuffle only makes rows wider. With
+    a very frequent key, `df` stays as it is and Spark first reduces the rows where they are.
+    """
+    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(F.col(key)) if buckets_evenly(df, key, buckets) else df
+
+
 def write_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> None:
     """Write `df` as Parquet at `path`, hashed by `key` into one sorted file a bucket.
 

@@ -2,8 +2,12 @@
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from churnscope import runs
-from churnscope.plans import analyses
+from churnscope.plans import analyses, identities
+from churnscope.sources.storage import gathered
+from churnscope.sources.tables import load_events
 from tests.conftest import data
 
 SF = data("sf0.01")
@@ -49,3 +53,13 @@ def test_subtotals_take_sets_of_segments_through_the_levels_not_customers(spark)
     plan = runs.churn_segment_subtotals(spark, SF)._jdf.queryExecution().optimizedPlan().toString()
     above, found, _ = plan.partition("Generate explode(")
     assert found and "customer_id" not in above
+
+
+def test_duplicate_keys_shuffle_each_table_once(spark):
+    assert plan_text(runs.audit_duplicate_keys(spark, SF)).count("Exchange hashpartitioning") == 2
+
+
+def test_a_very_frequent_key_is_not_gathered(spark):
+    rows = spark.range(300_000).withColumn("customer_id", F.col("id"))
+    assert "Exchange hashpartitioning(customer_id" in plan_text(gathered(rows))
+    assert "Exchange" not in plan_text(gathered(rows.withColumn("customer_id", F.lit(1))))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnscope.sources.storage import materialize
+from churnscope.sources.storage import gathered, materialize
 
 SAME = ["age", "gender_id", "geography_id", "bank_doj"]
 #: With more records than this, comparing all with each other costs more than spelling out their surnames.
@@ -62,10 +62,10 @@ def customer_master(customerinfo: DataFrame, accounts: DataFrame, exits: DataFra
     banking = [c for c in accounts.columns if c != "customer_id"]
     differs = lambda c: (F.min(c) != F.max(c)).alias(f"_{c}")
     latest = lambda c: F.max(F.when(F.col(c).isNotNull(), F.struct("tenure", F.col(c).alias("value"))))["value"].alias(c)
-    people = people.groupBy("customer_id").agg(
+    people = gathered(people).groupBy("customer_id").agg(
         *((F.min if c == "bank_doj" else F.max)(c).alias(c) for c in personal), *map(differs, personal)
     )
-    held = accounts.groupBy("customer_id").agg(*map(latest, banking), *map(differs, banking), F.max("exited").alias("_left"))
+    held = gathered(accounts).groupBy("customer_id").agg(*map(latest, banking), *map(differs, banking), F.max("exited").alias("_left"))
     held = held.withColumns(
         {
             "exited": F.when(F.col("_left") == 1, 1).otherwise(F.col("exited")),
@@ -74,8 +74,8 @@ def customer_master(customerinfo: DataFrame, accounts: DataFrame, exits: DataFra
     )
     left = exits.groupBy("customer_id").agg(F.min("exit_date").alias("exit_date"))
     conflicts = F.array_compact(F.array(*(F.when(F.col(f"_{c}"), F.lit(c)) for c in sorted(personal + banking))))
-    return (
-        people.join(held, "customer_id", "full")
-        .join(left, "customer_id", "left")
-        .select("customer_id", *personal, *banking, "exit_date", conflicts.alias("conflicts"))
-    )
+    # Joined to both sides, since Spark would shuffle the wide rows of the full join again.
+    people = people.join(left, "customer_id", "left")
+    held = held.join(left.withColumnRenamed("exit_date", "_exit_date"), "customer_id", "left")
+    exit_date = F.coalesce("exit_date", "_exit_date").alias("exit_date")
+    return people.join(held, "customer_id", "full").select("customer_id", *personal, *banking, exit_date, conflicts.alias("conflicts"))

@@ -63,3 +63,10 @@ def test_a_very_frequent_key_is_not_gathered(spark):
     rows = spark.range(300_000).withColumn("customer_id", F.col("id"))
     assert "Exchange hashpartitioning(customer_id" in plan_text(gathered(rows))
     assert "Exchange" not in plan_text(gathered(rows.withColumn("customer_id", F.lit(1))))
+
+
+def test_customer_master_shuffles_no_joined_rows(spark):
+    t = runs.cleaned(spark, SF)
+    above, found, below = plan_text(identities.customer_master(t.customerinfo, t.churn, load_events(spark, SF, "exits"))).partition("FullOuter")
+    assert found and "Exchange" not in above
+    assert below.count("REPARTITION_BY_COL") == 2

@@ -49,6 +49,14 @@ def test_forecast_without_history(spark, scratch_dir):
     assert sorted(map(tuple, publish([(1, date(2020, 8, 1))], "b").collect())) == [(1, 0.0, 1), (2, 0.0, 0)]
 
 
+def test_many_standings_are_dealt_out_for_training(spark):
+    rows = spark.range(1000, numPartitions=1).selectExpr("id AS customer_id", "date'2020-01-01' AS as_of")
+    dealt = exit_warnings.spread(rows, 1000, per_task=250)
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and sum(sizes) == 1000 and max(sizes) < 400
+    assert exit_warnings.spread(rows, 1000).rdd.getNumPartitions() == 1
+
+
 def test_time_factors_are_recovered(spark):
     pick = random.Random(2)
     people, accounts, exits = [], [], []

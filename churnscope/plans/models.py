@@ -192,8 +192,12 @@ def churn_driver_importance(t: Tables, seed: int = 11) -> DataFrame:
     )
 
 
-def segment_assignments(t: Tables, k: int = 5, seed: int = 3):
-    """Fit k-means on standardized attributes; return every weighted pair row with its ``segment``, and the model."""
+@contextmanager
+def fitted_segments(t: Tables, k: int = 5, seed: int = 3):
+    """Fit k-means on standardized attributes; give every weighted pair row with its ``segment``, and the model.
+
+    The rows stay cached until the block ends, so what is computed in it reads no table again.
+    """
     rows = model_rows(t).withColumn("num_of_products", F.col("num_of_products").cast("double"))
     filled = [f"{c}_filled" for c in SEGMENT_FEATURES]
     prepare = Pipeline(
@@ -208,7 +212,13 @@ def segment_assignments(t: Tables, k: int = 5, seed: int = 3):
         kmeans = KMeans(featuresCol="features", predictionCol="segment", weightCol="_weight", k=k, seed=seed, maxIter=20).fit(
             preparer.transform(cached)
         )
-    return kmeans.transform(preparer.transform(rows)), kmeans
+        yield kmeans.transform(preparer.transform(cached)), kmeans
+
+
+def segment_assignments(t: Tables, k: int = 5, seed: int = 3):
+    """Every weighted pair row with its ``segment``, and the model, as :func:`fitted_segments` gives them."""
+    with fitted_segments(t, k, seed) as found:
+        return found
 
 
 def kmeans_customer_segments(t: Tables, k: int = 5, seed: int = 3) -> DataFrame:
@@ -217,7 +227,12 @@ def kmeans_customer_segments(t: Tables, k: int = 5, seed: int = 3) -> DataFrame:
     Per segment: rows, distinct customers, distinct exited customers, exit rate and
     the mean of each attribute.
     """
-    assigned, _ = segment_assignments(t, k, seed)
+    with fitted_segments(t, k, seed) as (assigned, _):
+        return materialize(_segment_profiles(assigned))
+
+
+def _segment_profiles(assigned: DataFrame) -> DataFrame:
+    """One row per segment of the rows of :func:`fitted_segments`."""
     w = F.col("_weight")
     per_customer = assigned.groupBy("segment", "customer_id").agg(
         F.max(F.coalesce(F.col("exited") == 1, F.lit(False)).cast("int")).alias("_exited"),

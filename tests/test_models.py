@@ -49,6 +49,11 @@ def test_segments_cover_every_joined_row(spark):
     assert all(0 <= r.exit_rate <= 100 for r in rows)
 
 
+def test_segment_profiles_read_no_table_again(spark):
+    seg = models.kmeans_customer_segments(runs.cleaned(spark, data("sf0.001")), k=4)
+    assert "parquet" not in seg._jdf.queryExecution().executedPlan().toString()
+
+
 def test_every_row_sits_in_its_nearest_segment(spark):
     import numpy as np
 

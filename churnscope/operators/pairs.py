@@ -19,6 +19,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnscope.sources.storage import gathered_alike
+from churnscope.sources.tables import Tables
+
+
+def by_customer(t: Tables) -> Tables:
+    """`t` with both customer tables shuffled by customer once, for analyses that reduce and join them by it.
+
+    Few customers have more than one row, so reducing before the shuffle would only fill the memory.
+    """
+    customerinfo, churn = gathered_alike(t.customerinfo, t.churn)
+    return t.with_frames(customerinfo=customerinfo, churn=churn)
+
 
 def collapse(df: DataFrame, keys: Sequence[str | Column], **aggregates: Column) -> DataFrame:
     """One row per customer and ``keys``: ``_rows`` (its row count) and the named aggregates."""

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from churnscope import runs
 from churnscope.plans import analyses, identities
-from churnscope.sources.storage import gathered
+from churnscope.sources import storage
+from churnscope.sources.storage import gathered, gathered_alike
 from churnscope.sources.tables import load_events
 from tests.conftest import data
 
@@ -70,3 +71,19 @@ def test_customer_master_shuffles_no_joined_rows(spark):
     above, found, below = plan_text(identities.customer_master(t.customerinfo, t.churn, load_events(spark, SF, "exits"))).partition("FullOuter")
     assert found and "Exchange" not in above
     assert below.count("REPARTITION_BY_COL") == 2
+
+
+def test_large_tables_are_gathered_in_parts_of_limited_rows(spark, monkeypatch):
+    monkeypatch.setattr(storage, "TASK_ROWS", 1_000)
+    rows = spark.range(100_000).withColumn("customer_id", F.col("id"))
+    one, two = gathered_alike(rows, rows.limit(50_000))
+    assert one.rdd.getNumPartitions() == two.rdd.getNumPartitions() == 150
+    assert plan_text(one.join(two, "customer_id")).count("Exchange hashpartitioning(customer_id") == 2
+
+
+@pytest.mark.parametrize("name, tables", [
+    ("balance_age_segments", 2),
+])
+def test_tables_joined_by_customer_are_shuffled_once(spark, name, tables):
+    text = plan_text(getattr(runs, name)(spark, SF))
+    assert text.count("Exchange hashpartitioning(customer_id") == text.count("REPARTITION_BY_COL") == tables

@@ -19,7 +19,7 @@ from churnscope.operators.lookups import decode
 from churnscope.operators.rates import per_customer_flags
 from churnscope.plans.profiles import churn_segment_matrix
 from churnscope.schemas import CHURN
-from churnscope.sources.storage import materialize
+from churnscope.sources.storage import gathered_alike, materialize
 from churnscope.sources.tables import Tables
 
 
@@ -203,6 +203,7 @@ def balance_change_by_snapshot(snapshots: DataFrame, exits: DataFrame) -> DataFr
 
 def balance_flow_by_region(t: Tables, snapshots: DataFrame, exits: DataFrame) -> DataFrame:
     """Per region and month, the balances that customers brought, added, withdrew and took with them on leaving."""
+    snapshots, exits, customerinfo = gathered_alike(snapshots, exits, t.customerinfo)
     left = exits.groupBy("customer_id").agg(F.min("exit_date").alias("exit_date"))
     each = snapshots.where("balance is not null").groupBy("customer_id", "delivered_at").agg(F.max("balance").alias("balance"))
     each = each.join(left, "customer_id", "left").where("exit_date is null or cast(delivered_at as date) <= exit_date")
@@ -222,7 +223,7 @@ def balance_flow_by_region(t: Tables, snapshots: DataFrame, exits: DataFrame) ->
     # A customer's events of a month are added up before they meet the customer's regions.
     total = [F.coalesce(F.sum(k), F.lit(0)).cast("decimal(28,2)").alias(k) for k in flows]
     events = events.groupBy("customer_id", "month").agg(*total)
-    regions = decode(t.customerinfo.select("customer_id", "geography_id").distinct(), t.lookup("geographies"), "geography_id", "geography_id")
+    regions = decode(customerinfo.select("customer_id", "geography_id").distinct(), t.lookup("geographies"), "geography_id", "geography_id")
     months = events.join(regions.select("customer_id", "geography_location").distinct(), "customer_id")
     months = months.groupBy("geography_location", "month").agg(*total)
     # One row per region and month reaches this window.

@@ -30,10 +30,10 @@ def first_joining(customerinfo: DataFrame) -> DataFrame:
 
 def memberships(customerinfo: DataFrame, exits: DataFrame) -> DataFrame:
     """Per customer, when they joined and the first exit on or after that day (null if none)."""
-    joined = first_joining(customerinfo)
+    customerinfo, exits = gathered_alike(customerinfo, exits)
     dates = exits.where("exit_date is not null").select("customer_id", "exit_date").distinct()
-    left = dates.join(joined, "customer_id").where("exit_date >= joined").groupBy("customer_id").agg(F.min("exit_date").alias("left"))
-    return joined.join(left, "customer_id", "left")
+    since = F.when(F.col("exit_date") >= F.col("joined"), F.col("exit_date"))
+    return first_joining(customerinfo).join(dates, "customer_id", "left").groupBy("customer_id", "joined").agg(F.min(since).alias("left"))
 
 
 def monthly_churn_rate(t: Tables, exits: DataFrame) -> DataFrame:

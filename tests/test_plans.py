@@ -86,6 +86,7 @@ def test_large_tables_are_gathered_in_parts_of_limited_rows(spark, monkeypatch):
     ("balance_age_segments_corrected", 2),
     ("balance_flow_by_region", 3),
     ("churn_rate_by_region", 2),
+    ("monthly_churn_rate", 2),
 ])
 def test_tables_joined_by_customer_are_shuffled_once(spark, name, tables):
     text = plan_text(getattr(runs, name)(spark, SF))

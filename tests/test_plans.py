@@ -87,6 +87,7 @@ def test_large_tables_are_gathered_in_parts_of_limited_rows(spark, monkeypatch):
     ("balance_flow_by_region", 3),
     ("churn_rate_by_region", 2),
     ("monthly_churn_rate", 2),
+    ("churn_segment_matrix", 2),
 ])
 def test_tables_joined_by_customer_are_shuffled_once(spark, name, tables):
     text = plan_text(getattr(runs, name)(spark, SF))

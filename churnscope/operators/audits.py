@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.functions.text import is_blank, parse_day_month_year
-from churnscope.sources.storage import gathered
+from churnscope.sources.storage import gathered, gathered_alike
 from churnscope.sources.tables import Tables
 
 
@@ -59,9 +59,9 @@ def unparsed_join_dates(customerinfo: DataFrame) -> DataFrame:
     return customerinfo.where(raw.isNotNull() & parse_day_month_year(raw).isNull())
 
 
-def repeated_rows(df: DataFrame) -> DataFrame:
+def repeated_rows(df: DataFrame, key: str = "customer_id") -> DataFrame:
     """Distinct rows delivered two or more times (null equals null), with their number of ``copies``."""
-    return df.groupBy(*df.columns).agg(F.count("*").alias("copies")).where(F.col("copies") >= 2)
+    return gathered(df, key).groupBy(*df.columns).agg(F.count("*").alias("copies")).where(F.col("copies") >= 2)
 
 
 def duplicate_keys(df: DataFrame, table_name: str, key: str = "customer_id") -> DataFrame:
@@ -78,10 +78,10 @@ def duplicate_keys(df: DataFrame, table_name: str, key: str = "customer_id") ->
 def orphan_customers(customerinfo: DataFrame, churn: DataFrame) -> DataFrame:
     """Customers present in only one of the two tables, with their row count where they occur.
 
-    Both sides are reduced to one row per customer before the full outer join, and
-    both reductions hash-partition on the customer number, so the join reuses that
-    partitioning instead of shuffling again.
+    Both sides are shuffled by customer once; reducing them to one row per customer
+    and the full outer join follow without another shuffle.
     """
+    customerinfo, churn = gathered_alike(customerinfo.select("customer_id"), churn.select("customer_id"))
     ci = customerinfo.groupBy("customer_id").agg(F.count("*").alias("_ci_rows"))
     ch = churn.groupBy("customer_id").agg(F.count("*").alias("_ch_rows"))
     both = ci.join(ch, "customer_id", "full_outer")

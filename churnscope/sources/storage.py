@@ -153,7 +153,7 @@ def write_parquet_once(df: DataFrame, target: str) -> bool:
 FULLEST_BUCKET = 4
 
 # About so many rows are gathered for one task, which may keep all of them in memory.
-TASK_ROWS = 2_000_000
+TASK_ROWS = 1_000_000
 
 
 def _bucket_sizes(df: DataFrame, key: str, buckets: int) -> tuple[int, int]:

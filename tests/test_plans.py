@@ -60,6 +60,12 @@ def test_duplicate_keys_shuffle_each_table_once(spark):
     assert plan_text(runs.audit_duplicate_keys(spark, SF)).count("Exchange hashpartitioning") == 2
 
 
+@pytest.mark.parametrize("name, tables", [("audit_repeated_churn_rows", 1), ("audit_orphan_customers", 2)])
+def test_audits_shuffle_rows_before_they_reduce_them(spark, name, tables):
+    text = plan_text(getattr(runs, name)(spark, SF))
+    assert text.count("Exchange hashpartitioning") == text.count("REPARTITION_BY_COL") == tables
+
+
 def test_a_very_frequent_key_is_not_gathered(spark):
     rows = spark.range(300_000).withColumn("customer_id", F.col("id"))
     assert "Exchange hashpartitioning(customer_id" in plan_text(gathered(rows))
